@@ -279,3 +279,82 @@ def creature_run_completeness(spark: SparkSession, source: str) -> DataFrame:
 def creature_details_versions(spark: SparkSession, source: str) -> DataFrame:
     """Validity intervals of each id's detail document versions."""
     return detail_versions(_details(spark, source))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables that state what the jobs return;
+# the test-suite compares each job with its statement.
+
+_ENTRIES_SQL = ("(SELECT ingestion_date, r.name AS name, r.url AS url "
+                "FROM (SELECT ingestion_date, unnest(results) AS r FROM creature_pages))")
+
+LATEST_ENTITIES_SQL = f"""
+SELECT ingestion_date, name, url FROM (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY ingestion_date DESC, url DESC NULLS LAST) AS rn
+  FROM {_ENTRIES_SQL}) WHERE rn = 1
+"""
+
+DETAIL_REQUESTS_SQL = f"SELECT DISTINCT url FROM ({LATEST_ENTITIES_SQL}) WHERE url IS NOT NULL"
+
+PENDING_DETAILS_SQL = f"""
+SELECT url, CASE WHEN regexp_matches(seg, '^[+-]?[0-9]+$') THEN TRY_CAST(seg AS BIGINT) END AS entity_id
+FROM (SELECT url, string_split(trim(url, '/'), '/')[-1] AS seg FROM ({DETAIL_REQUESTS_SQL}))
+WHERE seg NOT IN (SELECT CAST(id AS VARCHAR) FROM creature_details WHERE id IS NOT NULL)
+"""
+
+DETAILS_COUNT_SQL = "SELECT count(*) AS records FROM creature_details"
+
+_CURRENT_DETAILS_SQL = """(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER
+  (PARTITION BY id ORDER BY date_ingestion DESC) AS rn FROM creature_details) WHERE rn = 1)"""
+
+CURRENT_DETAILS_SQL = f"""
+SELECT id, name, base_experience, height, weight, is_default, "order", species.name AS species_name,
+  list_transform(list_sort(types), lambda t: t.type.name) AS type_names, date_ingestion
+FROM {_CURRENT_DETAILS_SQL}
+"""
+
+ENTITY_TYPES_SQL = f"""
+SELECT id, t.slot AS slot, t.type.name AS type_name, t.type.url AS type_url
+FROM (SELECT id, unnest(types) AS t FROM {_CURRENT_DETAILS_SQL})
+"""
+
+STATS_WIDE_SQL = "SELECT *, " + " + ".join(STAT_NAMES) + " AS total FROM (SELECT id, " + ", ".join(
+    f"list_filter(stats, lambda s: replace(s.stat.name, '-', '_') = '{n}')[-1].base_stat AS {n}"
+    for n in STAT_NAMES) + f" FROM {_CURRENT_DETAILS_SQL})"
+
+NAME_TITLES_SQL = f"""
+SELECT name, array_to_string(list_transform(
+    regexp_extract_all(replace(name, '-', ' '), '(\\p{{L}}+|\\P{{L}}+)'),
+    lambda p: CASE WHEN regexp_matches(p, '^\\p{{L}}') THEN upper(p[1]) || lower(p[2:]) ELSE p END), '') AS title
+FROM (SELECT DISTINCT name FROM {_ENTRIES_SQL} WHERE name IS NOT NULL)
+"""
+
+DISTINCT_NAMES_SQL = f"""
+SELECT substr(ingestion_date, 1, 7) AS month, CAST(count(DISTINCT name) AS DOUBLE) AS distinct_names
+FROM {_ENTRIES_SQL} GROUP BY 1
+"""
+
+MONTHLY_CHANGES_SQL = f"""
+WITH m AS (SELECT DISTINCT substr(ingestion_date, 1, 7) AS month FROM creature_pages),
+p AS (SELECT month, lag(month) OVER (ORDER BY month) AS prev FROM m),
+n AS (SELECT DISTINCT substr(ingestion_date, 1, 7) AS month, name FROM {_ENTRIES_SQL} WHERE name IS NOT NULL)
+SELECT p.month, n.name, 'added' AS change FROM p JOIN n ON n.month = p.month
+WHERE p.prev IS NOT NULL AND NOT EXISTS (SELECT 1 FROM n n2 WHERE n2.month = p.prev AND n2.name = n.name)
+UNION ALL
+SELECT p.month, n.name, 'removed' AS change FROM p JOIN n ON n.month = p.prev
+WHERE NOT EXISTS (SELECT 1 FROM n n2 WHERE n2.month = p.month AND n2.name = n.name)
+"""
+
+RUN_COMPLETENESS_SQL = """
+WITH o AS (
+  SELECT substr(ingestion_date, 1, 7) AS month, page_path, count, next,
+    CASE WHEN previous IS NULL THEN 0
+         ELSE TRY_CAST(regexp_extract(previous, '[?&]offset=([^&#]*)', 1) AS BIGINT)
+            + TRY_CAST(regexp_extract(previous, '[?&]limit=([^&#]*)', 1) AS BIGINT) END AS off
+  FROM (SELECT DISTINCT * FROM creature_pages))
+SELECT month, count(DISTINCT page_path) AS pages, max(count) AS listed_total, max(off) AS last_offset,
+  bool_or(next IS NULL) AS reached_end,
+  coalesce(bool_or(next IS NULL)
+           AND count(DISTINCT CASE WHEN off % 100 = 0 THEN off END) = floor(max(off) / 100) + 1, false) AS complete
+FROM o GROUP BY month
+"""

@@ -76,7 +76,8 @@ def replace_period_rows(spark: SparkSession, path: str, new_rows: DataFrame,
     whose ``keys`` appear in ``new_rows`` are replaced and the other rows of
     the period stay; other periods are not touched. The merged periods are
     checkpointed before the dynamic partition overwrite because they are read
-    from the same files. Returns the whole table read back.
+    from the same files. Keys match null-safely. Returns the whole table read
+    back.
     """
     check_format(fmt)
     merged = new_rows
@@ -84,8 +85,9 @@ def replace_period_rows(spark: SparkSession, path: str, new_rows: DataFrame,
         current = spark.read.format(fmt).load(path)
         periods = new_rows.select(period_col).distinct()
         touched = current.join(periods, period_col, "left_semi")
-        kept = touched.join(new_rows.select(*keys, period_col).distinct(),
-                            [*keys, period_col], "left_anti")
+        incoming = new_rows.select(*[F.col(k).alias(f"_in_{k}") for k in (*keys, period_col)]).distinct()
+        same = [touched[k].eqNullSafe(incoming[f"_in_{k}"]) for k in (*keys, period_col)]
+        kept = touched.join(incoming, same, "left_anti")
         merged = materialize(kept.unionByName(new_rows.select(*current.columns)))
     (merged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")

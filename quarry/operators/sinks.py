@@ -63,8 +63,12 @@ def read_landed_format(spark: SparkSession, path: str, fmt: str,
 
 
 def land_json_snapshots(df: DataFrame, path: str, batch_col: str) -> None:
-    """Append payloads as JSON under ``batch_col=<value>``; earlier batches stay."""
-    df.write.mode("append").partitionBy(batch_col).json(path)
+    """Append payloads as JSON lines under ``batch_col=<value>``; earlier batches stay.
+
+    Null fields are written as null rather than omitted, so a page's null
+    ``next`` survives the round trip.
+    """
+    df.write.mode("append").partitionBy(batch_col).option("ignoreNullFields", "false").json(path)
 
 
 def replace_period_rows(spark: SparkSession, path: str, new_rows: DataFrame,

@@ -10,6 +10,8 @@ step, and audit runs and changes between them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +19,11 @@ from quarry.functions.payloads import whole_number
 from quarry.functions.text import slug_to_title, url_last_segment
 from quarry.functions.urls import query_param
 from quarry.operators.dedupe import count_rows, latest_per_key
-from quarry.operators.sinks import overwrite_table
+from quarry.operators.sinks import land_json_snapshots, overwrite_table
 from quarry.session import materialize, table_path
-from quarry.sources.tables import read_landed
+from quarry.sources.fetch import accepted, fetch_with_retry, final_attempts
+from quarry.sources.paging import paginate_offset
+from quarry.sources.tables import read_landed, scan_json_objects
 
 BRONZE_TABLE = "bronze_creatures.entities"
 DETAIL_TABLE = "silver_creatures.details_current"
@@ -358,3 +362,50 @@ SELECT month, count(DISTINCT page_path) AS pages, max(count) AS listed_total, ma
            AND count(DISTINCT CASE WHEN off % 100 = 0 THEN off END) = floor(max(off) / 100) + 1, false) AS complete
 FROM o GROUP BY month
 """
+
+
+# ---------------------------------------------------------------- collection
+
+LIST_PAGE_FIELDS = "count BIGINT, next STRING, previous STRING, results ARRAY<STRUCT<name: STRING, url: STRING>>"
+LIST_PAGE_SCHEMA = f"{LIST_PAGE_FIELDS}, ingestion_date STRING, batch STRING"
+DETAIL_FIELDS = (
+    "id BIGINT, name STRING, base_experience BIGINT, height BIGINT, weight BIGINT, is_default BOOLEAN, "
+    "`order` BIGINT, species STRUCT<name: STRING, url: STRING>, "
+    "types ARRAY<STRUCT<slot: BIGINT, type: STRUCT<name: STRING, url: STRING>>>, "
+    "stats ARRAY<STRUCT<base_stat: BIGINT, effort: BIGINT, stat: STRUCT<name: STRING, url: STRING>>>, "
+    "abilities ARRAY<STRUCT<ability: STRUCT<name: STRING, url: STRING>, is_hidden: BOOLEAN, slot: BIGINT>>")
+DETAIL_SCHEMA = f"{DETAIL_FIELDS}, date_ingestion STRING, batch STRING"
+
+
+def _labels(run_ts: dt.datetime) -> tuple[str, str]:
+    return run_ts.strftime("%Y-%m-%d %H:%M:%S"), run_ts.strftime("%Y%m%d_%H%M%S_%f")
+
+
+def collect_list_pages(spark: SparkSession, base_url: str, fetcher, run_ts: dt.datetime,
+                       landing: str, limit: int = LIST_PAGE_SIZE, wave: int = 8) -> DataFrame:
+    """Page the list endpoint by offset until ``next`` is null; stamp and land every page.
+
+    Pages land as JSON objects under ``batch=<run stamp>``, so earlier runs
+    stay; returns this run's landed pages read back.
+    """
+    created, batch = _labels(run_ts)
+    pages = paginate_offset(spark, base_url, fetcher, limit=limit, wave=wave)
+    docs = pages.where(accepted(F.col("status"))).select(F.from_json("body", LIST_PAGE_FIELDS).alias("d"))
+    stamped = docs.select("d.*", F.lit(created).alias("ingestion_date"), F.lit(batch).alias("batch"))
+    land_json_snapshots(stamped, landing, "batch")
+    return scan_json_objects(spark, landing, LIST_PAGE_SCHEMA).where(F.col("batch") == batch)
+
+
+def collect_details(requests: DataFrame, fetcher, run_ts: dt.datetime, landing: str) -> DataFrame:
+    """Fetch every detail URL concurrently, stamp each document and land it as JSON.
+
+    Failed fetches (after retries) land nothing; they stay in
+    ``pending_details`` for the next run. Returns this run's landed documents.
+    """
+    spark = requests.sparkSession
+    created, batch = _labels(run_ts)
+    outcome = final_attempts(fetch_with_retry(requests.select("url"), fetcher))
+    docs = outcome.where(accepted(F.col("status"))).select(F.from_json("body", DETAIL_FIELDS).alias("d"))
+    stamped = docs.select("d.*", F.lit(created).alias("date_ingestion"), F.lit(batch).alias("batch"))
+    land_json_snapshots(stamped, landing, "batch")
+    return scan_json_objects(spark, landing, DETAIL_SCHEMA).where(F.col("batch") == batch)

@@ -18,12 +18,13 @@ from pyspark.sql.utils import AnalysisException
 
 from quarry.functions import dates
 from quarry.functions.dates import instant, parse_created
-from quarry.functions.payloads import whole_number
+from quarry.functions.payloads import payload_length, whole_number
 from quarry.functions.urls import query_param
 from quarry.operators.dedupe import dedupe_rows, distinct_keys, latest_per_key
 from quarry.operators.grid import key_product, with_shards
 from quarry.operators.sinks import overwrite_table, replace_period_rows
-from quarry.session import table_path
+from quarry.session import materialize, table_path
+from quarry.sources.fetch import accepted, fetch_with_retry, final_attempts
 from quarry.sources.tables import read_landed
 
 DEFAULT_BASE = "https://racedata.example.com/v1/"
@@ -526,3 +527,101 @@ SELECT attempt_id, strftime(started_at, '%Y-%m') AS month, strftime(started_at,
   strftime(started_at, '%Y-%m-%d_%H-%M-%S-%f') AS stamp_dash
 FROM fetch_attempts
 """
+
+
+# ---------------------------------------------------------------- collection
+
+RAW_SCHEMA = "dimension STRING, url STRING, file_label STRING, body STRING, landed_month STRING"
+RAW_LOG_SCHEMA = ("project STRING, dimension STRING, url STRING, path STRING, created STRING, "
+                  "total_rows STRING, landed_month STRING")
+PROJECT = "race"
+
+
+def land_responses(spark: SparkSession, responses: DataFrame, dimension: str, run_ts,
+                   raw_path: str, log_path: str) -> None:
+    """Land accepted payloads, one per dataset, request and month, and log each landing.
+
+    A rerun in the same month replaces that request's payload and log line;
+    the month's other requests stay; a new month adds a copy.
+    """
+    month = run_ts.strftime("%Y-%m")
+    ok = responses.where(accepted(F.col("status"))).select(
+        F.lit(dimension).alias("dimension"), "url", "file_label", "body", F.lit(month).alias("landed_month"))
+    ok = materialize(ok)
+    if ok.isEmpty():
+        return
+    exists = _exists(spark, raw_path)
+    replace_period_rows(spark, raw_path, ok, ["dimension", "url"], "landed_month", exists=exists)
+    log = ok.select(
+        F.lit(PROJECT).alias("project"), "dimension", "url",
+        F.concat(F.lit(f"/landing/{PROJECT}/{dimension}/{dimension}"), "file_label", F.lit(f"_{month}.json"))
+        .alias("path"),
+        F.lit(run_ts.strftime("%Y-%m-%d %H:%M:%S")).alias("created"),
+        payload_length(F.col("body")).cast("string").alias("total_rows"), "landed_month")
+    replace_period_rows(spark, log_path, log, ["dimension", "url"], "landed_month", exists=exists)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException:
+        return False
+
+
+def landed_records(spark: SparkSession, raw_path: str, dimension: str, fields: str) -> DataFrame:
+    """Records of a landed dataset: array payloads exploded under a narrow schema."""
+    raw = spark.read.schema(RAW_SCHEMA).parquet(raw_path).where(F.col("dimension") == dimension)
+    return raw.select(F.explode(F.from_json("body", f"array<struct<{fields}>>")).alias("r")).select("r.*")
+
+
+def fanout_collect(spark: SparkSession, fetcher, run_ts, raw_path: str, log_path: str,
+                   base: str = DEFAULT_BASE, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Meetings, then sessions and drivers per meeting, then the telemetry grid.
+
+    Each level's requests come from the payloads landed by the level above,
+    read back from the raw table (never collected to the driver); every
+    level is fetched with bounded retries, landed per request and month and
+    logged. Returns the load log written by this run.
+    """
+    def level(requests: DataFrame, dimension: str) -> None:
+        log = fetch_with_retry(requests, fetcher, max_attempts)
+        land_responses(spark, final_attempts(log, ("url", "file_label")), dimension, run_ts, raw_path, log_path)
+
+    root = spark.range(1).select(F.lit(base + "meetings").alias("url"), F.lit("").alias("file_label"))
+    level(root, "meetings")
+    # Each level's requests are checkpointed before the next landing rewrites
+    # the month's raw partition they were read from.
+    meetings = landed_records(spark, raw_path, "meetings", "meeting_key BIGINT")
+    children = materialize(child_requests(meetings, base))
+    for dimension in ("sessions", "drivers"):
+        level(children.where(F.col("dimension") == dimension).select("url", "file_label"), dimension)
+    sessions = landed_records(spark, raw_path, "sessions", "session_key BIGINT")
+    drivers = landed_records(spark, raw_path, "drivers", "driver_number BIGINT")
+    level(materialize(request_grid(drivers, sessions, base).select("url", "file_label")), "car_data")
+    month = run_ts.strftime("%Y-%m")
+    return spark.read.schema(RAW_LOG_SCHEMA).parquet(log_path).where(F.col("landed_month") == month)
+
+
+def daily_ingest(spark: SparkSession, drivers: DataFrame, sessions: DataFrame, logs: DataFrame,
+                 fetcher, run_ts, raw_path: str, log_path: str, silver_path: str,
+                 base: str = DEFAULT_BASE, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """One month of telemetry collection: pending grid, fetch with retries, land, log, promote.
+
+    Pending requests are the grid minus what ``logs`` shows as landed this
+    month, so a stopped run resumes where it left off. The landed telemetry
+    of all months is then promoted to a deduplicated silver table. Returns
+    one report row per step.
+    """
+    month = run_ts.strftime("%Y-%m")
+    pending = pending_requests(request_grid(drivers, sessions, base), logs, month)
+    attempts = fetch_with_retry(pending.select("url", "file_label"), fetcher, max_attempts)
+    outcome = materialize(final_attempts(attempts, ("url", "file_label")))
+    land_responses(spark, outcome, "car_data", run_ts, raw_path, log_path)
+    records = landed_records(spark, raw_path, "car_data",
+                             ", ".join(f"{c} {'STRING' if c == 'date' else 'BIGINT'}" for c in TELEMETRY_COLUMNS))
+    overwrite_table(telemetry_silver(records), silver_path)
+    report = [("pending", pending.count()), ("accepted", outcome.where(accepted(F.col("status"))).count()),
+              ("failed", outcome.where(~accepted(F.col("status"))).count()),
+              ("silver_rows", spark.read.parquet(silver_path).count())]
+    return spark.createDataFrame(report, "step STRING, value BIGINT")

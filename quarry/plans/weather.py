@@ -22,8 +22,9 @@ from quarry.operators.keys import surrogate_keys
 from quarry.operators.lookup import lookup_key
 from quarry.operators.nested import (dedupe_column_names, drop_columns, explode_outer_chain,
                                      flatten_structs)
-from quarry.operators.sinks import describe_columns, overwrite_table, rebuild_layer
+from quarry.operators.sinks import describe_columns, land_json_snapshots, overwrite_table, rebuild_layer
 from quarry.session import table_path
+from quarry.sources.fetch import accepted, fetch_with_retry, final_attempts
 from quarry.sources.tables import read_landed
 
 _CONDITION = "STRUCT<text: STRING, icon: STRING, code: BIGINT>"
@@ -310,3 +311,29 @@ FROM (SELECT doc_id, fetched_at, location, unnest(forecast.forecastday) AS fd
       FROM forecast_docs WHERE error IS NULL)
 GROUP BY 1, 2 HAVING count(DISTINCT doc_id) > 1
 """
+
+
+# ---------------------------------------------------------------- collection
+
+DOC_FIELDS = DOC_SCHEMA.split("location ", 1)[1]
+LANDED_DOC_SCHEMA = f"source_file STRING, fetched_at TIMESTAMP_NTZ, location {DOC_FIELDS}, batch STRING"
+
+
+def collect_history(plan: DataFrame, fetcher, run_ts: dt.datetime, landing: str) -> DataFrame:
+    """Fetch the planned history requests with retries and land each accepted body.
+
+    Pacing and the API key belong to the fetcher (see
+    ``quarry.sources.fetch.http_fetcher``), so neither reaches the URL or the
+    landing. Documents land as JSON lines under ``batch=<run stamp>`` with
+    the source file label ``<city>_<stamp>.json``; returns them read back.
+    """
+    spark = plan.sparkSession
+    stamp = run_ts.strftime("%Y%m%d_%H%M%S_%f")
+    outcome = final_attempts(fetch_with_retry(plan.select("city", "url"), fetcher), ("city", "url"))
+    ok = outcome.where(accepted(F.col("status")))
+    docs = ok.select(F.concat("city", F.lit(f"_{stamp}.json")).alias("source_file"),
+                     F.lit(run_ts).cast("timestamp_ntz").alias("fetched_at"),
+                     F.from_json("body", f"location {DOC_FIELDS}").alias("d"))
+    landed = docs.select("source_file", "fetched_at", "d.*", F.lit(stamp).alias("batch"))
+    land_json_snapshots(landed, landing, "batch")
+    return spark.read.schema(LANDED_DOC_SCHEMA).json(landing).where(F.col("batch") == stamp)

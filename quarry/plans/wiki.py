@@ -88,22 +88,33 @@ def character_names(pages: DataFrame) -> DataFrame:
 
 
 def latest_fetch_per_url(pages: DataFrame) -> DataFrame:
-    """The newest fetch of each URL (greatest fetched_at, then page_id)."""
-    return latest_per_key(pages.select("url", "fetched_at", "page_id", "status", "html"),
+    """The newest fetch of each URL (greatest fetched_at, then page_id).
+
+    Only keys and status take part in the choice; page bodies are joined
+    back by page_id afterwards, so no HTML travels through the shuffle.
+    """
+    return latest_per_key(pages.select("url", "fetched_at", "page_id", "status"),
                           ["url"], ["fetched_at", "page_id"])
 
 
 def link_details(pages: DataFrame, container_class: str = DEFAULT_CONTAINER) -> DataFrame:
-    """Each discovered link joined to its newest detail fetch, with field and list counts."""
-    links = index_links(parsed_pages(pages, container_class))
-    details = latest_fetch_per_url(pages)
-    ok = (F.col("status") == 200)
-    doc = F.when(ok & F.col("html").isNotNull(), page_parts(F.col("html"), container_class))
-    details = details.select(F.col("url").alias("href"), "status", doc.alias("doc"))
+    """Each discovered link joined to its newest detail fetch, with field and list counts.
+
+    Every successful page is parsed once; links come from that parse and the
+    detail counts are joined from it by page_id.
+    """
+    parsed = materialize(parsed_pages(pages, container_class))
+    links = index_links(parsed)
+    counts = parsed.select(
+        "page_id",
+        F.coalesce(F.size(split_key_value(F.col("doc.fields"))), F.lit(0)).alias("_labels"),
+        F.coalesce(F.size("doc.appearances"), F.lit(0)).alias("_appearances"))
+    details = latest_fetch_per_url(pages).join(counts, "page_id", "left")
+    ok = F.col("status") == 200
     counted = details.select(
-        "href", "status",
-        F.when(ok, F.coalesce(F.size(split_key_value(F.col("doc.fields"))), F.lit(0))).alias("labels"),
-        F.when(ok, F.coalesce(F.size("doc.appearances"), F.lit(0))).alias("appearances"))
+        F.col("url").alias("href"), "status",
+        F.when(ok, F.coalesce("_labels", F.lit(0))).alias("labels"),
+        F.when(ok, F.coalesce("_appearances", F.lit(0))).alias("appearances"))
     joined = links.join(counted, "href", "left")
     return joined.select(F.col("page_id").alias("index_page_id"), "position", F.col("href").alias("link"),
                          name_from_url(F.col("href")).alias("name"), "status",
@@ -126,14 +137,13 @@ def character_table(pages: DataFrame, container_class: str = DEFAULT_CONTAINER)
     detail pages leave the fields null. The label list is the only value
     brought to the driver.
     """
-    links = index_links(parsed_pages(pages, container_class))
-    latest = latest_fetch_per_url(pages)
-    details = parsed_pages(latest, container_class).where(
-        F.col("doc.paragraphs") >= 2).select(
-        F.col("url").alias("href"),
-        F.map_from_entries(split_key_value(F.col("doc.fields"))).alias("_labels"),
+    parsed = materialize(parsed_pages(pages, container_class))
+    links = index_links(parsed)
+    usable = parsed.where(F.col("doc.paragraphs") >= 2).select(
+        "page_id", F.map_from_entries(split_key_value(F.col("doc.fields"))).alias("_labels"),
         F.col("doc.appearances").alias("Aparicoes"))
-    details = materialize(details)
+    details = latest_fetch_per_url(pages).join(usable, "page_id") \
+        .select(F.col("url").alias("href"), "_labels", "Aparicoes")
     reserved = {"aparicoes", "link", "nome"}
     found = [r[0] for r in details.select(F.explode(F.map_keys("_labels")).alias("k")).distinct()
              .orderBy("k").collect()]

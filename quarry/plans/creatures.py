@@ -285,7 +285,7 @@ def creature_details_versions(spark: SparkSession, source: str) -> DataFrame:
     return detail_versions(_details(spark, source))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the landed tables that state what the jobs return;
 # the test-suite compares each job with its statement.
 

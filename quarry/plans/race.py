@@ -405,7 +405,7 @@ def race_gear_classifier(spark: SparkSession, source: str) -> DataFrame:
     return gear_classifier(_read(spark, source, "car_telemetry"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the landed tables that state what the jobs return.
 
 CHILD_REQUESTS_SQL = f"""

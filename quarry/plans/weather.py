@@ -49,7 +49,7 @@ DOC_SCHEMA = (
 
 PLACE_ATTRS = {"country": "country", "name": "city_name", "region": "region", "tz_id": "macro_region"}
 MOON_ATTRS = ("moon_illumination", "moon_phase", "moonrise", "moonset", "sunrise", "sunset")
-# The original gold script joins on fewer columns than define each dimension.
+# Legacy gold joins use fewer columns than define each dimension; kept as a variant.
 PLACE_PARTIAL_JOIN = {"country": "country", "name": "city_name"}
 MOON_PARTIAL_JOIN = ("moon_phase", "moonrise", "moonset", "sunrise", "sunset")
 
@@ -109,7 +109,7 @@ def weather_fact(silver: DataFrame, place: DataFrame, moon: DataFrame,
     """Distinct silver rows without dimension attributes, holding both keys.
 
     Equality is plain, so a null attribute leaves its key null. With
-    ``partial_key`` the lookups use the original script's shorter join
+    ``partial_key`` the lookups use the legacy, shorter join
     columns and a row may match several dimension rows.
     """
     place_on = PLACE_PARTIAL_JOIN if partial_key else PLACE_ATTRS
@@ -213,7 +213,7 @@ def weather_fact_history(spark: SparkSession, source: str) -> DataFrame:
 
 
 def weather_fact_partial_key(spark: SparkSession, source: str) -> DataFrame:
-    """The fact joined on the original script's partial keys (rows may multiply)."""
+    """The fact joined on the legacy partial keys (rows may multiply)."""
     return spark.read.parquet(build_gold(spark, source, partial_key=True)["fact"])
 
 
@@ -237,7 +237,7 @@ def weather_request_plan(spark: SparkSession, source: str) -> DataFrame:
     return request_plan(_docs(spark, source))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over ``forecast_docs`` that state what the jobs return.
 
 _HOUR_FIELDS = ("time_epoch", "time", "temp_c", "is_day", "wind_kph", "wind_dir", "pressure_mb",

@@ -183,7 +183,7 @@ def stream_feed_items(spark: SparkSession, source: str) -> DataFrame:
         "feed", "item_id", "title", "published_at", "updated_at", "fetch_id")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over the landed tables that state what a completed
 # streaming pass leaves in its table.
 

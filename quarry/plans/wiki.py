@@ -36,6 +36,12 @@ def parsed_pages(pages: DataFrame, container_class: str = DEFAULT_CONTAINER) ->
     caller derives from ``doc``.
     """
     ok = pages.where((F.col("status") == 200) & F.col("html").isNotNull())
+    # Parsing is Python work; a landing read as fewer splits than the cluster
+    # has cores is spread out first so every core parses. Large landings
+    # already arrive in many splits and are parsed where they are read.
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if ok.rdd.getNumPartitions() < cores:
+        ok = ok.repartition(cores)
     return ok.select("page_id", "url", "fetched_at", "status",
                      page_parts(F.col("html"), container_class).alias("doc"))
 

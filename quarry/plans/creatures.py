@@ -20,13 +20,14 @@ from quarry.functions.text import slug_to_title, url_last_segment
 from quarry.functions.urls import query_param
 from quarry.operators.dedupe import count_rows, latest_per_key
 from quarry.operators.sinks import land_json_snapshots, overwrite_table
-from quarry.session import materialize, table_path
+from quarry.operators.merge import key_bucket, upsert_latest
+from quarry.session import table_path
 from quarry.sources.fetch import accepted, fetch_with_retry, final_attempts
 from quarry.sources.paging import paginate_offset
 from quarry.sources.tables import read_landed, scan_json_objects
 
 BRONZE_TABLE = "bronze_creatures.entities"
-DETAIL_TABLE = "silver_creatures.details_current"
+DETAIL_BUCKETS = 64
 LIST_PAGE_SIZE = 100
 
 
@@ -232,22 +233,25 @@ def creature_details_count(spark: SparkSession, source: str) -> DataFrame:
 
 
 def creature_details_upsert(spark: SparkSession, source: str) -> DataFrame:
-    """Merge detail batches (one per ingestion quarter, newest first) into the current table."""
+    """Merge detail batches (one per ingestion quarter, newest first) into the current table.
+
+    The current table is partitioned by a hash bucket of the id, and each
+    merge rewrites only the buckets its batch touches (see
+    ``quarry.operators.merge.upsert_latest``).
+    """
     quarter = F.concat(F.substring("date_ingestion", 1, 4), F.lit("-Q"),
                        F.ceil(F.substring("date_ingestion", 6, 2).try_cast("int") / 3).cast("string"))
-    details = detail_summary(_details(spark, source)).withColumn("_batch", quarter)
+    details = detail_summary(_details(spark, source)).withColumn("_batch", quarter) \
+        .withColumn("_bucket", key_bucket(["id"], DETAIL_BUCKETS))
     batches = [r[0] for r in details.select("_batch").distinct().orderBy(F.desc("_batch")).collect()]
-    path = table_path(spark, source, "silver", "creature_details_current")
-    current = None
+    path = table_path(spark, source, "silver", "creature_details_by_bucket")
     for b in batches:
-        batch = details.where(F.col("_batch") == b).drop("_batch")
-        merged = materialize(merge_details(current, batch))
-        overwrite_table(merged, path, DETAIL_TABLE)
-        current = spark.read.parquet(path)
-    if current is None:
-        overwrite_table(details.drop("_batch"), path, DETAIL_TABLE)
-        current = spark.read.parquet(path)
-    return current
+        upsert_latest(spark, path, details.where(F.col("_batch").eqNullSafe(b)).drop("_batch"),
+                      ["id"], ["date_ingestion"], "_bucket")
+    columns = [c for c in details.columns if c not in ("_batch", "_bucket")]
+    if not batches:
+        return details.select(*columns)
+    return spark.read.parquet(path).select(*columns)
 
 
 def creature_types(spark: SparkSession, source: str) -> DataFrame:

@@ -18,7 +18,8 @@ from quarry.plans import feeds, weather
 from quarry.plans.creatures import latest_entities
 from quarry.plans.race import TELEMETRY_COLUMNS
 from quarry.session import fresh_run_dir
-from quarry.streaming.upsert import landed_stream, replace_keyed, run_until_caught_up, upsert_latest
+from quarry.operators.merge import key_bucket, replace_keyed, upsert_latest
+from quarry.streaming.upsert import landed_stream, run_until_caught_up
 
 NAME_BUCKETS = 64
 
@@ -144,8 +145,7 @@ def creature_latest_stream(pages: DataFrame, target: str, checkpoint: str) -> No
     nothing.
     """
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        latest = latest_entities(batch).withColumn(
-            "_bucket", F.pmod(F.xxhash64("name"), F.lit(NAME_BUCKETS)))
+        latest = latest_entities(batch).withColumn("_bucket", key_bucket(["name"], NAME_BUCKETS))
         upsert_latest(batch.sparkSession, target, latest, ["name"], ["ingestion_date", "url"], "_bucket")
 
     run_until_caught_up(pages.writeStream.foreachBatch(merge), checkpoint)

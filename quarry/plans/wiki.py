@@ -213,3 +213,14 @@ def wiki_character_table(spark: SparkSession, source: str) -> DataFrame:
     path = table_path(spark, source, "gold", "wiki_character_table")
     overwrite_table(character_table(_pages(spark, source)), path, files=1)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- expected-result SQL
+# DuckDB statement over ``wiki_pages`` that states what the URL-name job returns.
+
+CHARACTER_NAMES_SQL = """
+SELECT url, slug, array_to_string(list_transform(
+    regexp_extract_all(replace(slug, '-', ' '), '(\\p{L}+|\\P{L}+)'),
+    lambda p: CASE WHEN regexp_matches(p, '^\\p{L}') THEN upper(p[1]) || lower(p[2:]) ELSE p END), '') AS name
+FROM (SELECT DISTINCT url, string_split(trim(url, '/'), '/')[-1] AS slug FROM wiki_pages)
+"""

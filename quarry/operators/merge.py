@@ -15,6 +15,7 @@ from pyspark.sql.utils import AnalysisException
 
 from quarry.operators.dedupe import latest_per_key
 from quarry.operators.sinks import replace_period_rows
+from quarry.session import materialize
 
 
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
@@ -56,3 +57,25 @@ def replace_keyed(spark: SparkSession, path: str, batch: DataFrame, keys: Sequen
                   period_col: str) -> None:
     """Replace rows by key (the batch holds complete values, as aggregation updates do)."""
     replace_period_rows(spark, path, batch, keys, period_col, exists=table_exists(spark, path))
+
+
+def merge_distinct(spark: SparkSession, path: str, batch: DataFrame, period_col: str) -> DataFrame:
+    """Add ``batch`` to the set of distinct rows at ``path``, rewriting touched partitions only.
+
+    Returns the merged rows of the touched partitions (checkpointed), which
+    callers use to recompute anything derived from those partitions.
+    """
+    merged = batch
+    if table_exists(spark, path):
+        current = spark.read.parquet(path).select(*batch.columns)
+        touched = current.join(batch.select(period_col).distinct(), period_col, "left_semi")
+        merged = touched.unionByName(batch)
+    merged = materialize(merged.dropDuplicates())
+    replace_partitions(path, merged, period_col)
+    return merged
+
+
+def replace_partitions(path: str, rows: DataFrame, period_col: str) -> None:
+    """Overwrite exactly the ``period_col`` partitions present in ``rows``, one file each."""
+    (rows.repartition(period_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(period_col).parquet(path))

@@ -27,16 +27,22 @@ def check_format(fmt: str) -> str:
 
 
 def overwrite_table(df: DataFrame, path: str, name: str | None = None,
-                    fmt: str = "parquet", files: int | None = None) -> None:
+                    fmt: str = "parquet", files: int | None = None,
+                    partition_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path`` (rows and schema); optionally register ``name``.
 
     ``files`` fixes the number of output files. The rows are shuffled into
     that many partitions right before the write, so the upstream plan keeps
     its parallelism (a ``coalesce`` would pull it into the same few tasks).
+    ``partition_by`` lays the table out in folders by those columns; every
+    old folder is replaced, not only the ones the new rows touch.
     """
     check_format(fmt)
     out = df.repartition(files) if files else df
-    writer = out.write.mode("overwrite").format(fmt).option("path", path)
+    writer = out.write.mode("overwrite").format(fmt).option("path", path) \
+        .option("partitionOverwriteMode", "static")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if name is None:
         writer.save()
         return
@@ -73,15 +79,14 @@ def land_json_snapshots(df: DataFrame, path: str, batch_col: str) -> None:
 
 def replace_period_rows(spark: SparkSession, path: str, new_rows: DataFrame,
                         keys: Sequence[str], period_col: str, fmt: str = "parquet",
-                        exists: bool = True) -> DataFrame:
+                        exists: bool = True) -> None:
     """Upsert ``new_rows`` into a table partitioned by ``period_col``.
 
     Only the periods present in ``new_rows`` are rewritten. In those, rows
     whose ``keys`` appear in ``new_rows`` are replaced and the other rows of
     the period stay; other periods are not touched. The merged periods are
     checkpointed before the dynamic partition overwrite because they are read
-    from the same files. Keys match null-safely. Returns the whole table read
-    back.
+    from the same files. Keys match null-safely.
     """
     check_format(fmt)
     merged = new_rows
@@ -93,10 +98,12 @@ def replace_period_rows(spark: SparkSession, path: str, new_rows: DataFrame,
         same = [touched[k].eqNullSafe(incoming[f"_in_{k}"]) for k in (*keys, period_col)]
         kept = touched.join(incoming, same, "left_anti")
         merged = materialize(kept.unionByName(new_rows.select(*current.columns)))
-    (merged.write.mode("overwrite")
+    # Rows of one period and key range meet in one task, so each task writes
+    # few files; a period far larger than the others still spreads over
+    # tasks by key, and adaptive execution merges tiny shuffle partitions.
+    (merged.repartition(period_col, *keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(period_col).format(fmt).save(path))
-    return spark.read.format(fmt).load(path)
 
 
 def ensure_namespace(spark: SparkSession, name: str) -> None:

@@ -20,14 +20,14 @@ from quarry.functions.text import slug_to_title, url_last_segment
 from quarry.functions.urls import query_param
 from quarry.operators.dedupe import count_rows, latest_per_key
 from quarry.operators.sinks import land_json_snapshots, overwrite_table
-from quarry.operators.merge import key_bucket, upsert_latest
-from quarry.session import table_path
+from quarry.operators.merge import key_bucket, merge_distinct, replace_partitions, upsert_latest
+from quarry.session import fresh_run_dir, table_path
 from quarry.sources.fetch import accepted, fetch_with_retry, final_attempts
 from quarry.sources.paging import paginate_offset
 from quarry.sources.tables import read_landed, scan_json_objects
 
 BRONZE_TABLE = "bronze_creatures.entities"
-DETAIL_BUCKETS = 64
+DETAIL_BUCKETS = 16
 LIST_PAGE_SIZE = 100
 
 
@@ -233,18 +233,19 @@ def creature_details_count(spark: SparkSession, source: str) -> DataFrame:
 
 
 def creature_details_upsert(spark: SparkSession, source: str) -> DataFrame:
-    """Merge detail batches (one per ingestion quarter, newest first) into the current table.
+    """Merge detail batches (one per ingestion quarter, newest first) into a new current table.
 
     The current table is partitioned by a hash bucket of the id, and each
     merge rewrites only the buckets its batch touches (see
-    ``quarry.operators.merge.upsert_latest``).
+    ``quarry.operators.merge.upsert_latest``). Each run builds its table in a
+    fresh folder, so the result depends only on the landed documents.
     """
     quarter = F.concat(F.substring("date_ingestion", 1, 4), F.lit("-Q"),
                        F.ceil(F.substring("date_ingestion", 6, 2).try_cast("int") / 3).cast("string"))
     details = detail_summary(_details(spark, source)).withColumn("_batch", quarter) \
         .withColumn("_bucket", key_bucket(["id"], DETAIL_BUCKETS))
     batches = [r[0] for r in details.select("_batch").distinct().orderBy(F.desc("_batch")).collect()]
-    path = table_path(spark, source, "silver", "creature_details_by_bucket")
+    path = fresh_run_dir(spark, "creature-details-current")
     for b in batches:
         upsert_latest(spark, path, details.where(F.col("_batch").eqNullSafe(b)).drop("_batch"),
                       ["id"], ["date_ingestion"], "_bucket")
@@ -284,9 +285,37 @@ def creature_run_completeness(spark: SparkSession, source: str) -> DataFrame:
     return run_completeness(_pages(spark, source))
 
 
+def merge_versions(spark: SparkSession, history_path: str, versions_path: str, batch: DataFrame,
+                   buckets: int = DETAIL_BUCKETS) -> None:
+    """Merge a batch of detail documents into the version history.
+
+    Documents join the id-bucketed set of distinct documents; then the
+    versions of every id in the touched buckets are derived again, which
+    closes a version (sets valid_to, clears is_current) when a changed
+    document arrives and splits intervals when an older document arrives
+    late. Merging is idempotent and independent of batch order.
+    """
+    keyed = batch.withColumn("_bucket", key_bucket(["id"], buckets))
+    touched = merge_distinct(spark, history_path, keyed, "_bucket")
+    versions = detail_versions(touched.drop("_bucket")).withColumn("_bucket", key_bucket(["id"], buckets))
+    replace_partitions(versions_path, versions, "_bucket")
+
+
 def creature_details_versions(spark: SparkSession, source: str) -> DataFrame:
-    """Validity intervals of each id's detail document versions."""
-    return detail_versions(_details(spark, source))
+    """Validity intervals of each id's detail versions, merged batch by batch (one per quarter)."""
+    details = _details(spark, source)
+    quarter = F.concat(F.substring("date_ingestion", 1, 4), F.lit("-Q"),
+                       F.ceil(F.substring("date_ingestion", 6, 2).try_cast("int") / 3).cast("string"))
+    tagged = details.withColumn("_batch", quarter)
+    batches = [r[0] for r in tagged.select("_batch").distinct().orderBy("_batch").collect()]
+    run = fresh_run_dir(spark, "creature-versions")
+    for b in batches:
+        merge_versions(spark, f"{run}/history", f"{run}/versions",
+                       tagged.where(F.col("_batch").eqNullSafe(b)).drop("_batch"))
+    out = ["id", "valid_from", "valid_to", "is_current", "name", "base_experience", "species_name"]
+    if not batches:
+        return detail_versions(details).select(*out)
+    return spark.read.parquet(f"{run}/versions").select(*out)
 
 
 # ---------------------------------------------------------------- expected-result SQL

@@ -318,10 +318,15 @@ def race_promote_silver(spark: SparkSession, source: str) -> DataFrame:
 
 
 def race_load_log_typed(spark: SparkSession, source: str) -> DataFrame:
-    """Typed load log, newest line per request and month, written by month."""
+    """Typed load log, newest line per request and month, rebuilt and written by month.
+
+    A later run of the collector for one month goes through
+    ``replace_period_rows``, which rewrites only that month and keeps the
+    month's other requests.
+    """
     path = table_path(spark, source, "silver", "load_log")
     typed = typed_load_log(_read(spark, source, "load_logs"))
-    replace_period_rows(spark, path, typed, ["dimension", "url"], "landed_month", exists=False)
+    overwrite_table(typed, path, partition_by=["landed_month"])
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 

@@ -21,7 +21,7 @@ from quarry.session import fresh_run_dir
 from quarry.operators.merge import key_bucket, replace_keyed, upsert_latest
 from quarry.streaming.upsert import landed_stream, run_until_caught_up
 
-NAME_BUCKETS = 64
+NAME_BUCKETS = 16
 
 
 # ---------------------------------------------------------------- weather

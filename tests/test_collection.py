@@ -110,5 +110,6 @@ def test_period_rows_null_keys_match(spark):
     path = fresh_run_dir(spark, "nullkeys") + "/t"
     df = spark.createDataFrame([(None, "m", 1)], "k STRING, p STRING, v INT")
     replace_period_rows(spark, path, df, ["k"], "p", exists=False)
-    out = replace_period_rows(spark, path, df.withColumn("v", F.lit(2)), ["k"], "p")
+    replace_period_rows(spark, path, df.withColumn("v", F.lit(2)), ["k"], "p")
+    out = spark.read.parquet(path)
     assert [r.v for r in out.collect()] == [2]

@@ -96,6 +96,7 @@ def test_period_rerun_replaces_only_its_requests(spark):
                                   "dimension STRING, url STRING, m STRING, v INT")
     replace_period_rows(spark, path, first, ["dimension", "url"], "m", exists=False)
     rerun = spark.createDataFrame([("d", "u1", "2024-01", 10)], "dimension STRING, url STRING, m STRING, v INT")
-    out = replace_period_rows(spark, path, rerun, ["dimension", "url"], "m")
+    replace_period_rows(spark, path, rerun, ["dimension", "url"], "m")
+    out = spark.read.parquet(path)
     assert sorted((r.url, r.m, r.v) for r in out.collect()) == \
         [("u1", "2023-12", 0), ("u1", "2024-01", 10), ("u2", "2024-01", 2)]

@@ -20,6 +20,7 @@ from quarry.functions.dates import lookback_date
 from quarry.functions.urls import form_encode
 from quarry.operators.keys import surrogate_keys
 from quarry.operators.lookup import lookup_key
+from quarry.operators.partitioning import spread
 from quarry.operators.nested import (dedupe_column_names, drop_columns, explode_outer_chain,
                                      flatten_structs)
 from quarry.operators.sinks import describe_columns, land_json_snapshots, overwrite_table, rebuild_layer
@@ -83,8 +84,10 @@ def flatten_history(docs: DataFrame) -> DataFrame:
     Documents without days, and days without hours, keep one row with nulls
     in the missing levels. Both ``condition`` structs are dropped; the hourly
     ``uv`` becomes ``uv_duplicated`` because the daily one comes first.
+    Documents are spread over the cluster's cores before exploding when the
+    landing arrives in fewer splits.
     """
-    rows = explode_outer_chain(forecast_documents(docs),
+    rows = explode_outer_chain(spread(forecast_documents(docs)),
                                [("forecast.forecastday", "_day"), ("_day.hour", "_hour")])
     flat = flatten_structs(rows, ["_day.astro.*", "_day.date", "_day.date_epoch", "_day.day.*",
                                   "_hour.*", "location.*"])

@@ -18,6 +18,7 @@ from quarry.functions.html import DEFAULT_CONTAINER, page_parts
 from quarry.functions.text import name_from_url, split_key_value, url_last_segment
 from quarry.operators.dedupe import latest_per_key
 from quarry.operators.nested import dedupe_column_names
+from quarry.operators.partitioning import spread
 from quarry.operators.sinks import overwrite_table
 from quarry.session import materialize, table_path
 from quarry.sources.tables import read_landed
@@ -35,13 +36,7 @@ def parsed_pages(pages: DataFrame, container_class: str = DEFAULT_CONTAINER) ->
     The parse runs once per page; the result is reused by every column the
     caller derives from ``doc``.
     """
-    ok = pages.where((F.col("status") == 200) & F.col("html").isNotNull())
-    # Parsing is Python work; a landing read as fewer splits than the cluster
-    # has cores is spread out first so every core parses. Large landings
-    # already arrive in many splits and are parsed where they are read.
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if ok.rdd.getNumPartitions() < cores:
-        ok = ok.repartition(cores)
+    ok = spread(pages.where((F.col("status") == 200) & F.col("html").isNotNull()))
     return ok.select("page_id", "url", "fetched_at", "status",
                      page_parts(F.col("html"), container_class).alias("doc"))
 

@@ -94,8 +94,9 @@ def replace_period_rows(spark: SparkSession, path: str, new_rows: DataFrame,
         current = spark.read.format(fmt).load(path)
         periods = new_rows.select(period_col).distinct()
         touched = current.join(periods, period_col, "left_semi")
-        incoming = new_rows.select(*[F.col(k).alias(f"_in_{k}") for k in (*keys, period_col)]).distinct()
-        same = [touched[k].eqNullSafe(incoming[f"_in_{k}"]) for k in (*keys, period_col)]
+        match = list(dict.fromkeys([*keys, period_col]))
+        incoming = new_rows.select(*[F.col(k).alias(f"_in_{k}") for k in match]).distinct()
+        same = [touched[k].eqNullSafe(incoming[f"_in_{k}"]) for k in match]
         kept = touched.join(incoming, same, "left_anti")
         merged = materialize(kept.unionByName(new_rows.select(*current.columns)))
     # Rows of one period and key range meet in one task, so each task writes

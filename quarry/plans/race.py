@@ -22,6 +22,7 @@ from quarry.functions.payloads import payload_length, whole_number
 from quarry.functions.urls import query_param
 from quarry.operators.dedupe import dedupe_rows, distinct_keys, latest_per_key
 from quarry.operators.grid import key_product, with_shards
+from quarry.operators.merge import table_exists
 from quarry.operators.sinks import overwrite_table, replace_period_rows
 from quarry.session import materialize, table_path
 from quarry.sources.fetch import accepted, fetch_with_retry, final_attempts
@@ -555,23 +556,16 @@ def land_responses(spark: SparkSession, responses: DataFrame, dimension: str, ru
     ok = materialize(ok)
     if ok.isEmpty():
         return
-    exists = _exists(spark, raw_path)
-    replace_period_rows(spark, raw_path, ok, ["dimension", "url"], "landed_month", exists=exists)
+    replace_period_rows(spark, raw_path, ok, ["dimension", "url"], "landed_month",
+                        exists=table_exists(spark, raw_path))
     log = ok.select(
         F.lit(PROJECT).alias("project"), "dimension", "url",
         F.concat(F.lit(f"/landing/{PROJECT}/{dimension}/{dimension}"), "file_label", F.lit(f"_{month}.json"))
         .alias("path"),
         F.lit(run_ts.strftime("%Y-%m-%d %H:%M:%S")).alias("created"),
         payload_length(F.col("body")).cast("string").alias("total_rows"), "landed_month")
-    replace_period_rows(spark, log_path, log, ["dimension", "url"], "landed_month", exists=exists)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException:
-        return False
+    replace_period_rows(spark, log_path, log, ["dimension", "url"], "landed_month",
+                        exists=table_exists(spark, log_path))
 
 
 def landed_records(spark: SparkSession, raw_path: str, dimension: str, fields: str) -> DataFrame:

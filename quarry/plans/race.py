@@ -228,11 +228,12 @@ def out_of_session(telemetry: DataFrame, sessions: DataFrame) -> DataFrame:
     return tagged.select(*TELEMETRY_COLUMNS, reason.alias("reason"))
 
 
-def speed_quantiles(telemetry: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def speed_quantiles(telemetry: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Sample count and approximate median / 95th percentile speed per session and driver.
 
     ``percentile_approx`` keeps a mergeable sketch per group, so the
-    aggregation combines map-side and no group is sorted in one task.
+    aggregation combines map-side and no group is sorted in one task. An
+    accuracy of 1000 bounds the rank error at 0.1 % of the group's samples.
     """
     q = F.percentile_approx("speed", [0.5, 0.95], accuracy)
     agg = telemetry_silver(telemetry).groupBy("session_key", "driver_number").agg(

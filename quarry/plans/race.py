@@ -25,7 +25,7 @@ from quarry.operators.grid import key_product, with_shards
 from quarry.operators.merge import table_exists
 from quarry.operators.sinks import overwrite_table, replace_period_rows
 from quarry.session import materialize, table_path
-from quarry.sources.fetch import accepted, fetch_with_retry, final_attempts
+from quarry.sources.fetch import accepted, attempt_log, fetch_with_retry, final_attempts
 from quarry.sources.tables import read_landed
 
 DEFAULT_BASE = "https://racedata.example.com/v1/"
@@ -575,17 +575,32 @@ def landed_records(spark: SparkSession, raw_path: str, dimension: str, fields: s
     return raw.select(F.explode(F.from_json("body", f"array<struct<{fields}>>")).alias("r")).select("r.*")
 
 
+def record_attempts(spark: SparkSession, attempts_path: str | None, log: DataFrame, run_ts,
+                    dataset: str) -> None:
+    """Keep every HTTP attempt of a run in the attempt audit table (keyed, so reruns replace)."""
+    if attempts_path is None:
+        return
+    run_id = int(run_ts.strftime("%Y%m"))
+    rows = attempt_log(log, run_id, dataset)
+    replace_period_rows(spark, attempts_path, rows, ["attempt_id"], "run_id",
+                        exists=table_exists(spark, attempts_path))
+
+
 def fanout_collect(spark: SparkSession, fetcher, run_ts, raw_path: str, log_path: str,
-                   base: str = DEFAULT_BASE, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+                   attempts_path: str | None = None, base: str = DEFAULT_BASE,
+                   max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Meetings, then sessions and drivers per meeting, then the telemetry grid.
 
     Each level's requests come from the payloads landed by the level above,
     read back from the raw table (never collected to the driver); every
     level is fetched with bounded retries, landed per request and month and
-    logged. Returns the load log written by this run.
+    logged, and every attempt is kept in ``attempts_path`` for the fetch
+    audits (``fetch_outcomes``, ``retry_plan``). Returns the load log written
+    by this run.
     """
     def level(requests: DataFrame, dimension: str) -> None:
         log = fetch_with_retry(requests, fetcher, max_attempts)
+        record_attempts(spark, attempts_path, log, run_ts, dimension)
         land_responses(spark, final_attempts(log, ("url", "file_label")), dimension, run_ts, raw_path, log_path)
 
     root = spark.range(1).select(F.lit(base + "meetings").alias("url"), F.lit("").alias("file_label"))
@@ -605,7 +620,8 @@ def fanout_collect(spark: SparkSession, fetcher, run_ts, raw_path: str, log_path
 
 def daily_ingest(spark: SparkSession, drivers: DataFrame, sessions: DataFrame, logs: DataFrame,
                  fetcher, run_ts, raw_path: str, log_path: str, silver_path: str,
-                 base: str = DEFAULT_BASE, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+                 attempts_path: str | None = None, base: str = DEFAULT_BASE,
+                 max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """One month of telemetry collection: pending grid, fetch with retries, land, log, promote.
 
     Pending requests are the grid minus what ``logs`` shows as landed this
@@ -616,6 +632,7 @@ def daily_ingest(spark: SparkSession, drivers: DataFrame, sessions: DataFrame, l
     month = run_ts.strftime("%Y-%m")
     pending = pending_requests(request_grid(drivers, sessions, base), logs, month)
     attempts = fetch_with_retry(pending.select("url", "file_label"), fetcher, max_attempts)
+    record_attempts(spark, attempts_path, attempts, run_ts, "car_data")
     outcome = materialize(final_attempts(attempts, ("url", "file_label")))
     land_responses(spark, outcome, "car_data", run_ts, raw_path, log_path)
     records = landed_records(spark, raw_path, "car_data",
@@ -624,4 +641,7 @@ def daily_ingest(spark: SparkSession, drivers: DataFrame, sessions: DataFrame, l
     report = [("pending", pending.count()), ("accepted", outcome.where(accepted(F.col("status"))).count()),
               ("failed", outcome.where(~accepted(F.col("status"))).count()),
               ("silver_rows", spark.read.parquet(silver_path).count())]
+    if attempts_path is not None:
+        audit = spark.read.parquet(attempts_path)
+        report.append(("retry_next_round", retry_plan(audit, max_attempts).count()))
     return spark.createDataFrame(report, "step STRING, value BIGINT")

@@ -46,18 +46,24 @@ def strip_spaces(text: Column) -> Column:
     return F.btrim(text, F.lit(" "))
 
 
-def split_key_value(texts: Column) -> Column:
+def split_key_value(texts: Column, keep_rest: bool = False) -> Column:
     """Turn an array of 'key: value' texts into an array of (key, value) structs.
 
     The key is the text before the first ':' and the value the text between
-    the first and the second ':' (anything after a second ':' is dropped);
-    both lose leading and trailing spaces. Texts without ':' are skipped. When
-    a key repeats, only its last occurrence is kept, in its original place.
+    the first and the second ':' (anything after a second ':' is dropped;
+    ``keep_rest=True`` keeps everything after the first ':' instead); both
+    lose leading and trailing spaces. Texts without ':' are skipped. When a
+    key repeats, only its last occurrence is kept, in its original place.
     """
+    def value(t: Column) -> Column:
+        if keep_rest:
+            return F.regexp_extract(t, r"^[^:]*:([\s\S]*)$", 1)
+        return F.split(t, ":").getItem(1)
+
     parts = F.transform(
         F.filter(texts, lambda t: t.contains(":")),
         lambda t: F.struct(strip_spaces(F.split(t, ":").getItem(0)).alias("key"),
-                           strip_spaces(F.split(t, ":").getItem(1)).alias("value")))
+                           strip_spaces(value(t)).alias("value")))
     return F.filter(
         parts,
         lambda kv, i: ~F.exists(F.slice(parts, i + 2, F.greatest(F.size(parts), F.lit(1))),

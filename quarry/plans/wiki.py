@@ -47,9 +47,13 @@ def index_links(parsed: DataFrame) -> DataFrame:
         .select("page_id", F.col("position").cast("int").alias("position"), "href")
 
 
-def labelled_fields(parsed: DataFrame) -> DataFrame:
-    """One row per page and label of the 'Label: value' items (last repeat wins)."""
-    kv = parsed.select("page_id", "url", F.explode(split_key_value(F.col("doc.fields"))).alias("kv"))
+def labelled_fields(parsed: DataFrame, keep_rest: bool = False) -> DataFrame:
+    """One row per page and label of the 'Label: value' items (last repeat wins).
+
+    Values stop at a second ':' unless ``keep_rest`` is set.
+    """
+    kv = parsed.select("page_id", "url",
+                       F.explode(split_key_value(F.col("doc.fields"), keep_rest)).alias("kv"))
     return kv.select("page_id", "url", F.col("kv.key").alias("label"), F.col("kv.value").alias("value"))
 
 

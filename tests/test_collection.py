@@ -76,6 +76,19 @@ def test_numbered_paging_stops_at_cutoff_page(spark):
         assert sorted(r.page for r in kept.collect()) == [1, 2, 3, 4]
 
 
+def test_walk_continues_past_a_full_page_dated_on_the_cutoff(spark):
+    # Made-up news feed: page 1 ends exactly on the cutoff day, page 2 ends before it.
+    rows = [(1, "news-x", 1, 2, dt.datetime(2024, 5, 1), 200,
+             json.dumps([{"updated_at": "2024-03-02T10:00:00Z"}, {"updated_at": "2024-03-01T23:59:59-03:00"}])),
+            (2, "news-x", 2, 2, dt.datetime(2024, 5, 1), 200,
+             json.dumps([{"updated_at": "2024-03-01T00:00:00Z"}, {"updated_at": "2024-02-29T23:00:00Z"}])),
+            (3, "news-x", 3, 2, dt.datetime(2024, 5, 1), 200, "[]")]
+    pages = spark.createDataFrame(rows, "fetch_id BIGINT, feed STRING, page BIGINT, per_page BIGINT, "
+                                        "fetched_at TIMESTAMP_NTZ, status BIGINT, body STRING")
+    kept = {r.page: (r.is_stop, r.complete) for r in feeds.backfill_pages(pages, dt.date(2024, 3, 1)).collect()}
+    assert kept == {1: (False, True), 2: (True, True)}
+
+
 def _split_landing(spark, folder, name, parts):
     """Write a landed table as several files so a stream reads it in several batches."""
     out = fresh_run_dir(spark, "split")

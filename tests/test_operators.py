@@ -74,6 +74,12 @@ def test_split_key_value_rules(spark):
     assert [(e.key, e.value) for e in kv] == [("a", "1"), ("b", "y"), ("c", "z")]
 
 
+def test_split_key_value_can_keep_the_rest(spark):
+    df = spark.createDataFrame([(["a: 1:2: 3 ", "b:"],)], "t ARRAY<STRING>")
+    kv = df.select(split_key_value(F.col("t"), keep_rest=True).alias("kv")).first().kv
+    assert [(e.key, e.value) for e in kv] == [("a", "1:2: 3"), ("b", "")]
+
+
 def test_local_date_uses_own_offset(spark):
     df = spark.createDataFrame([("2024-02-29T23:30:00-03:00",), ("2024-03-01T01:00:00Z",), ("junk",), (None,)], "s STRING")
     assert [r.d for r in df.select(local_date(F.col("s")).alias("d")).collect()] == \

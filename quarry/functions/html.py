@@ -52,14 +52,28 @@ class _Node:
         self.tag, self.attrs, self.children = tag, attrs, []
 
     def elements(self):
-        """Descendant elements in document order."""
-        for c in self.children:
-            if isinstance(c, _Node):
-                yield c
-                yield from c.elements()
+        """Descendant elements in document order (iterative: nesting depth is unbounded)."""
+        stack = [iter(self.children)]
+        while stack:
+            child = next(stack[-1], None)
+            if child is None:
+                stack.pop()
+            elif isinstance(child, _Node):
+                yield child
+                stack.append(iter(child.children))
 
     def text(self) -> str:
-        return "".join(c if isinstance(c, str) else c.text() for c in self.children)
+        """Concatenated text of all descendants, in document order."""
+        parts, stack = [], [iter(self.children)]
+        while stack:
+            child = next(stack[-1], None)
+            if child is None:
+                stack.pop()
+            elif isinstance(child, str):
+                parts.append(child)
+            else:
+                stack.append(iter(child.children))
+        return "".join(parts)
 
 
 class _TreeBuilder(HTMLParser):

@@ -67,3 +67,11 @@ def test_udf_matches_python_parse(spark):
     df = spark.createDataFrame([(DETAIL,), (WRAPPED,), (None,)], "html STRING")
     got = [r.p.asDict(recursive=True) for r in df.select(page_parts(F.col("html")).alias("p")).collect()]
     assert got == [parse_page(DETAIL), parse_page(WRAPPED), parse_page(None)]
+
+
+def test_deeply_nested_unclosed_tags_do_not_break_the_parse():
+    # Made-up malformed page: thousands of unclosed inline tags inside the second paragraph.
+    html = ('<div class="td-page-content"><p>a</p><p>' + "<b>" * 5000 + "<em>Deep: yes</em></p>"
+            "<h4>T</h4><ul><li>x</li></ul></div>")
+    parts = parse_page(html)
+    assert parts["fields"] == ["Deep: yes"] and parts["appearances"] == ["x"]

@@ -22,6 +22,7 @@ from quarry.operators.merge import key_bucket, replace_keyed, upsert_latest
 from quarry.streaming.upsert import landed_stream, run_until_caught_up
 
 NAME_BUCKETS = 16
+ITEM_BUCKETS = 16
 
 
 # ---------------------------------------------------------------- weather
@@ -162,7 +163,12 @@ def stream_creature_latest(spark: SparkSession, source: str) -> DataFrame:
 # ---------------------------------------------------------------- feeds
 
 def feed_items_stream(pages: DataFrame, target: str, checkpoint: str) -> None:
-    """Keep one row per (feed, item id) from the newest fetch; late pages never win."""
+    """Keep one row per (feed, item id) from the newest fetch; late pages never win.
+
+    The table is partitioned by a hash bucket of (feed, item id), not by
+    feed, so a batch with a few items of a large feed rewrites only the
+    buckets those items fall in.
+    """
     def merge(batch: DataFrame, _batch_id: int) -> None:
         items = feeds.successful(batch).select(
             "feed", "fetched_at", "fetch_id",
@@ -170,7 +176,8 @@ def feed_items_stream(pages: DataFrame, target: str, checkpoint: str) -> None:
         rows = items.select("feed", F.col("it.id").alias("item_id"), F.col("it.title").alias("title"),
                             F.col("it.published_at").alias("published_at"),
                             F.col("it.updated_at").alias("updated_at"), "fetch_id", "fetched_at")
-        upsert_latest(batch.sparkSession, target, rows, ["feed", "item_id"], ["fetched_at", "fetch_id"], "feed")
+        rows = rows.withColumn("_bucket", key_bucket(["feed", "item_id"], ITEM_BUCKETS))
+        upsert_latest(batch.sparkSession, target, rows, ["feed", "item_id"], ["fetched_at", "fetch_id"], "_bucket")
 
     run_until_caught_up(pages.writeStream.foreachBatch(merge), checkpoint)
 

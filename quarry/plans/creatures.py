@@ -177,25 +177,44 @@ def run_completeness(pages: DataFrame, page_size: int = LIST_PAGE_SIZE) -> DataF
                       F.coalesce(complete, F.lit(False)).alias("complete"))
 
 
-def detail_versions(details: DataFrame) -> DataFrame:
+VERSION_CHUNK_CHARS = 13  # 'yyyy-MM-dd HH': rows of one id are ordered within hour chunks
+
+
+def detail_versions(details: DataFrame, chunk_chars: int = VERSION_CHUNK_CHARS) -> DataFrame:
     """Change history per id: consecutive equal documents form one version.
 
     Distinct rows are ordered by date_ingestion; a row whose content (every
     column but date_ingestion, nulls equal) differs from the previous row's
     opens a version, which closes when the next one opens.
+
+    The ordering is split so that no id is ordered in a single task: rows
+    are windowed per (id, chunk), a chunk being a prefix of date_ingestion
+    (an hour by default), and the first row of each chunk takes its
+    predecessor from a per-(id, chunk) summary of last rows, which holds one
+    row per chunk. Version ends are stitched across chunks the same way.
     """
     content_cols = [c for c in details.columns if c != "date_ingestion"]
-    content = F.struct(*content_cols)
-    rows = details.dropDuplicates().withColumn("_content", content)
-    w = Window.partitionBy("id").orderBy("date_ingestion", "_content")
-    prev = F.lag("_content").over(w)
-    starts = rows.withColumn("_new", prev.isNull() | ~prev.eqNullSafe(F.col("_content"))) \
-        .where("_new")
-    wv = Window.partitionBy("id").orderBy("date_ingestion", "_content")
-    nxt = F.lead("date_ingestion").over(wv)
-    return starts.select(
-        "id", F.col("date_ingestion").alias("valid_from"), nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"), "name", "base_experience",
+    order = ["date_ingestion", "_content"]
+    rows = (details.dropDuplicates()
+            .withColumn("_content", F.struct(*content_cols))
+            .withColumn("_chunk", F.substring("date_ingestion", 1, chunk_chars)))
+    in_chunk = Window.partitionBy("id", "_chunk").orderBy(*order)
+    by_chunk = Window.partitionBy("id").orderBy("_chunk")
+
+    rows = rows.withColumn("_prev", F.lag("_content").over(in_chunk))
+    last = rows.groupBy("id", "_chunk").agg(F.max(F.struct(*order)).alias("_last"))
+    last = last.select("id", "_chunk", F.lag("_last._content").over(by_chunk).alias("_prev_chunk"))
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_chunk"))
+    starts = rows.join(last, ["id", "_chunk"]) \
+        .where(prev.isNull() | ~prev.eqNullSafe(F.col("_content")))
+
+    starts = starts.withColumn("_next", F.lead("date_ingestion").over(in_chunk))
+    first = starts.groupBy("id", "_chunk").agg(F.min(F.struct(*order)).alias("_first"))
+    first = first.select("id", "_chunk", F.lead("_first.date_ingestion").over(by_chunk).alias("_next_chunk"))
+    ends = starts.join(first, ["id", "_chunk"]).withColumn("_to", F.coalesce("_next", "_next_chunk"))
+    return ends.select(
+        "id", F.col("date_ingestion").alias("valid_from"), F.col("_to").alias("valid_to"),
+        F.col("_to").isNull().alias("is_current"), "name", "base_experience",
         F.col("species.name").alias("species_name"))
 
 

@@ -23,6 +23,7 @@ from quarry.streaming.upsert import landed_stream, run_until_caught_up
 
 NAME_BUCKETS = 16
 ITEM_BUCKETS = 16
+MINUTE_BUCKETS = 16
 
 
 # ---------------------------------------------------------------- weather
@@ -76,7 +77,8 @@ def minute_stats_stream(telemetry: DataFrame, target: str, checkpoint: str) -> N
 
     Distinct rows are aggregated per UTC minute in the stream's state; every
     batch emits the groups it changed (late rows included) and they replace
-    the stored rows of those groups, partition by partition of the day.
+    the stored rows of those groups; the table is partitioned by a hash
+    bucket of the group, so a batch rewrites only the buckets it changed.
     """
     rows = telemetry.select(*TELEMETRY_COLUMNS).dropDuplicates() \
         .withColumn("minute", utc_minute(instant(F.col("date")))).where(F.col("minute").isNotNull())
@@ -84,9 +86,11 @@ def minute_stats_stream(telemetry: DataFrame, target: str, checkpoint: str) -> N
         F.count(F.lit(1)).alias("samples"), F.max("speed").alias("max_speed"),
         F.avg(F.when(F.col("brake") > 0, 1.0).otherwise(0.0)).alias("brake_share"))
 
+    keys = ["session_key", "driver_number", "minute"]
+
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        keyed = batch.withColumn("_day", F.to_date("minute").cast("string"))
-        replace_keyed(batch.sparkSession, target, keyed, ["session_key", "driver_number", "minute"], "_day")
+        keyed = batch.withColumn("_bucket", key_bucket(keys, MINUTE_BUCKETS))
+        replace_keyed(batch.sparkSession, target, keyed, keys, "_bucket")
 
     run_until_caught_up(stats.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 

@@ -40,6 +40,28 @@ def test_versions_match_brute_force(spark, data_root, landing):
     assert got == brute_versions(rows)
 
 
+def test_versions_of_a_hot_id_match_brute_force(spark):
+    # Made-up history: one id holds most rows, spread over many hours, with repeats and reverts.
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    for i in range(3000):
+        rid = 1 if i % 4 else 2 + i % 7
+        day, hour, minute = 1 + i // 1440, (i // 60) % 24, i % 60
+        name = rnd.choice(["a", "b", "b", "c"])
+        rows.append({"id": rid, "name": name, "base_experience": rnd.choice([None, 1, 2]),
+                     "species": {"name": rnd.choice(["s", "t"]), "url": "u"},
+                     "date_ingestion": f"2024-03-{day:02d} {hour:02d}:{minute:02d}:00"})
+    rows += rows[:50]
+    schema = ("id BIGINT, name STRING, base_experience BIGINT, species STRUCT<name: STRING, url: STRING>, "
+              "date_ingestion STRING")
+    df = spark.createDataFrame([(r["id"], r["name"], r["base_experience"], r["species"], r["date_ingestion"])
+                                for r in rows], schema)
+    got = sorted((tuple(r) for r in creatures.detail_versions(df).collect()), key=str)
+    assert got == brute_versions(rows)
+
+
 def test_request_plan_urls(spark, sf01):
     plan = weather.weather_request_plan(spark, sf01).collect()
     assert plan and all(r.request_date == "2024-12-18" for r in plan)

@@ -235,6 +235,13 @@ def creature_latest_bronze(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def bronze_from_json(spark: SparkSession, landing: str, path: str, name: str | None = BRONZE_TABLE) -> DataFrame:
+    """Replace the bronze entity table from a JSON landing of list pages of all runs."""
+    pages = scan_json_objects(spark, landing, LIST_PAGE_SCHEMA)
+    overwrite_table(latest_entities(pages), path, name, files=1)
+    return spark.read.parquet(path)
+
+
 def creature_detail_requests(spark: SparkSession, source: str) -> DataFrame:
     """Request list for detail collection: distinct URLs of current entities."""
     return detail_requests(latest_entities(_pages(spark, source)))

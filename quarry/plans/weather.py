@@ -26,7 +26,7 @@ from quarry.operators.nested import (dedupe_column_names, drop_columns, explode_
 from quarry.operators.sinks import describe_columns, land_json_snapshots, overwrite_table, rebuild_layer
 from quarry.session import table_path
 from quarry.sources.fetch import accepted, fetch_with_retry, final_attempts
-from quarry.sources.tables import read_landed
+from quarry.sources.tables import read_landed, scan_json_objects
 
 _CONDITION = "STRUCT<text: STRING, icon: STRING, code: BIGINT>"
 
@@ -168,6 +168,18 @@ def weather_history_silver(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def silver_from_json(spark: SparkSession, landing: str, path: str, name: str | None = SILVER_TABLE) -> DataFrame:
+    """Replace the silver table from a JSON landing of history documents.
+
+    The landing holds one document per line (as ``collect_history`` writes
+    it, or any JSON-lines export); it is read under the declared document
+    schema, so no inference pass runs and unknown fields are pruned.
+    """
+    docs = scan_json_objects(spark, landing, DOC_SCHEMA)
+    overwrite_table(flatten_history(docs), path, name)
+    return spark.read.parquet(path)
+
+
 def weather_silver_columns(spark: SparkSession, source: str) -> DataFrame:
     """Schema check of the silver table: position, name and type per column."""
     return describe_columns(weather_history_silver(spark, source))

@@ -26,7 +26,7 @@ from quarry.operators.merge import table_exists
 from quarry.operators.sinks import overwrite_table, replace_period_rows
 from quarry.session import materialize, table_path
 from quarry.sources.fetch import accepted, attempt_log, fetch_with_retry, final_attempts
-from quarry.sources.tables import read_landed
+from quarry.sources.tables import read_landed, scan_json_arrays
 
 DEFAULT_BASE = "https://racedata.example.com/v1/"
 GEARS = (0, 8)
@@ -544,6 +544,38 @@ RAW_LOG_SCHEMA = ("project STRING, dimension STRING, url STRING, path STRING, cr
 PROJECT = "race"
 
 
+def export_raw_arrays(spark: SparkSession, raw_path: str, json_root: str) -> None:
+    """Write every landed payload as one JSON array per line under ``<json_root>/<dimension>``.
+
+    This is the raw layout the silver promotion scans (``promote_json``):
+    one line per request and month, partitioned by month.
+    """
+    raw = spark.read.schema(RAW_SCHEMA).parquet(raw_path)
+    lines = raw.select(F.regexp_replace("body", r"[\r\n]+", " ").alias("value"), "dimension", "landed_month")
+    (lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("dimension", "landed_month").text(json_root))
+
+
+def promote_json(spark: SparkSession, json_root: str, silver_root: str,
+                 schemas: dict[str, str]) -> DataFrame:
+    """Promote raw JSON array landings to silver: scan whole, drop exact copies, replace.
+
+    ``schemas`` maps each dataset (the ``dimension`` folder) to its record
+    schema, so a landing of only empty arrays still has columns. A dataset
+    that fails is reported with null counts and does not stop the others.
+    """
+    report = []
+    for name, schema in schemas.items():
+        try:
+            raw = scan_json_arrays(spark, f"{json_root}/dimension={name}", schema)
+            path = f"{silver_root}/{name}"
+            overwrite_table(dedupe_rows(raw.drop("landed_month")), path)
+            report.append((name, raw.count(), spark.read.parquet(path).count()))
+        except Exception:  # a failing dataset must not stop the others
+            report.append((name, None, None))
+    return spark.createDataFrame(report, "table_name STRING, rows_read BIGINT, rows_written BIGINT")
+
+
 def land_responses(spark: SparkSession, responses: DataFrame, dimension: str, run_ts,
                    raw_path: str, log_path: str) -> None:
     """Land accepted payloads, one per dataset, request and month, and log each landing.

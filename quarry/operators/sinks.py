@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.session import materialize
+from quarry.session import checkpoint_root, materialize
 
 FORMATS = ("json", "parquet")
 
@@ -108,9 +108,15 @@ def replace_period_rows(spark: SparkSession, path: str, new_rows: DataFrame,
 
 
 def ensure_namespace(spark: SparkSession, name: str) -> None:
-    """Create the namespace of ``layer_domain.table`` if missing."""
+    """Create the namespace of ``layer_domain.table`` if missing.
+
+    Its folder lives under the session's shared checkpoint folder, not in
+    the process's working directory.
+    """
     if "." in name:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
+        namespace = name.rsplit(".", 1)[0]
+        location = f"{checkpoint_root(spark)}/quarry-catalog/{namespace}.db"
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
 
 
 def rebuild_layer(spark: SparkSession, tables: Sequence[str]) -> None:

@@ -2,9 +2,11 @@
 
 Each ``*_stream`` function wires a streaming DataFrame to its sink and runs
 it until it has caught up with the available input; calling it again with the
-same checkpoint resumes after the last committed batch. The ``stream_*``
-jobs run one such pass over a landing into a fresh run folder and return the
-resulting table.
+same checkpoint resumes after the last committed batch (for an always-on
+deployment the same writers can be started with
+``quarry.streaming.upsert.run_continuously``). The ``stream_*`` jobs run one
+such pass over a landing into a fresh run folder and return the resulting
+table.
 """
 
 from __future__ import annotations

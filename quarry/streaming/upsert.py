@@ -1,4 +1,4 @@
-"""Stream helpers: landed datasets as file streams, catch-up runs."""
+"""Stream helpers: landed datasets as file streams, catch-up and continuous runs."""
 
 from __future__ import annotations
 
@@ -25,3 +25,12 @@ def run_until_caught_up(writer, checkpoint: str) -> StreamingQuery:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+def run_continuously(writer, checkpoint: str, interval: str = "1 minute") -> StreamingQuery:
+    """Start a long-running query that processes new files every ``interval``.
+
+    Returns the running query; stopping it and starting again with the same
+    ``checkpoint`` resumes after the last committed batch.
+    """
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()

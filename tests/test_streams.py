@@ -83,3 +83,21 @@ def test_dedup_stream_appends_each_row_once(spark, sf01):
     streams.telemetry_dedup_stream(landed_stream(spark, src, "car_telemetry", max_files_per_trigger=1),
                                    f"{run}/s", f"{run}/ck")
     assert_same(spark.read.parquet(f"{run}/s"), duck(sf01), race.TELEMETRY_SILVER_SQL)
+
+
+def test_continuous_run_picks_up_new_files(spark, sf001):
+    from quarry.streaming.upsert import run_continuously
+
+    tel = spark.read.parquet(os.path.join(sf001, "car_telemetry.parquet"))
+    src = land_in_order(spark, [tel.where(F.col("n_gear") < 4)], "car_telemetry")
+    run = fresh_run_dir(spark, "continuous")
+    stream = landed_stream(spark, src, "car_telemetry").dropDuplicates()
+    query = run_continuously(stream.writeStream.format("parquet").option("path", f"{run}/s"), f"{run}/ck",
+                             "1 second")
+    try:
+        query.processAllAvailable()
+        tel.where(F.col("n_gear") >= 4).coalesce(1).write.mode("append").parquet(f"{src}/car_telemetry.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(f"{run}/s").count() == tel.dropDuplicates().count()

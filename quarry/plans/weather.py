@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import lookback_date
 from quarry.functions.urls import form_encode
+from quarry.operators.dedupe import distinct_tuples
 from quarry.operators.keys import surrogate_keys
 from quarry.operators.lookup import lookup_key
 from quarry.operators.partitioning import spread
 from quarry.operators.nested import (dedupe_column_names, drop_columns, explode_outer_chain,
-                                     flatten_structs)
+                                     flatten_structs, select_except)
 from quarry.operators.sinks import describe_columns, land_json_snapshots, overwrite_table, rebuild_layer
 from quarry.session import table_path
 from quarry.sources.fetch import accepted, fetch_with_retry, final_attempts
@@ -96,14 +97,15 @@ def flatten_history(docs: DataFrame) -> DataFrame:
 
 def place_dimension(silver: DataFrame) -> DataFrame:
     """Distinct location tuples with ids 1..n in attribute order, nulls first."""
-    attrs = silver.select(*[F.col(s).alias(d) for s, d in PLACE_ATTRS.items()]).distinct()
+    renamed = silver.select(*[F.col(s).alias(d) for s, d in PLACE_ATTRS.items()])
+    attrs = distinct_tuples(renamed, *PLACE_ATTRS.values())
     return surrogate_keys(attrs, list(PLACE_ATTRS.values()), key="id")
 
 
 def moon_dimension(silver: DataFrame) -> DataFrame:
     """Distinct astro tuples with ids 1..n in attribute order, nulls first."""
-    attrs = silver.select(F.col("moon_illumination").cast("int").alias("moon_illumination"),
-                          *MOON_ATTRS[1:]).distinct()
+    typed = silver.withColumn("moon_illumination", F.col("moon_illumination").cast("int"))
+    attrs = distinct_tuples(typed, *MOON_ATTRS)
     return surrogate_keys(attrs, list(MOON_ATTRS), key="id_moon")
 
 
@@ -119,7 +121,7 @@ def weather_fact(silver: DataFrame, place: DataFrame, moon: DataFrame,
     moon_on = MOON_PARTIAL_JOIN if partial_key else MOON_ATTRS
     fact = lookup_key(silver, place, place_on, "id", alias="id_country_region")
     fact = lookup_key(fact, moon, {c: c for c in moon_on}, "id_moon")
-    return fact.drop(*MOON_ATTRS, *PLACE_ATTRS).distinct()
+    return select_except(fact, *MOON_ATTRS, *PLACE_ATTRS).distinct()
 
 
 def hour_gaps(docs: DataFrame) -> DataFrame:

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import functions as F
-
 from quarry.operators.merge import key_bucket, upsert_latest
 from quarry.plans import creatures, race
 from quarry.session import fresh_run_dir
@@ -29,6 +25,15 @@ def test_upsert_twice_changes_nothing_and_older_never_wins(spark):
     assert sorted((r.id, r.v) for r in spark.read.parquet(path).collect()) == [(1, "b"), (2, "x")]
 
 
+def test_merge_details_keeps_the_newest_per_id_in_any_order(spark):
+    a = spark.createDataFrame([(1, "old", "2024-01-01"), (2, "x", "2024-01-01")], "id BIGINT, v STRING, date_ingestion STRING")
+    b = spark.createDataFrame([(1, "new", "2024-02-01")], "id BIGINT, v STRING, date_ingestion STRING")
+    one = creatures.merge_details(creatures.merge_details(None, a), b)
+    two = creatures.merge_details(creatures.merge_details(None, b), a)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, two.collect())) == \
+        [(1, "new", "2024-02-01"), (2, "x", "2024-01-01")]
+
+
 def test_changed_document_closes_the_open_version(spark):
     run = fresh_run_dir(spark, "versions")
     first = docs(spark, [(7, "a", 1, {"name": "s", "url": "u"}, "2024-01-01 10:00:00")])

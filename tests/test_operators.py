@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.functions.dates import local_date
+from quarry.functions.dates import instant, local_date, utc_minute, utc_wallclock
 from quarry.functions.payloads import payload_length
 from quarry.functions.text import slug_to_title, split_key_value, url_last_segment
 from quarry.operators.dedupe import latest_per_key
@@ -86,6 +86,17 @@ def test_local_date_uses_own_offset(spark):
         [dt.date(2024, 2, 29), dt.date(2024, 3, 1), None, None]
 
 
+def test_instants_become_utc_wall_clock_whatever_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        df = spark.createDataFrame([("2024-04-29T11:00:11.362+02:00",)], "s STRING")
+        row = df.select(utc_wallclock(instant(F.col("s"))).alias("w"), utc_minute(instant(F.col("s"))).alias("m")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row.w == dt.datetime(2024, 4, 29, 9, 0, 11, 362000) and row.m == dt.datetime(2024, 4, 29, 9, 0)
+
+
 def test_payload_length(spark):
     df = spark.createDataFrame([("[1,2,3]",), ('{"a":1,"b":2}',), ("[]",), ("oops",), (None,)], "b STRING")
     assert [r.n for r in df.select(payload_length(F.col("b")).alias("n")).collect()] == [3, 2, 0, None, None]

@@ -387,7 +387,9 @@ def gear_classifier(telemetry: DataFrame, holdout_every: int = HOLDOUT_EVERY,
     ``holdout_every`` train a random forest (Spark MLlib, trained in
     parallel over the partitions); the other sessions are scored. Besides
     the raw readings the model sees speed per 1000 rpm, which is close to
-    constant within a gear.
+    constant within a gear. Ten trees of depth ten reach the accuracy of
+    larger forests here while each level's split statistics stay within
+    MLlib's per-iteration memory budget, even on a small driver.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import RandomForestClassifier
@@ -400,7 +402,7 @@ def gear_classifier(telemetry: DataFrame, holdout_every: int = HOLDOUT_EVERY,
     train, test = rows.where(~held), rows.where(held)
     assembler = VectorAssembler(inputCols=[*GEAR_FEATURES, "_ratio"], outputCol="_features")
     forest = RandomForestClassifier(featuresCol="_features", labelCol="_label", predictionCol="_pred",
-                                    numTrees=30, maxDepth=12, seed=seed)
+                                    numTrees=10, maxDepth=10, seed=seed)
     model = Pipeline(stages=[assembler, forest]).fit(train)
     scored = model.transform(test)
     return scored.select("date", "session_key", "driver_number", "n_gear",

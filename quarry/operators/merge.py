@@ -33,14 +33,17 @@ def key_bucket(cols: Sequence[str], buckets: int) -> Column:
 
 
 def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                  order: Sequence[str | Column], period_col: str) -> None:
+                  order: Sequence[str | Column], period_col: str, exists: bool | None = None) -> None:
     """Merge ``batch`` into the table at ``path``: per key the greatest ``order`` wins.
 
     Only the ``period_col`` partitions the batch touches are read and
     rewritten. An older row never replaces a newer one, so replaying a batch
     (after a failure) or merging batches in any order gives the same table.
+    ``exists`` skips the existence check when the caller knows the answer.
     """
-    if not table_exists(spark, path):
+    if exists is None:
+        exists = table_exists(spark, path)
+    if not exists:
         winners = latest_per_key(batch, keys, order)
         replace_period_rows(spark, path, winners, keys, period_col, exists=False)
         return

@@ -272,9 +272,9 @@ def creature_details_upsert(spark: SparkSession, source: str) -> DataFrame:
         .withColumn("_bucket", key_bucket(["id"], DETAIL_BUCKETS))
     batches = [r[0] for r in details.select("_batch").distinct().orderBy(F.desc("_batch")).collect()]
     path = fresh_run_dir(spark, "creature-details-current")
-    for b in batches:
+    for i, b in enumerate(batches):
         upsert_latest(spark, path, details.where(F.col("_batch").eqNullSafe(b)).drop("_batch"),
-                      ["id"], ["date_ingestion"], "_bucket")
+                      ["id"], ["date_ingestion"], "_bucket", exists=i > 0)
     columns = [c for c in details.columns if c not in ("_batch", "_bucket")]
     if not batches:
         return details.select(*columns)

@@ -26,7 +26,7 @@ from quarry.operators.nested import (dedupe_column_names, drop_columns, explode_
                                      flatten_structs, select_except)
 from quarry.operators.sinks import describe_columns, land_json_snapshots, overwrite_table, rebuild_layer
 from quarry.session import table_path
-from quarry.sources.fetch import accepted, fetch_with_retry, final_attempts
+from quarry.sources.fetch import fetch_with_retry, final_attempts
 from quarry.sources.tables import read_landed, scan_json_objects
 
 _CONDITION = "STRUCT<text: STRING, icon: STRING, code: BIGINT>"
@@ -337,17 +337,21 @@ LANDED_DOC_SCHEMA = f"source_file STRING, fetched_at TIMESTAMP_NTZ, location {DO
 
 
 def collect_history(plan: DataFrame, fetcher, run_ts: dt.datetime, landing: str) -> DataFrame:
-    """Fetch the planned history requests with retries and land each accepted body.
-
-    Pacing and the API key belong to the fetcher (see
-    ``quarry.sources.fetch.http_fetcher``), so neither reaches the URL or the
-    landing. Documents land as JSON lines under ``batch=<run stamp>`` with
-    the source file label ``<city>_<stamp>.json``; returns them read back.
+    """Fetch the planned history requests with retries and land each response document.
+
+    Every final response whose body is a JSON object lands, API errors
+    included: an error document carries its ``error`` struct and is set
+    aside later by the silver job (``error_documents``). Transport failures
+    have no body and land nothing. Pacing and the API key belong to the
+    fetcher (see ``quarry.sources.fetch.http_fetcher``), so neither reaches
+    the URL or the landing. Documents land as JSON lines under
+    ``batch=<run stamp>`` with the source file label ``<city>_<stamp>.json``;
+    returns them read back.
     """
     spark = plan.sparkSession
     stamp = run_ts.strftime("%Y%m%d_%H%M%S_%f")
     outcome = final_attempts(fetch_with_retry(plan.select("city", "url"), fetcher), ("city", "url"))
-    ok = outcome.where(accepted(F.col("status")))
+    ok = outcome.where(F.json_object_keys("body").isNotNull())
     docs = ok.select(F.concat("city", F.lit(f"_{stamp}.json")).alias("source_file"),
                      F.lit(run_ts).cast("timestamp_ntz").alias("fetched_at"),
                      F.from_json("body", f"location {DOC_FIELDS}").alias("d"))

@@ -110,3 +110,20 @@ def test_label_filled_is_the_label_rows(spark, sf01):
     want = fields.where((F.col("label") == wiki.DEFAULT_LABEL) & F.col("value").isNotNull()) \
         .select("page_id", "url", "value")
     assert sorted(wiki.wiki_label_filled(spark, sf01).collect()) == sorted(want.collect())
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf01):
+    from quarry.plans import feeds
+    from quarry.streaming import pipelines as streams
+
+    jobs = [race.race_landing_labels, race.race_telemetry_out_of_session, race.race_load_log_typed,
+            feeds.feed_item_dates, streams.stream_telemetry_minute_stats]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    try:
+        for tz in ("UTC", "America/Sao_Paulo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            seen.append([sorted(map(str, job(spark, sf01).collect())) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert seen[0] == seen[1]

@@ -55,3 +55,25 @@ def test_a_failing_dataset_does_not_stop_the_others(spark, sf01):
               .collect()}
     assert report["no_such_dataset"] == (None, None)
     assert report["race_meetings"][0] > 0 and report["race_sessions"][1] > 0
+
+
+def test_upserts_in_any_batch_order_equal_the_per_key_newest(spark):
+    import random
+
+    rnd = random.Random(5)
+    # Made-up keyed rows: (key, time, value), null keys and ties on time included.
+    rows = [(rnd.choice([None, *range(40)]), rnd.randint(0, 20), f"v{i}") for i in range(400)]
+    want = {}
+    for k, t, v in rows:
+        if k not in want or (t, v) > want[k]:
+            want[k] = (t, v)
+    batches = [rows[i::5] for i in range(5)]
+    for trial in range(2):
+        order = batches[:] + [batches[0]]
+        rnd.shuffle(order)
+        path = fresh_run_dir(spark, f"upsert-order-{trial}")
+        for batch in order:
+            df = spark.createDataFrame(batch, "k BIGINT, t BIGINT, v STRING").withColumn("_bucket", key_bucket(["k"], 4))
+            upsert_latest(spark, path, df, ["k"], ["t", "v"], "_bucket")
+        got = {r.k: (r.t, r.v) for r in spark.read.parquet(path).collect()}
+        assert got == want

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from quarry.operators.dedupe import latest_per_key
-from quarry.operators.sinks import replace_period_rows
+from quarry.operators.sinks import in_periods, replace_period_rows
 from quarry.session import materialize
 
 
@@ -48,10 +48,10 @@ def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, keys: Sequen
         replace_period_rows(spark, path, winners, keys, period_col, exists=False)
         return
     current = spark.read.parquet(path).select(*batch.columns)
-    periods = batch.select(period_col).distinct()
     incoming = batch.select(*[F.col(k).alias(f"_in_{k}") for k in keys]).distinct()
-    same = [current[k].eqNullSafe(incoming[f"_in_{k}"]) for k in keys]
-    rivals = current.join(periods, period_col, "left_semi").join(incoming, same, "left_semi")
+    touched = in_periods(current, batch, period_col)
+    same = [touched[k].eqNullSafe(incoming[f"_in_{k}"]) for k in keys]
+    rivals = touched.join(incoming, same, "left_semi")
     winners = latest_per_key(rivals.unionByName(batch), keys, order)
     replace_period_rows(spark, path, winners, keys, period_col)
 
@@ -71,8 +71,7 @@ def merge_distinct(spark: SparkSession, path: str, batch: DataFrame, period_col:
     merged = batch
     if table_exists(spark, path):
         current = spark.read.parquet(path).select(*batch.columns)
-        touched = current.join(batch.select(period_col).distinct(), period_col, "left_semi")
-        merged = touched.unionByName(batch)
+        merged = in_periods(current, batch, period_col).unionByName(batch)
     merged = materialize(merged.dropDuplicates())
     replace_partitions(path, merged, period_col)
     return merged

@@ -92,8 +92,7 @@ def replace_period_rows(spark: SparkSession, path: str, new_rows: DataFrame,
     merged = new_rows
     if exists:
         current = spark.read.format(fmt).load(path)
-        periods = new_rows.select(period_col).distinct()
-        touched = current.join(periods, period_col, "left_semi")
+        touched = in_periods(current, new_rows, period_col)
         match = list(dict.fromkeys([*keys, period_col]))
         incoming = new_rows.select(*[F.col(k).alias(f"_in_{k}") for k in match]).distinct()
         same = [touched[k].eqNullSafe(incoming[f"_in_{k}"]) for k in match]
@@ -107,6 +106,16 @@ def replace_period_rows(spark: SparkSession, path: str, new_rows: DataFrame,
      .partitionBy(period_col).format(fmt).save(path))
 
 
+def in_periods(rows: DataFrame, batch: DataFrame, period_col: str) -> DataFrame:
+    """Rows of ``rows`` whose period occurs in ``batch``; a null period matches a null one.
+
+    Null periods are stored in the table's default partition, which a
+    partition overwrite replaces like any other, so they must be matched too.
+    """
+    periods = batch.select(F.col(period_col).alias("_period")).distinct()
+    return rows.join(periods, rows[period_col].eqNullSafe(periods["_period"]), "left_semi")
+
+
 def ensure_namespace(spark: SparkSession, name: str) -> None:
     """Create the namespace of ``layer_domain.table`` if missing.
 

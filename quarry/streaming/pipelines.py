@@ -21,6 +21,7 @@ from quarry.plans.creatures import latest_entities
 from quarry.plans.race import TELEMETRY_COLUMNS
 from quarry.session import fresh_run_dir
 from quarry.operators.merge import key_bucket, replace_keyed, upsert_latest
+from quarry.operators.sinks import in_periods
 from quarry.streaming.upsert import landed_stream, run_until_caught_up
 
 NAME_BUCKETS = 16
@@ -123,8 +124,7 @@ def load_log_monitor_stream(logs: DataFrame, per_url: str, published: str, check
     def publish(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
         replace_keyed(spark, per_url, batch, ["dimension", "url"], "landed_month")
-        months = batch.select("landed_month").distinct()
-        state = spark.read.parquet(per_url).join(months, "landed_month", "left_semi")
+        state = in_periods(spark.read.parquet(per_url), batch, "landed_month")
         counts = state.groupBy("dimension", "landed_month").agg(
             F.count("url").alias("requests"), F.sum("lines").alias("lines"),
             F.sum("logged_rows").alias("logged_rows"))

@@ -77,3 +77,23 @@ def test_upserts_in_any_batch_order_equal_the_per_key_newest(spark):
             upsert_latest(spark, path, df, ["k"], ["t", "v"], "_bucket")
         got = {r.k: (r.t, r.v) for r in spark.read.parquet(path).collect()}
         assert got == want
+
+
+def test_period_replacement_matches_a_plain_model(spark):
+    import random
+
+    from quarry.operators.sinks import replace_period_rows
+
+    rnd = random.Random(9)
+    path = fresh_run_dir(spark, "period-model")
+    model = {}
+    for step in range(4):
+        # Made-up rerun: some requests of some months landed again with new values.
+        batch = {(rnd.choice(["d1", "d2", None]), f"u{rnd.randint(0, 6)}", rnd.choice(["2024-01", "2024-02", None])):
+                 f"s{step}-{i}" for i in range(12)}
+        rows = [(d, u, m, v) for (d, u, m), v in batch.items()]
+        df = spark.createDataFrame(rows, "dimension STRING, url STRING, month STRING, v STRING")
+        replace_period_rows(spark, path, df, ["dimension", "url"], "month", exists=step > 0)
+        model.update(batch)
+        got = {(r.dimension, r.url, r.month): r.v for r in spark.read.parquet(path).collect()}
+        assert got == model

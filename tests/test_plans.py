@@ -52,3 +52,15 @@ def test_scans_read_only_needed_columns(spark, sf01):
     assert "elapsed_ms" not in p.split("ReadSchema:")[1].split("\n")[0]
     p = plan(race.rejected_responses(spark.read.parquet(f"{sf01}/fetch_attempts.parquet")))
     assert "PushedFilters" in p and "status" in p.split("PushedFilters:")[1].split("\n")[0]
+
+
+def test_spread_only_when_input_has_fewer_splits_than_cores(spark):
+    from quarry.operators.partitioning import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(0, 100, 1, 1)
+    many = spark.range(0, 100, 1, cores * 2)
+    assert spread(few).rdd.getNumPartitions() == cores
+    assert spread(many) is many
+    stream = spark.readStream.format("rate").load()
+    assert spread(stream) is stream

@@ -1,10 +1,12 @@
-"""Joins of wide rows with a table that is often, but not always, small."""
+"""Joins of wide rows with a table that is often small, and tables written between steps."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import fresh_run_dir
+
 #: Largest number of rows that a join copies to all executors.
 BROADCAST_ROWS = 1_000_000
 
@@ -16,3 +18,13 @@ def join_counted(wide: DataFrame, rows: DataFrame, on: str | Column, how: str) -
     Beyond that both sides are shuffled.
     """
     return wide.join(F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows, on, how)
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` as Parquet in the shared checkpoint folder and read them back.
+
+    Cuts the lineage like a checkpoint, but takes a third of the space or less.
+    """
+    path = fresh_run_dir(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

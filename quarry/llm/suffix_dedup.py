@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.joins import join_counted
+from quarry.llm.joins import join_counted, written
 from quarry.llm.textblocks import Block, mix, prefix_hashes, span_hashes, text_blocks
 from quarry.session import materialize
 
@@ -240,19 +240,21 @@ def window_runs(ids: np.ndarray, position: np.ndarray) -> pa.RecordBatch:
 def compare_segments(texts: DataFrame, open_: DataFrame) -> DataFrame:
     """(id, start, stop) of repeated bytes, from the text of different segments around one anchor."""
     parts = open_.groupBy("anchor").agg(F.ceil(F.count("*") / SHARD_SEGMENTS).alias("parts")).where("parts > 1")
-    dealt = materialize(open_.join(parts, "anchor", "left").fillna(1, ["parts"]))
+    dealt = open_.join(parts, "anchor", "left").fillna(1, ["parts"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held, text, pieces = None, b"", []
-            for whole, span in zip(batch.column(0), batch.column(1).to_pylist()):
-                if held is None or not whole.equals(held):
-                    held, text = whole, whole.as_py().encode()
-                pieces.append(text[span >> 7:(span >> 7) + (span & 127) + WINDOW - 1])
-            yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.binary()), *batch.columns[1:]],
-                                             ["piece", "span", "id", "anchor", "parts"])
-
-    pieces = (join_counted(texts, dealt, "id", "inner").select("text", "span", "id", "anchor", "parts")
+            rows = []
+            for text, key, wanted in zip(*(column.to_pylist() for column in batch.columns)):
+                data = text.encode()
+                for w in wanted:
+                    start, windows = divmod(w["span"], 128)
+                    rows.append((data[start:start + windows + WINDOW - 1], w["span"], key, w["anchor"], w["parts"]))
+            if rows:
+                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows))], ["piece", "span", "id", "anchor", "parts"])
+
+    asked = materialize(dealt.groupBy("id").agg(F.collect_list(F.struct("span", "anchor", "parts")).alias("wanted")))
+    pieces = (join_counted(texts, asked, "id", "inner").select("text", "id", "wanted")
               .mapInArrow(cut, "piece binary, span bigint, id bigint, anchor bigint, parts bigint"))
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -350,7 +352,7 @@ def join_runs(runs: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, spans): the byte spans to remove from each document that repeats an earlier passage."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    settled = materialize(settle(anchored(texts)))
+    settled = written(settle(anchored(texts)))
     repeats = settled.where("repeat").select("id", F.shiftright("span", 7).alias("start"), (
         F.shiftright("span", 7) + F.col("span").bitwiseAND(127) + (WINDOW - 1)).alias("stop"))
     compared = compare_segments(texts, settled.where("not repeat").select("id", "anchor", "span"))

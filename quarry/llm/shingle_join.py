@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.graph import components
-from quarry.llm.joins import join_counted
+from quarry.llm.joins import join_counted, written
 from quarry.llm.textblocks import BASE, find_words, mix, sequence_hashes, text_blocks, word_hashes
 from quarry.session import materialize
 
@@ -83,9 +83,13 @@ def subset_count(size: int) -> int:
 
 
 def cheapest_boundary(counts: np.ndarray, sizes: np.ndarray) -> int:
-    """Largest size of a small set: subsets to write against members of the lists to scan."""
+    """Largest size of a small set: subsets to write against members of the lists to scan.
+
+    A member that is met may have to be compared in full, which costs about as much as
+    writing one subset for every eight shingles.
+    """
     scanned = float((counts.astype(np.float64) ** 2).sum() / max(counts.sum(), 1) - counts.mean())
-    cost = lambda boundary: sum(int(sizes[n]) * (subset_count(n) if n <= boundary else (n // 10 + 1) * max(scanned, 1.0))
+    cost = lambda boundary: sum(int(sizes[n]) * (subset_count(n) if n <= boundary else (n // 10 + 1) * max(scanned, 1.0) * (1 + n / 8))
                                 for n in range(10, SMALL_SIZES))
     return min((9, 19, 29), key=cost)
 
@@ -190,7 +194,7 @@ def compare_sets(docs: DataFrame, pairs: DataFrame, id_col: str, text_col: str)
 def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each document: its id, ``n_shingles`` and ``component_id``, the smallest id linked to it."""
     counts, sizes = count_shingles(docs, text_col)
-    sets = materialize(describe_sets(docs, counts, cheapest_boundary(counts, sizes), id_col, text_col))
+    sets = written(describe_sets(docs, counts, cheapest_boundary(counts, sizes), id_col, text_col))
     prints = ["n", "print_a", "print_b"]
     nodes = materialize(sets.where("n > 0 and id is not null").groupBy(*prints).agg(F.min("id").alias("node")))
     single = sets.join(nodes.select("node", *prints), [F.col("id") == F.col("node"), *(sets[p] == nodes[p] for p in prints)],

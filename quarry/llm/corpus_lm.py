@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.tables import packed, summed
 from quarry.llm.textblocks import Block, find_words, sequence_hashes, text_blocks, word_hashes
 
 WORD_BITS, PAIR_BITS = 18, 20
@@ -58,12 +59,9 @@ def count_words(docs: DataFrame, target_ids: np.ndarray, id_col: str = "doc_id",
                 owner = np.concatenate([document, document[pairs >= 0]]) + block.first
                 counts[1] += np.bincount(cells, minlength=size)
                 counts[0] += np.bincount(cells[chosen[owner]], minlength=size)
-        yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], ["counts"])
+        yield packed(counts.reshape(-1))
 
-    parts = docs.select(id_col, text_col).mapInArrow(run, "counts binary").rdd.map(lambda r: np.frombuffer(r[0], np.int64))
-    # A tree of sums: neither a task nor the driver holds more than a few tables at once.
-    total = parts.treeReduce(np.add, depth=3) if parts.getNumPartitions() else np.zeros(2 * size, np.int64)
-    return total.reshape(2, size)
+    return summed(docs.select(id_col, text_col).mapInArrow(run, "counts binary"), 2 * size).reshape(2, size)
 
 
 def word_losses(counts: np.ndarray, words: np.ndarray, pairs: np.ndarray, total: float) -> np.ndarray:

@@ -26,7 +26,7 @@ from quarry.llm.textblocks import LOWER, Block, text_blocks
 
 UNKNOWN = "und"
 BITS = 13
-SAMPLE = 4000
+SAMPLE = 2000
 LETTER = re.compile(r"[^\W\d_]")
 IS_LETTER = np.zeros(256, bool)
 IS_LETTER[65:91] = IS_LETTER[97:123] = True
@@ -76,13 +76,13 @@ def sample_features(docs: DataFrame, text_col: str, label_col: str, limit: int)
             shares = []
             for block in text_blocks(batch.column(0), 1):
                 rows = np.concatenate(gram_rows(block.data))
-                shares.append((np.bincount(rows, minlength=1 << BITS) / max(len(rows), 1)).astype(np.float32).tobytes())
+                shares.append((np.bincount(rows, minlength=1 << BITS) / max(len(rows), 1)).astype(np.float16).tobytes())
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(shares, pa.binary())], ["label", "shares"])
 
     picked = (docs.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull()).select(text_col, label_col)
               .orderBy(F.xxhash64(text_col), label_col).limit(limit))
     rows = picked.mapInArrow(run, "label string, shares binary").collect()
-    return (np.array([np.frombuffer(r["shares"], np.float32) for r in rows]).reshape(-1, 1 << BITS),
+    return (np.array([np.frombuffer(r["shares"], np.float16) for r in rows], np.float32).reshape(-1, 1 << BITS),
             [r["label"] for r in rows])
 
 

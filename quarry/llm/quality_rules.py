@@ -118,22 +118,23 @@ def count_signals(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return docs.select(text_col, id_col, *keep).mapInArrow(run, schema).toDF(id_col, *keep, *COUNTS)
 
 
-def upper_bound(rejected: int, total: int, error: float) -> float:
-    """Clopper-Pearson: the largest rate at which seeing at most ``rejected`` of ``total`` is still ``error`` likely."""
-    if rejected >= total:
-        return 1.0
+def certified(rejected: int, total: int, limit: float, error: float) -> bool:
+    """Whether the exact upper bound (Clopper-Pearson, at ``error``) of a rejection rate is at most ``limit``.
 
-    def tail(rate: float) -> float:
-        logs = [math.lgamma(total + 1) - math.lgamma(k + 1) - math.lgamma(total - k + 1)
-                + k * math.log(rate) + (total - k) * math.log1p(-rate) for k in range(rejected + 1)]
-        top = max(logs)
-        return math.exp(top) * sum(math.exp(x - top) for x in logs)
-
-    low, high = 0.0, 1.0
-    for _ in range(50):
-        middle = (low + high) / 2
-        low, high = (middle, high) if tail(middle) > error else (low, middle)
-    return high
+    That is so when seeing ``rejected`` or fewer of ``total`` is at most ``error``
+    likely at the rate ``limit``. Terms are summed downwards until they vanish.
+    """
+    if rejected >= limit * total:
+        return False
+    term = math.exp(math.lgamma(total + 1) - math.lgamma(rejected + 1) - math.lgamma(total - rejected + 1)
+                    + rejected * math.log(limit) + (total - rejected) * math.log1p(-limit))
+    tail = term
+    for k in range(rejected, 0, -1):
+        term *= k / (total - k + 1) * (1 - limit) / limit
+        tail += term
+        if term < tail * 1e-12:
+            break
+    return tail <= error
 
 
 def choose_cutoffs(signals: DataFrame, labels: DataFrame, stratum: str, id_col: str = "doc_id",
@@ -155,7 +156,7 @@ def choose_cutoffs(signals: DataFrame, labels: DataFrame, stratum: str, id_col:
         total, above = sum(histogram), 0
         for cut in range(BINS - 1, -1, -1):  # rejecting everything above the cut, loosest first
             above += histogram[cut + 1]
-            if upper_bound(above, total, error / len(histograms)) > false_rejection / len(rules()):
+            if not certified(above, total, false_rejection / len(rules()), error / len(histograms)):
                 break
             cutoffs[key] = cut
     return cutoffs

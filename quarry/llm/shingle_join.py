@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.graph import components
 from quarry.llm.joins import join_counted, written
+from quarry.llm.tables import packed, summed
 from quarry.llm.textblocks import BASE, find_words, mix, sequence_hashes, text_blocks, word_hashes
 from quarry.session import materialize
 
@@ -70,10 +71,9 @@ def count_shingles(docs: DataFrame, text_col: str) -> tuple[np.ndarray, np.ndarr
             if sets:
                 counts += np.bincount((np.concatenate(sets) >> _U(64 - CELL_BITS)).astype(np.int64), minlength=cells)
                 sizes += np.bincount([min(len(s), SMALL_SIZES) for s in sets], minlength=len(sizes))
-        yield pa.RecordBatch.from_arrays([pa.array([np.concatenate([counts, sizes]).tobytes()], pa.binary())], ["counts"])
+        yield packed(np.concatenate([counts, sizes]))
 
-    parts = docs.select(text_col).mapInArrow(run, "counts binary").rdd.map(lambda r: np.frombuffer(r[0], np.int64))
-    total = parts.treeReduce(np.add, depth=3) if parts.getNumPartitions() else np.zeros(cells + SMALL_SIZES + 1, np.int64)
+    total = summed(docs.select(text_col).mapInArrow(run, "counts binary"), cells + SMALL_SIZES + 1)
     return total[:cells], total[cells:]
 
 

@@ -33,7 +33,7 @@ from quarry.llm.textblocks import Block, mix, prefix_hashes, span_hashes, text_b
 from quarry.session import materialize
 
 WINDOW, GRAM = 100, 24
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 SHARD_SEGMENTS = 20_000
 _U = np.uint64
 _PLACE = _U((1 << 28) - 1)

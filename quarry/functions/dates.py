@@ -12,6 +12,9 @@ STAMP_US = "yyyyMMdd_HHmmss_SSSSSS"
 STAMP_DOT = "yyyyMMdd_HHmmss.SSSSSS"
 STAMP_DASH = "yyyy-MM-dd_HH-mm-ss-SSSSSS"
 
+#: How text that names a day begins.
+DATED = r"^\s*\d{4}-\d{1,2}-\d{1,2}"
+
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -21,12 +24,15 @@ def local_date(text: Column) -> Column:
     ``2024-02-29T23:30:00-03:00`` gives 2024-02-29: the offset is dropped
     rather than applied. Text that does not parse gives null.
     """
-    return F.to_date(text.try_cast("TIMESTAMP_NTZ"))
+    return F.when(text.rlike(DATED), F.to_date(text.try_cast("TIMESTAMP_NTZ")))
 
 
 def instant(text: Column) -> Column:
-    """The instant of an ISO timestamp with offset (TIMESTAMP); null if unparsable."""
-    return text.try_cast("TIMESTAMP")
+    """The instant of an ISO timestamp with offset (TIMESTAMP); null if unparsable.
+
+    Date and time must both be there: a cast alone reads ``12:30`` as today at 12:30.
+    """
+    return F.when(text.rlike(DATED + r"[T ]\d{1,2}:\d{2}"), text.try_cast("TIMESTAMP"))
 
 
 def utc_wallclock(ts: Column) -> Column:

@@ -28,6 +28,8 @@ def json_items(body: Column, item_schema: str) -> Column:
     """Parse a JSON array body into ``array<struct>`` of the fields named in ``item_schema``.
 
     Only the listed fields are materialised; a body that is not an array gives null.
+    Every element gives an item: one that is not an object has null fields.
     """
+    elements = F.from_json(body, "array<string>")
     return F.when(F.json_array_length(body).isNotNull(),
-                  F.from_json(body, f"array<struct<{item_schema}>>"))
+                  F.transform(elements, lambda element: F.from_json(element, f"struct<{item_schema}>")))

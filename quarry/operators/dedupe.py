@@ -1,9 +1,9 @@
 """Deduplication and newest-per-key selection.
 
 Top-1 per key is written as a grouped ``max`` over a struct whose leading
-fields are the ordering columns. That is a hash aggregate with a map-side
-partial step, so a hot key is combined inside each input partition before the
-shuffle instead of being sorted whole in one task, as a window would be.
+fields are the ordering columns. Spark sorts each input partition by key and
+aggregates it before the shuffle, so a hot key sends one row from each partition
+instead of being sorted whole in one task, as a window would do it.
 """
 
 from __future__ import annotations

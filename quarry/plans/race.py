@@ -12,9 +12,10 @@ and analyse the telemetry.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from quarry.functions import dates
 from quarry.functions.dates import instant, parse_created
@@ -288,12 +289,8 @@ def race_telemetry_silver(spark: SparkSession, source: str) -> DataFrame:
 
 
 def race_telemetry_preview(spark: SparkSession, source: str, n: int = PREVIEW_ROWS) -> DataFrame:
-    """A few rows of the silver telemetry table (built first if missing)."""
-    try:
-        silver = spark.read.parquet(_telemetry_silver_path(spark, source))
-    except AnalysisException:
-        silver = race_telemetry_silver(spark, source)
-    return silver.limit(n)
+    """A few rows of what the silver telemetry table holds for the current landing."""
+    return telemetry_silver(_read(spark, source, "car_telemetry")).limit(n)
 
 
 def promote_silver(spark: SparkSession, source: str, datasets=RAW_DATASETS) -> DataFrame:
@@ -310,6 +307,7 @@ def promote_silver(spark: SparkSession, source: str, datasets=RAW_DATASETS) -> D
             overwrite_table(dedupe_rows(raw), path, f"silver_race.{name}")
             report.append((name, raw.count(), spark.read.parquet(path).count()))
         except Exception:  # a failing dataset must not stop the others
+            logging.getLogger(__name__).exception("promotion of %s failed", name)
             report.append((name, None, None))
     return spark.createDataFrame(report, "table_name STRING, rows_read BIGINT, rows_written BIGINT")
 
@@ -574,6 +572,7 @@ def promote_json(spark: SparkSession, json_root: str, silver_root: str,
             overwrite_table(dedupe_rows(raw.drop("landed_month")), path)
             report.append((name, raw.count(), spark.read.parquet(path).count()))
         except Exception:  # a failing dataset must not stop the others
+            logging.getLogger(__name__).exception("promotion of %s failed", name)
             report.append((name, None, None))
     return spark.createDataFrame(report, "table_name STRING, rows_read BIGINT, rows_written BIGINT")
 
@@ -605,6 +604,8 @@ def land_responses(spark: SparkSession, responses: DataFrame, dimension: str, ru
 
 def landed_records(spark: SparkSession, raw_path: str, dimension: str, fields: str) -> DataFrame:
     """Records of a landed dataset: array payloads exploded under a narrow schema."""
+    if not table_exists(spark, raw_path):
+        return spark.createDataFrame([], fields)
     raw = spark.read.schema(RAW_SCHEMA).parquet(raw_path).where(F.col("dimension") == dimension)
     return raw.select(F.explode(F.from_json("body", f"array<struct<{fields}>>")).alias("r")).select("r.*")
 

@@ -138,7 +138,7 @@ def character_table(pages: DataFrame, container_class: str = DEFAULT_CONTAINER)
 
     Every label found becomes a column (looked up in each page's label map,
     so no pivot shuffle is needed); ``Aparicoes``, ``link`` and ``Nome`` are
-    added last and win over labels of the same name. Failed or unusable
+    added last; a label of the same name, or without one, gets the suffix ``_label``. Failed or unusable
     detail pages leave the fields null. The label list is the only value
     brought to the driver.
     """
@@ -152,9 +152,9 @@ def character_table(pages: DataFrame, container_class: str = DEFAULT_CONTAINER)
     reserved = {"aparicoes", "link", "nome"}
     found = [r[0] for r in details.select(F.explode(F.map_keys("_labels")).alias("k")).distinct()
              .orderBy("k").collect()]
-    labels = [k for k in found if k and k.lower() not in reserved]
+    clashing = lambda label: not label or label.lower() in reserved
     joined = links.join(details, "href", "left")
-    wide = joined.select("page_id", "position", *[F.col("_labels")[k].alias(k) for k in labels],
+    wide = joined.select("page_id", "position", *[F.col("_labels")[k].alias(f"{k}_label" if clashing(k) else k) for k in found],
                          "Aparicoes", F.col("href").alias("link"), name_from_url(F.col("href")).alias("Nome"))
     return dedupe_column_names(wide)
 

@@ -48,7 +48,8 @@ def lake_root(spark: SparkSession, source: str | None = None) -> str:
     base = f"{checkpoint_root(spark)}/quarry-lake"
     if source is None:
         return base
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    place = source if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{base}/{tag}"
 
 

@@ -1,8 +1,9 @@
-"""Keyed merges into partitioned Parquet tables: newest-wins upserts and key replacement.
+"""Keyed tables that grow batch by batch: append the batch, take the newest row per key on read.
 
-Both rewrite only the partitions the incoming rows touch, so the cost of a
-merge follows the size of the batch and the partitions it lands in, not the
-size of the whole table.
+A merge only adds files, so its cost follows the size of the batch, and a
+stop at any point leaves all earlier rows in place. A batch written again
+after a stop adds equal rows, which the reader folds into one. ``compact``
+writes the current rows to a new folder when the batches have piled up.
 """
 
 from __future__ import annotations
@@ -14,70 +15,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from quarry.operators.dedupe import latest_per_key
-from quarry.operators.sinks import in_periods, replace_period_rows
-from quarry.session import materialize
 
+BATCH = "merge_batch"
 
-def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """Whether a table has been written at ``path``."""
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written at ``path``."""
     try:
-        spark.read.format(fmt).load(path)
+        spark.read.parquet(path)
         return True
     except AnalysisException:
         return False
 
 
-def key_bucket(cols: Sequence[str], buckets: int) -> Column:
-    """Stable hash bucket of the key columns, for partitioning keyed tables."""
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets))
+def merge_batch(path: str, rows: DataFrame, number: int = 0) -> None:
+    """Add ``rows`` to the keyed table at ``path`` as batch ``number``."""
+    rows.withColumn(BATCH, F.lit(number).cast("bigint")).write.mode("append").parquet(path)
 
 
-def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                  order: Sequence[str | Column], period_col: str, exists: bool | None = None) -> None:
-    """Merge ``batch`` into the table at ``path``: per key the greatest ``order`` wins.
+def current_rows(spark: SparkSession, path: str, keys: Sequence[str],
+                 order: Sequence[str | Column] = (BATCH,)) -> DataFrame:
+    """Per key the row with the greatest ``order``; keys match null-safely.
 
-    Only the ``period_col`` partitions the batch touches are read and
-    rewritten. An older row never replaces a newer one, so replaying a batch
-    (after a failure) or merging batches in any order gives the same table.
-    ``exists`` skips the existence check when the caller knows the answer.
+    The default order lets a later batch replace the rows of earlier ones.
+    With an order taken from the rows, batches may arrive in any order.
     """
-    if exists is None:
-        exists = table_exists(spark, path)
-    if not exists:
-        winners = latest_per_key(batch, keys, order)
-        replace_period_rows(spark, path, winners, keys, period_col, exists=False)
-        return
-    current = spark.read.parquet(path).select(*batch.columns)
-    incoming = batch.select(*[F.col(k).alias(f"_in_{k}") for k in keys]).distinct()
-    touched = in_periods(current, batch, period_col)
-    same = [touched[k].eqNullSafe(incoming[f"_in_{k}"]) for k in keys]
-    rivals = touched.join(incoming, same, "left_semi")
-    winners = latest_per_key(rivals.unionByName(batch), keys, order)
-    replace_period_rows(spark, path, winners, keys, period_col)
-
-
-def replace_keyed(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                  period_col: str) -> None:
-    """Replace rows by key (the batch holds complete values, as aggregation updates do)."""
-    replace_period_rows(spark, path, batch, keys, period_col, exists=table_exists(spark, path))
-
-
-def merge_distinct(spark: SparkSession, path: str, batch: DataFrame, period_col: str) -> DataFrame:
-    """Add ``batch`` to the set of distinct rows at ``path``, rewriting touched partitions only.
-
-    Returns the merged rows of the touched partitions (checkpointed), which
-    callers use to recompute anything derived from those partitions.
+    rows = spark.read.parquet(path)
+    return latest_per_key(rows, keys, order, columns=[c for c in rows.columns if c != BATCH])
+
+
+def compact(spark: SparkSession, path: str, target: str, keys: Sequence[str],
+            order: Sequence[str | Column] = (BATCH,)) -> None:
+    """Write the current rows of ``path``, with their batch numbers, to the new folder ``target``.
+
+    Later batches are merged into ``target``; the old folder stays for its readers.
     """
-    merged = batch
-    if table_exists(spark, path):
-        current = spark.read.parquet(path).select(*batch.columns)
-        merged = in_periods(current, batch, period_col).unionByName(batch)
-    merged = materialize(merged.dropDuplicates())
-    replace_partitions(path, merged, period_col)
-    return merged
-
-
-def replace_partitions(path: str, rows: DataFrame, period_col: str) -> None:
-    """Overwrite exactly the ``period_col`` partitions present in ``rows``, one file each."""
-    (rows.repartition(period_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(period_col).parquet(path))
+    latest_per_key(spark.read.parquet(path), keys, order).write.parquet(target)

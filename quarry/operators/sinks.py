@@ -1,20 +1,20 @@
-"""Sinks and table operations: landing, replacement, period overwrite, DDL.
+"""Sinks and table operations: landing, replacement, DDL.
 
-Parquet stands in for a transactional table format: a replacement writes the
-new files with ``mode("overwrite")``, and a job that replaces a table it also
-reads first checkpoints its result (``quarry.session.materialize``) so the
-old files are no longer needed when they are removed.
+A table is replaced by writing a new build beside the old one and pointing
+its name at it; nothing written earlier is changed or removed. Keyed tables
+that grow batch by batch are in ``quarry.operators.merge``.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.session import checkpoint_root, materialize
+from quarry.session import checkpoint_root
 
 FORMATS = ("json", "parquet")
 
@@ -27,38 +27,33 @@ def check_format(fmt: str) -> str:
 
 
 def overwrite_table(df: DataFrame, path: str, name: str | None = None,
-                    fmt: str = "parquet", files: int | None = None,
-                    partition_by: Sequence[str] = ()) -> None:
-    """Replace the table at ``path`` (rows and schema); optionally register ``name``.
+                    fmt: str = "parquet", files: int | None = None) -> DataFrame:
+    """Build the table anew (rows and schema), point ``name`` at the new build and return it.
+
+    Every build gets its own folder under ``path``. Results that were read
+    from an earlier build stay readable, and a stop inside the write leaves
+    the earlier build in place, because the name moves only once all files
+    are written.
 
     ``files`` fixes the number of output files. The rows are shuffled into
     that many partitions right before the write, so the upstream plan keeps
     its parallelism (a ``coalesce`` would pull it into the same few tasks).
-    ``partition_by`` lays the table out in folders by those columns; every
-    old folder is replaced, not only the ones the new rows touch.
     """
     check_format(fmt)
+    spark = df.sparkSession
+    build = f"{path}/build-{uuid.uuid4().hex[:12]}"
     out = df.repartition(files) if files else df
-    writer = out.write.mode("overwrite").format(fmt).option("path", path) \
-        .option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if name is None:
-        writer.save()
-        return
-    ensure_namespace(df.sparkSession, name)
-    writer.saveAsTable(name)
-
-
-def compact_write(df: DataFrame, path: str, name: str | None = None, files: int = 1) -> None:
-    """Write a small result as ``files`` files."""
-    overwrite_table(df, path, name, files=files)
+    out.write.format(fmt).save(build)
+    if name is not None:
+        rebuild_layer(spark, [name])
+        spark.catalog.createTable(name, path=build, source=fmt)
+    return spark.read.format(fmt).load(build)
 
 
 def land_as_format(df: DataFrame, path: str, fmt: str) -> None:
-    """Write a batch as Parquet or JSON; an unknown format writes nothing."""
+    """Write a batch to the new folder ``path`` as Parquet or JSON; an unknown format writes nothing."""
     check_format(fmt)
-    df.write.mode("overwrite").format(fmt).save(path)
+    df.write.format(fmt).save(path)
 
 
 def read_landed_format(spark: SparkSession, path: str, fmt: str,
@@ -77,45 +72,6 @@ def land_json_snapshots(df: DataFrame, path: str, batch_col: str) -> None:
     df.write.mode("append").partitionBy(batch_col).option("ignoreNullFields", "false").json(path)
 
 
-def replace_period_rows(spark: SparkSession, path: str, new_rows: DataFrame,
-                        keys: Sequence[str], period_col: str, fmt: str = "parquet",
-                        exists: bool = True) -> None:
-    """Upsert ``new_rows`` into a table partitioned by ``period_col``.
-
-    Only the periods present in ``new_rows`` are rewritten. In those, rows
-    whose ``keys`` appear in ``new_rows`` are replaced and the other rows of
-    the period stay; other periods are not touched. The merged periods are
-    checkpointed before the dynamic partition overwrite because they are read
-    from the same files. Keys match null-safely.
-    """
-    check_format(fmt)
-    merged = new_rows
-    if exists:
-        current = spark.read.format(fmt).load(path)
-        touched = in_periods(current, new_rows, period_col)
-        match = list(dict.fromkeys([*keys, period_col]))
-        incoming = new_rows.select(*[F.col(k).alias(f"_in_{k}") for k in match]).distinct()
-        same = [touched[k].eqNullSafe(incoming[f"_in_{k}"]) for k in match]
-        kept = touched.join(incoming, same, "left_anti")
-        merged = materialize(kept.unionByName(new_rows.select(*current.columns)))
-    # Rows of one period and key range meet in one task, so each task writes
-    # few files; a period far larger than the others still spreads over
-    # tasks by key, and adaptive execution merges tiny shuffle partitions.
-    (merged.repartition(period_col, *keys).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(period_col).format(fmt).save(path))
-
-
-def in_periods(rows: DataFrame, batch: DataFrame, period_col: str) -> DataFrame:
-    """Rows of ``rows`` whose period occurs in ``batch``; a null period matches a null one.
-
-    Null periods are stored in the table's default partition, which a
-    partition overwrite replaces like any other, so they must be matched too.
-    """
-    periods = batch.select(F.col(period_col).alias("_period")).distinct()
-    return rows.join(periods, rows[period_col].eqNullSafe(periods["_period"]), "left_semi")
-
-
 def ensure_namespace(spark: SparkSession, name: str) -> None:
     """Create the namespace of ``layer_domain.table`` if missing.
 
@@ -140,8 +96,3 @@ def describe_columns(df: DataFrame) -> DataFrame:
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
     return df.sparkSession.createDataFrame(
         rows, "position INT, col_name STRING, data_type STRING")
-
-
-def stamp(df: DataFrame, **values) -> DataFrame:
-    """Add constant columns (run time, source label) to every row."""
-    return df.withColumns({k: F.lit(v) for k, v in values.items()})

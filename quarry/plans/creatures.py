@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.payloads import whole_number
@@ -20,14 +20,13 @@ from quarry.functions.text import slug_to_title, url_last_segment
 from quarry.functions.urls import query_param
 from quarry.operators.dedupe import count_rows, latest_per_key
 from quarry.operators.sinks import land_json_snapshots, overwrite_table
-from quarry.operators.merge import key_bucket, merge_distinct, replace_partitions, upsert_latest
+from quarry.operators.merge import BATCH, compact, merge_batch
 from quarry.session import fresh_run_dir, table_path
 from quarry.sources.fetch import accepted, fetch_with_retry, final_attempts
 from quarry.sources.paging import paginate_offset
 from quarry.sources.tables import read_landed, scan_json_objects
 
 BRONZE_TABLE = "bronze_creatures.entities"
-DETAIL_BUCKETS = 16
 LIST_PAGE_SIZE = 100
 
 
@@ -231,15 +230,13 @@ def _details(spark: SparkSession, source: str) -> DataFrame:
 def creature_latest_bronze(spark: SparkSession, source: str) -> DataFrame:
     """Replace the bronze entity table with the newest entry per name (one file)."""
     path = table_path(spark, source, "bronze", "creature_entities")
-    overwrite_table(latest_entities(_pages(spark, source)), path, BRONZE_TABLE, files=1)
-    return spark.read.parquet(path)
+    return overwrite_table(latest_entities(_pages(spark, source)), path, BRONZE_TABLE, files=1)
 
 
 def bronze_from_json(spark: SparkSession, landing: str, path: str, name: str | None = BRONZE_TABLE) -> DataFrame:
     """Replace the bronze entity table from a JSON landing of list pages of all runs."""
     pages = scan_json_objects(spark, landing, LIST_PAGE_SCHEMA)
-    overwrite_table(latest_entities(pages), path, name, files=1)
-    return spark.read.parquet(path)
+    return overwrite_table(latest_entities(pages), path, name, files=1)
 
 
 def creature_detail_requests(spark: SparkSession, source: str) -> DataFrame:
@@ -258,27 +255,36 @@ def creature_details_count(spark: SparkSession, source: str) -> DataFrame:
     return count_rows(_details(spark, source))
 
 
+def ingestion_quarters(details: DataFrame) -> list[Column]:
+    """One filter per calendar quarter of ``date_ingestion``, together covering every row once.
+
+    The filters are plain text ranges, which reach the file scan. Texts
+    before the first or after the last quarter belong to its batch, and rows
+    without a date form a batch of their own.
+    """
+    when = F.col("date_ingestion")
+    quarter = F.concat(F.substring(when, 1, 5), F.lpad((F.ceil(F.substring(when, 6, 2).try_cast("int") / 3) * 3 - 2)
+                                                       .cast("string"), 2, "0"))
+    starts = [r[0] for r in details.select(quarter.alias("q")).where("q IS NOT NULL").distinct().orderBy("q").collect()]
+    edges = [None, *starts[1:], None]
+    ranges = [(F.lit(True) if lo is None else when >= lo) & (F.lit(True) if hi is None else when < hi)
+              for lo, hi in zip(edges, edges[1:])]
+    return [when.isNotNull() & r for r in ranges] + [when.isNull()]
+
+
 def creature_details_upsert(spark: SparkSession, source: str) -> DataFrame:
     """Merge detail batches (one per ingestion quarter, newest first) into a new current table.
 
-    The current table is partitioned by a hash bucket of the id, and each
-    merge rewrites only the buckets its batch touches (see
-    ``quarry.operators.merge.upsert_latest``). Each run builds its table in a
-    fresh folder, so the result depends only on the landed documents.
+    The newest document of an id wins whatever the order of the batches.
+    Each run builds its table in a fresh folder, so the result depends only
+    on the landed documents.
     """
-    quarter = F.concat(F.substring("date_ingestion", 1, 4), F.lit("-Q"),
-                       F.ceil(F.substring("date_ingestion", 6, 2).try_cast("int") / 3).cast("string"))
-    details = detail_summary(_details(spark, source)).withColumn("_batch", quarter) \
-        .withColumn("_bucket", key_bucket(["id"], DETAIL_BUCKETS))
-    batches = [r[0] for r in details.select("_batch").distinct().orderBy(F.desc("_batch")).collect()]
-    path = fresh_run_dir(spark, "creature-details-current")
-    for i, b in enumerate(batches):
-        upsert_latest(spark, path, details.where(F.col("_batch").eqNullSafe(b)).drop("_batch"),
-                      ["id"], ["date_ingestion"], "_bucket", exists=i > 0)
-    columns = [c for c in details.columns if c not in ("_batch", "_bucket")]
-    if not batches:
-        return details.select(*columns)
-    return spark.read.parquet(path).select(*columns)
+    details = detail_summary(_details(spark, source))
+    run = fresh_run_dir(spark, "creature-details-current")
+    for number, in_batch in enumerate(reversed(ingestion_quarters(details))):
+        merge_batch(f"{run}/batches", details.where(in_batch), number)
+    compact(spark, f"{run}/batches", f"{run}/current", ["id"], ["date_ingestion"])
+    return spark.read.parquet(f"{run}/current").select(*details.columns)
 
 
 def creature_types(spark: SparkSession, source: str) -> DataFrame:
@@ -311,37 +317,23 @@ def creature_run_completeness(spark: SparkSession, source: str) -> DataFrame:
     return run_completeness(_pages(spark, source))
 
 
-def merge_versions(spark: SparkSession, history_path: str, versions_path: str, batch: DataFrame,
-                   buckets: int = DETAIL_BUCKETS) -> None:
-    """Merge a batch of detail documents into the version history.
+def current_versions(spark: SparkSession, history_path: str) -> DataFrame:
+    """Validity intervals over all detail documents merged into ``history_path``.
 
-    Documents join the id-bucketed set of distinct documents; then the
-    versions of every id in the touched buckets are derived again, which
-    closes a version (sets valid_to, clears is_current) when a changed
-    document arrives and splits intervals when an older document arrives
-    late. Merging is idempotent and independent of batch order.
+    A changed document closes the version before it, and an older document
+    that arrives late splits the interval it falls in. Merging a batch twice
+    or in another order changes nothing.
     """
-    keyed = batch.withColumn("_bucket", key_bucket(["id"], buckets))
-    touched = merge_distinct(spark, history_path, keyed, "_bucket")
-    versions = detail_versions(touched.drop("_bucket")).withColumn("_bucket", key_bucket(["id"], buckets))
-    replace_partitions(versions_path, versions, "_bucket")
+    return detail_versions(spark.read.parquet(history_path).drop(BATCH))
 
 
 def creature_details_versions(spark: SparkSession, source: str) -> DataFrame:
     """Validity intervals of each id's detail versions, merged batch by batch (one per quarter)."""
     details = _details(spark, source)
-    quarter = F.concat(F.substring("date_ingestion", 1, 4), F.lit("-Q"),
-                       F.ceil(F.substring("date_ingestion", 6, 2).try_cast("int") / 3).cast("string"))
-    tagged = details.withColumn("_batch", quarter)
-    batches = [r[0] for r in tagged.select("_batch").distinct().orderBy("_batch").collect()]
-    run = fresh_run_dir(spark, "creature-versions")
-    for b in batches:
-        merge_versions(spark, f"{run}/history", f"{run}/versions",
-                       tagged.where(F.col("_batch").eqNullSafe(b)).drop("_batch"))
-    out = ["id", "valid_from", "valid_to", "is_current", "name", "base_experience", "species_name"]
-    if not batches:
-        return detail_versions(details).select(*out)
-    return spark.read.parquet(f"{run}/versions").select(*out)
+    history = fresh_run_dir(spark, "creature-versions")
+    for number, in_batch in enumerate(ingestion_quarters(details)):
+        merge_batch(history, details.where(in_batch), number)
+    return current_versions(spark, history)
 
 
 # ---------------------------------------------------------------- expected-result SQL

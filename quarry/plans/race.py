@@ -23,9 +23,9 @@ from quarry.functions.payloads import payload_length, whole_number
 from quarry.functions.urls import query_param
 from quarry.operators.dedupe import dedupe_rows, distinct_keys, latest_per_key
 from quarry.operators.grid import key_product, with_shards
-from quarry.operators.merge import table_exists
-from quarry.operators.sinks import overwrite_table, replace_period_rows
-from quarry.session import materialize, table_path
+from quarry.operators.merge import current_rows, merge_batch, table_exists
+from quarry.operators.sinks import overwrite_table
+from quarry.session import fresh_run_dir, materialize, table_path
 from quarry.sources.fetch import accepted, attempt_log, fetch_with_retry, final_attempts
 from quarry.sources.tables import read_landed, scan_json_arrays
 
@@ -36,8 +36,7 @@ PREVIEW_ROWS = 10
 RAW_DATASETS = ("car_telemetry", "race_drivers", "race_meetings", "race_sessions")
 TELEMETRY_COLUMNS = ("date", "session_key", "meeting_key", "driver_number", "n_gear", "rpm",
                      "speed", "throttle", "brake", "drs")
-LOG_SCHEMA = ("project STRING, dimension STRING, url STRING, path STRING, created TIMESTAMP_NTZ, "
-              "total_rows BIGINT, landed_month STRING")
+LOG_KEYS = ("dimension", "url", "landed_month")
 
 
 def _s(col: str | Column) -> Column:
@@ -277,15 +276,10 @@ def race_missing_telemetry(spark: SparkSession, source: str) -> DataFrame:
     return missing_telemetry(_read(spark, source, "race_drivers"), _read(spark, source, "car_telemetry"))
 
 
-def _telemetry_silver_path(spark: SparkSession, source: str) -> str:
-    return table_path(spark, source, "silver", "car_telemetry")
-
-
 def race_telemetry_silver(spark: SparkSession, source: str) -> DataFrame:
     """Replace the silver telemetry table with the distinct raw samples."""
-    path = _telemetry_silver_path(spark, source)
-    overwrite_table(telemetry_silver(_read(spark, source, "car_telemetry")), path, "silver_race.car_telemetry")
-    return spark.read.parquet(path)
+    path = table_path(spark, source, "silver", "car_telemetry")
+    return overwrite_table(telemetry_silver(_read(spark, source, "car_telemetry")), path, "silver_race.car_telemetry")
 
 
 def race_telemetry_preview(spark: SparkSession, source: str, n: int = PREVIEW_ROWS) -> DataFrame:
@@ -303,9 +297,8 @@ def promote_silver(spark: SparkSession, source: str, datasets=RAW_DATASETS) -> D
     for name in datasets:
         try:
             raw = _read(spark, source, name)
-            path = table_path(spark, source, "silver", name)
-            overwrite_table(dedupe_rows(raw), path, f"silver_race.{name}")
-            report.append((name, raw.count(), spark.read.parquet(path).count()))
+            silver = overwrite_table(dedupe_rows(raw), table_path(spark, source, "silver", name), f"silver_race.{name}")
+            report.append((name, raw.count(), silver.count()))
         except Exception:  # a failing dataset must not stop the others
             logging.getLogger(__name__).exception("promotion of %s failed", name)
             report.append((name, None, None))
@@ -317,17 +310,26 @@ def race_promote_silver(spark: SparkSession, source: str) -> DataFrame:
     return promote_silver(spark, source)
 
 
+def merge_load_log(path: str, logs: DataFrame, number: int) -> None:
+    """Merge raw log lines into the typed load log as run ``number``.
+
+    The newest line per request and month replaces that request's entry of
+    that month; other requests and months keep theirs.
+    """
+    merge_batch(path, typed_load_log(logs), number)
+
+
 def race_load_log_typed(spark: SparkSession, source: str) -> DataFrame:
-    """Typed load log, newest line per request and month, rebuilt and written by month.
+    """Typed load log, newest line per request and month.
 
-    A later run of the collector for one month goes through
-    ``replace_period_rows``, which rewrites only that month and keeps the
-    month's other requests.
+    The whole log is merged first, then the newest month once more, as a
+    rerun of its collection does: only that month's requests are replaced.
     """
-    path = table_path(spark, source, "silver", "load_log")
-    typed = typed_load_log(_read(spark, source, "load_logs"))
-    overwrite_table(typed, path, partition_by=["landed_month"])
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+    logs = _read(spark, source, "load_logs")
+    path = fresh_run_dir(spark, "load-log")
+    merge_load_log(path, logs, 0)
+    merge_load_log(path, logs.where(F.col("created").startswith(latest_log_month(logs) or "")), 1)
+    return current_rows(spark, path, LOG_KEYS)
 
 
 def race_load_log_json(spark: SparkSession, source: str) -> DataFrame:
@@ -538,22 +540,18 @@ FROM fetch_attempts
 
 # ---------------------------------------------------------------- collection
 
-RAW_SCHEMA = "dimension STRING, url STRING, file_label STRING, body STRING, landed_month STRING"
-RAW_LOG_SCHEMA = ("project STRING, dimension STRING, url STRING, path STRING, created STRING, "
-                  "total_rows STRING, landed_month STRING")
 PROJECT = "race"
 
 
 def export_raw_arrays(spark: SparkSession, raw_path: str, json_root: str) -> None:
-    """Write every landed payload as one JSON array per line under ``<json_root>/<dimension>``.
+    """Write every landed payload as one JSON array per line under the new folder ``json_root``.
 
     This is the raw layout the silver promotion scans (``promote_json``):
     one line per request and month, partitioned by month.
     """
-    raw = spark.read.schema(RAW_SCHEMA).parquet(raw_path)
+    raw = current_rows(spark, raw_path, LOG_KEYS)
     lines = raw.select(F.regexp_replace("body", r"[\r\n]+", " ").alias("value"), "dimension", "landed_month")
-    (lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("dimension", "landed_month").text(json_root))
+    lines.write.partitionBy("dimension", "landed_month").text(json_root)
 
 
 def promote_json(spark: SparkSession, json_root: str, silver_root: str,
@@ -568,16 +566,20 @@ def promote_json(spark: SparkSession, json_root: str, silver_root: str,
     for name, schema in schemas.items():
         try:
             raw = scan_json_arrays(spark, f"{json_root}/dimension={name}", schema)
-            path = f"{silver_root}/{name}"
-            overwrite_table(dedupe_rows(raw.drop("landed_month")), path)
-            report.append((name, raw.count(), spark.read.parquet(path).count()))
+            silver = overwrite_table(dedupe_rows(raw.drop("landed_month")), f"{silver_root}/{name}")
+            report.append((name, raw.count(), silver.count()))
         except Exception:  # a failing dataset must not stop the others
             logging.getLogger(__name__).exception("promotion of %s failed", name)
             report.append((name, None, None))
     return spark.createDataFrame(report, "table_name STRING, rows_read BIGINT, rows_written BIGINT")
 
 
-def land_responses(spark: SparkSession, responses: DataFrame, dimension: str, run_ts,
+def run_number(run_ts) -> int:
+    """Number of a collection run, rising with its start time."""
+    return int(run_ts.strftime("%Y%m%d%H%M%S"))
+
+
+def land_responses(responses: DataFrame, dimension: str, run_ts,
                    raw_path: str, log_path: str) -> None:
     """Land accepted payloads, one per dataset, request and month, and log each landing.
 
@@ -588,37 +590,36 @@ def land_responses(spark: SparkSession, responses: DataFrame, dimension: str, ru
     ok = responses.where(accepted(F.col("status"))).select(
         F.lit(dimension).alias("dimension"), "url", "file_label", "body", F.lit(month).alias("landed_month"))
     ok = materialize(ok)
-    if ok.isEmpty():
-        return
-    replace_period_rows(spark, raw_path, ok, ["dimension", "url"], "landed_month",
-                        exists=table_exists(spark, raw_path))
+    merge_batch(raw_path, ok, run_number(run_ts))
     log = ok.select(
         F.lit(PROJECT).alias("project"), "dimension", "url",
         F.concat(F.lit(f"/landing/{PROJECT}/{dimension}/{dimension}"), "file_label", F.lit(f"_{month}.json"))
         .alias("path"),
         F.lit(run_ts.strftime("%Y-%m-%d %H:%M:%S")).alias("created"),
         payload_length(F.col("body")).cast("string").alias("total_rows"), "landed_month")
-    replace_period_rows(spark, log_path, log, ["dimension", "url"], "landed_month",
-                        exists=table_exists(spark, log_path))
+    merge_batch(log_path, log, run_number(run_ts))
 
 
 def landed_records(spark: SparkSession, raw_path: str, dimension: str, fields: str) -> DataFrame:
     """Records of a landed dataset: array payloads exploded under a narrow schema."""
     if not table_exists(spark, raw_path):
         return spark.createDataFrame([], fields)
-    raw = spark.read.schema(RAW_SCHEMA).parquet(raw_path).where(F.col("dimension") == dimension)
+    raw = current_rows(spark, raw_path, LOG_KEYS).where(F.col("dimension") == dimension)
     return raw.select(F.explode(F.from_json("body", f"array<struct<{fields}>>")).alias("r")).select("r.*")
 
 
-def record_attempts(spark: SparkSession, attempts_path: str | None, log: DataFrame, run_ts,
+def record_attempts(attempts_path: str | None, log: DataFrame, run_ts,
                     dataset: str) -> None:
     """Keep every HTTP attempt of a run in the attempt audit table (keyed, so reruns replace)."""
     if attempts_path is None:
         return
     run_id = int(run_ts.strftime("%Y%m"))
-    rows = attempt_log(log, run_id, dataset)
-    replace_period_rows(spark, attempts_path, rows, ["attempt_id"], "run_id",
-                        exists=table_exists(spark, attempts_path))
+    merge_batch(attempts_path, attempt_log(log, run_id, dataset), run_number(run_ts))
+
+
+def recorded_attempts(spark: SparkSession, attempts_path: str) -> DataFrame:
+    """The attempt audit table written by ``record_attempts``."""
+    return current_rows(spark, attempts_path, ["attempt_id", "run_id"])
 
 
 def fanout_collect(spark: SparkSession, fetcher, run_ts, raw_path: str, log_path: str,
@@ -635,13 +636,12 @@ def fanout_collect(spark: SparkSession, fetcher, run_ts, raw_path: str, log_path
     """
     def level(requests: DataFrame, dimension: str) -> None:
         log = fetch_with_retry(requests, fetcher, max_attempts)
-        record_attempts(spark, attempts_path, log, run_ts, dimension)
-        land_responses(spark, final_attempts(log, ("url", "file_label")), dimension, run_ts, raw_path, log_path)
+        record_attempts(attempts_path, log, run_ts, dimension)
+        land_responses(final_attempts(log, ("url", "file_label")), dimension, run_ts, raw_path, log_path)
 
     root = spark.range(1).select(F.lit(base + "meetings").alias("url"), F.lit("").alias("file_label"))
     level(root, "meetings")
-    # Each level's requests are checkpointed before the next landing rewrites
-    # the month's raw partition they were read from.
+    # Each level's requests are checkpointed, because several fetches use them.
     meetings = landed_records(spark, raw_path, "meetings", "meeting_key BIGINT")
     children = materialize(child_requests(meetings, base))
     for dimension in ("sessions", "drivers"):
@@ -650,7 +650,7 @@ def fanout_collect(spark: SparkSession, fetcher, run_ts, raw_path: str, log_path
     drivers = landed_records(spark, raw_path, "drivers", "driver_number BIGINT")
     level(materialize(request_grid(drivers, sessions, base).select("url", "file_label")), "car_data")
     month = run_ts.strftime("%Y-%m")
-    return spark.read.schema(RAW_LOG_SCHEMA).parquet(log_path).where(F.col("landed_month") == month)
+    return current_rows(spark, log_path, LOG_KEYS).where(F.col("landed_month") == month)
 
 
 def daily_ingest(spark: SparkSession, drivers: DataFrame, sessions: DataFrame, logs: DataFrame,
@@ -667,16 +667,16 @@ def daily_ingest(spark: SparkSession, drivers: DataFrame, sessions: DataFrame, l
     month = run_ts.strftime("%Y-%m")
     pending = pending_requests(request_grid(drivers, sessions, base), logs, month)
     attempts = fetch_with_retry(pending.select("url", "file_label"), fetcher, max_attempts)
-    record_attempts(spark, attempts_path, attempts, run_ts, "car_data")
+    record_attempts(attempts_path, attempts, run_ts, "car_data")
     outcome = materialize(final_attempts(attempts, ("url", "file_label")))
-    land_responses(spark, outcome, "car_data", run_ts, raw_path, log_path)
+    land_responses(outcome, "car_data", run_ts, raw_path, log_path)
     records = landed_records(spark, raw_path, "car_data",
                              ", ".join(f"{c} {'STRING' if c == 'date' else 'BIGINT'}" for c in TELEMETRY_COLUMNS))
-    overwrite_table(telemetry_silver(records), silver_path)
+    silver = overwrite_table(telemetry_silver(records), silver_path)
     report = [("pending", pending.count()), ("accepted", outcome.where(accepted(F.col("status"))).count()),
               ("failed", outcome.where(~accepted(F.col("status"))).count()),
-              ("silver_rows", spark.read.parquet(silver_path).count())]
+              ("silver_rows", silver.count())]
     if attempts_path is not None:
-        audit = spark.read.parquet(attempts_path)
+        audit = recorded_attempts(spark, attempts_path)
         report.append(("retry_next_round", retry_plan(audit, max_attempts).count()))
     return spark.createDataFrame(report, "step STRING, value BIGINT")

@@ -24,7 +24,7 @@ from quarry.operators.lookup import lookup_key
 from quarry.operators.partitioning import spread
 from quarry.operators.nested import (dedupe_column_names, drop_columns, explode_outer_chain,
                                      flatten_structs, select_except)
-from quarry.operators.sinks import describe_columns, land_json_snapshots, overwrite_table, rebuild_layer
+from quarry.operators.sinks import describe_columns, land_json_snapshots, overwrite_table
 from quarry.session import table_path
 from quarry.sources.fetch import fetch_with_retry, final_attempts
 from quarry.sources.tables import read_landed, scan_json_objects
@@ -95,18 +95,26 @@ def flatten_history(docs: DataFrame) -> DataFrame:
     return dedupe_column_names(drop_columns(flat, "condition"))
 
 
-def place_dimension(silver: DataFrame) -> DataFrame:
-    """Distinct location tuples with ids 1..n in attribute order, nulls first."""
-    renamed = silver.select(*[F.col(s).alias(d) for s, d in PLACE_ATTRS.items()])
-    attrs = distinct_tuples(renamed, *PLACE_ATTRS.values())
-    return surrogate_keys(attrs, list(PLACE_ATTRS.values()), key="id")
+def place_dimension(docs: DataFrame) -> DataFrame:
+    """Distinct location tuples with ids 1..n in attribute order, nulls first.
+
+    Every document with a forecast has at least one silver row, so the places
+    come from the documents and their days and hours are not read.
+    """
+    places = forecast_documents(docs).select(*[F.col(f"location.{s}").alias(d) for s, d in PLACE_ATTRS.items()])
+    return surrogate_keys(distinct_tuples(places, *PLACE_ATTRS.values()), list(PLACE_ATTRS.values()), key="id")
 
 
-def moon_dimension(silver: DataFrame) -> DataFrame:
-    """Distinct astro tuples with ids 1..n in attribute order, nulls first."""
-    typed = silver.withColumn("moon_illumination", F.col("moon_illumination").cast("int"))
-    attrs = distinct_tuples(typed, *MOON_ATTRS)
-    return surrogate_keys(attrs, list(MOON_ATTRS), key="id_moon")
+def moon_dimension(docs: DataFrame) -> DataFrame:
+    """Distinct astro tuples with ids 1..n in attribute order, nulls first.
+
+    They are read from the forecast days; a document without days gives the
+    tuple of nulls that its silver row holds.
+    """
+    days = forecast_documents(docs).select(F.explode_outer("forecast.forecastday.astro").alias("a"))
+    moons = days.select(*[F.col(f"a.{c}").alias(c) for c in MOON_ATTRS]) \
+        .withColumn("moon_illumination", F.col("moon_illumination").cast("int"))
+    return surrogate_keys(distinct_tuples(moons, *MOON_ATTRS), list(MOON_ATTRS), key="id_moon")
 
 
 def weather_fact(silver: DataFrame, place: DataFrame, moon: DataFrame,
@@ -166,8 +174,7 @@ def _docs(spark: SparkSession, source: str) -> DataFrame:
 def weather_history_silver(spark: SparkSession, source: str) -> DataFrame:
     """Replace the silver hourly table with the flattened documents."""
     path = table_path(spark, source, "silver", "weather_history")
-    overwrite_table(flatten_history(_docs(spark, source)), path, SILVER_TABLE)
-    return spark.read.parquet(path)
+    return overwrite_table(flatten_history(_docs(spark, source)), path, SILVER_TABLE)
 
 
 def silver_from_json(spark: SparkSession, landing: str, path: str, name: str | None = SILVER_TABLE) -> DataFrame:
@@ -178,60 +185,55 @@ def silver_from_json(spark: SparkSession, landing: str, path: str, name: str | N
     schema, so no inference pass runs and unknown fields are pruned.
     """
     docs = scan_json_objects(spark, landing, DOC_SCHEMA)
-    overwrite_table(flatten_history(docs), path, name)
-    return spark.read.parquet(path)
+    return overwrite_table(flatten_history(docs), path, name)
 
 
 def weather_silver_columns(spark: SparkSession, source: str) -> DataFrame:
-    """Schema check of the silver table: position, name and type per column."""
-    return describe_columns(weather_history_silver(spark, source))
+    """Schema check of the silver table: position, name and type per column.
+
+    The columns follow from the flattening alone, so no table is written.
+    """
+    return describe_columns(flatten_history(_docs(spark, source)))
 
 
-def build_gold(spark: SparkSession, source: str, partial_key: bool = False) -> dict[str, str]:
-    """Rebuild the gold layer: drop the three tables, write both dimensions, then the fact.
+def build_gold(spark: SparkSession, source: str, partial_key: bool = False) -> dict[str, DataFrame]:
+    """Build the gold layer anew: both dimensions, then the fact that holds their keys.
 
-    The silver table is written once and read back for each step, so the
-    flattening is not repeated and every step scans only the columns it uses.
+    The fact flattens the documents on its way to the joins; the silver table
+    is not needed and not written. Returns the stored tables by role.
     """
-    silver = weather_history_silver(spark, source)
-    suffix = "_partial_key" if partial_key else ""
-    names = {"place": PLACE_TABLE, "moon": MOON_TABLE, "fact": FACT_TABLE + suffix}
-    paths = {k: table_path(spark, source, "gold", v.split(".")[1]) for k, v in names.items()}
-    rebuild_layer(spark, list(names.values()))
-    overwrite_table(place_dimension(silver), paths["place"], names["place"])
-    overwrite_table(moon_dimension(silver), paths["moon"], names["moon"])
-    place = spark.read.parquet(paths["place"])
-    moon = spark.read.parquet(paths["moon"])
-    overwrite_table(weather_fact(silver, place, moon, partial_key), paths["fact"], names["fact"])
-    return paths
+    docs = _docs(spark, source)
+    fact_name = FACT_TABLE + ("_partial_key" if partial_key else "")
+
+    def build(rows: DataFrame, name: str) -> DataFrame:
+        return overwrite_table(rows, table_path(spark, source, "gold", name.split(".")[1]), name)
+
+    place = build(place_dimension(docs), PLACE_TABLE)
+    moon = build(moon_dimension(docs), MOON_TABLE)
+    fact = build(weather_fact(flatten_history(docs), place, moon, partial_key), fact_name)
+    return {"place": place, "moon": moon, "fact": fact}
 
 
 def weather_dim_place(spark: SparkSession, source: str) -> DataFrame:
     """Place dimension with repeatable surrogate keys (table recreated)."""
-    silver = weather_history_silver(spark, source)
     path = table_path(spark, source, "gold", PLACE_TABLE.split(".")[1])
-    rebuild_layer(spark, [PLACE_TABLE])
-    overwrite_table(place_dimension(silver), path, PLACE_TABLE)
-    return spark.read.parquet(path)
+    return overwrite_table(place_dimension(_docs(spark, source)), path, PLACE_TABLE)
 
 
 def weather_dim_moon(spark: SparkSession, source: str) -> DataFrame:
     """Moon and sun dimension with repeatable surrogate keys (table recreated)."""
-    silver = weather_history_silver(spark, source)
     path = table_path(spark, source, "gold", MOON_TABLE.split(".")[1])
-    rebuild_layer(spark, [MOON_TABLE])
-    overwrite_table(moon_dimension(silver), path, MOON_TABLE)
-    return spark.read.parquet(path)
+    return overwrite_table(moon_dimension(_docs(spark, source)), path, MOON_TABLE)
 
 
 def weather_fact_history(spark: SparkSession, source: str) -> DataFrame:
     """Gold fact holding place and moon keys; rebuilds all three gold tables."""
-    return spark.read.parquet(build_gold(spark, source)["fact"])
+    return build_gold(spark, source)["fact"]
 
 
 def weather_fact_partial_key(spark: SparkSession, source: str) -> DataFrame:
     """The fact joined on the legacy partial keys (rows may multiply)."""
-    return spark.read.parquet(build_gold(spark, source, partial_key=True)["fact"])
+    return build_gold(spark, source, partial_key=True)["fact"]
 
 
 def weather_error_docs(spark: SparkSession, source: str) -> DataFrame:

@@ -26,10 +26,6 @@ from quarry.sources.tables import read_landed
 CORE_LABELS = {"full_name": "Nome completo", "age": "Idade", "status": "Status",
                "first_appearance": "Primeira aparição"}
 DEFAULT_LABEL = "de nascimento"
-CORE_SCHEMA = ("page_id BIGINT, link STRING, name STRING, full_name STRING, age STRING, status STRING, "
-               "first_appearance STRING, appearances ARRAY<STRING>")
-
-
 def parsed_pages(pages: DataFrame, container_class: str = DEFAULT_CONTAINER) -> DataFrame:
     """Successful pages with their parsed parts in column ``doc``.
 
@@ -183,8 +179,7 @@ def wiki_appearances(spark: SparkSession, source: str) -> DataFrame:
 def wiki_character_core(spark: SparkSession, source: str) -> DataFrame:
     """Fixed-column character table, written as Parquet (replacing the previous file)."""
     path = table_path(spark, source, "gold", "wiki_character_core")
-    overwrite_table(character_core(parsed_pages(_pages(spark, source))), path, files=1)
-    return spark.read.schema(CORE_SCHEMA).parquet(path)
+    return overwrite_table(character_core(parsed_pages(_pages(spark, source))), path)
 
 
 def wiki_extraction_errors(spark: SparkSession, source: str) -> DataFrame:
@@ -210,8 +205,7 @@ def wiki_label_filled(spark: SparkSession, source: str) -> DataFrame:
 def wiki_character_table(spark: SparkSession, source: str) -> DataFrame:
     """Wide character table, one row per discovered link, written as Parquet."""
     path = table_path(spark, source, "gold", "wiki_character_table")
-    overwrite_table(character_table(_pages(spark, source)), path, files=1)
-    return spark.read.parquet(path)
+    return overwrite_table(character_table(_pages(spark, source)), path)
 
 
 # ---------------------------------------------------------------- expected-result SQL

@@ -54,7 +54,7 @@ def lake_root(spark: SparkSession, source: str | None = None) -> str:
 
 
 def table_path(spark: SparkSession, source: str, layer: str, name: str) -> str:
-    """Location of table ``layer.name`` in the lake of ``source``."""
+    """Folder of table ``layer.name`` in the lake of ``source``; each build is a subfolder."""
     return f"{lake_root(spark, source)}/{layer}/{name}"
 
 

@@ -20,13 +20,12 @@ from quarry.plans import feeds, weather
 from quarry.plans.creatures import latest_entities
 from quarry.plans.race import TELEMETRY_COLUMNS
 from quarry.session import fresh_run_dir
-from quarry.operators.merge import key_bucket, replace_keyed, upsert_latest
-from quarry.operators.sinks import in_periods
+from quarry.operators.dedupe import latest_per_key
+from quarry.operators.merge import current_rows, merge_batch
 from quarry.streaming.upsert import landed_stream, run_until_caught_up
 
-NAME_BUCKETS = 16
-ITEM_BUCKETS = 16
-MINUTE_BUCKETS = 16
+MINUTE_KEYS = ("session_key", "driver_number", "minute")
+REQUEST_KEYS = ("dimension", "landed_month", "url")
 
 
 # ---------------------------------------------------------------- weather
@@ -79,31 +78,31 @@ def minute_stats_stream(telemetry: DataFrame, target: str, checkpoint: str) -> N
     """Per-minute samples, top speed and braking share per session and driver.
 
     Distinct rows are aggregated per UTC minute in the stream's state; every
-    batch emits the groups it changed (late rows included) and they replace
-    the stored rows of those groups; the table is partitioned by a hash
-    bucket of the group, so a batch rewrites only the buckets it changed.
+    batch emits the groups it changed (late rows included) and adds their new
+    values to ``target``, where the latest batch of a group counts
+    (``minute_stats``).
     """
     rows = telemetry.select(*TELEMETRY_COLUMNS).dropDuplicates() \
         .withColumn("minute", utc_minute(instant(F.col("date")))).where(F.col("minute").isNotNull())
-    stats = rows.groupBy("session_key", "driver_number", "minute").agg(
+    stats = rows.groupBy(*MINUTE_KEYS).agg(
         F.count(F.lit(1)).alias("samples"), F.max("speed").alias("max_speed"),
         F.avg(F.when(F.col("brake") > 0, 1.0).otherwise(0.0)).alias("brake_share"))
 
-    keys = ["session_key", "driver_number", "minute"]
+    writer = stats.writeStream.outputMode("update") \
+        .foreachBatch(lambda batch, number: merge_batch(target, batch, number))
+    run_until_caught_up(writer, checkpoint)
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        keyed = batch.withColumn("_bucket", key_bucket(keys, MINUTE_BUCKETS))
-        replace_keyed(batch.sparkSession, target, keyed, keys, "_bucket")
 
-    run_until_caught_up(stats.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+def minute_stats(spark: SparkSession, target: str) -> DataFrame:
+    """The statistics ``minute_stats_stream`` has stored so far."""
+    return current_rows(spark, target, MINUTE_KEYS)
 
 
 def stream_telemetry_minute_stats(spark: SparkSession, source: str) -> DataFrame:
     """One streaming pass of per-minute telemetry statistics."""
     run = fresh_run_dir(spark, "telemetry-minutes")
     minute_stats_stream(landed_stream(spark, source, "car_telemetry"), f"{run}/stats", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/stats").select(
-        "session_key", "driver_number", "minute", "samples", "max_speed", "brake_share")
+    return minute_stats(spark, f"{run}/stats")
 
 
 # ---------------------------------------------------------------- load log
@@ -112,34 +111,39 @@ def load_log_monitor_stream(logs: DataFrame, per_url: str, published: str, check
     """Running requests, lines and logged rows per dataset and month.
 
     The stream keeps per-(dimension, month, url) line counts and row sums in
-    its state; each batch's changed groups replace their stored rows, and the
-    counts of the months they touch are then published again from that
-    table, so distinct requests stay exact without a distinct-count state.
+    its state. Each batch adds its changed requests to ``per_url`` and then
+    publishes the counts of the months they touch, taken from that table, so
+    distinct requests stay exact without a distinct-count state.
     """
     typed = logs.select("dimension", F.substring("created", 1, 7).alias("landed_month"), "url",
                         whole_number(F.col("total_rows")).alias("rows"))
-    per_request = typed.groupBy("dimension", "landed_month", "url").agg(
+    per_request = typed.groupBy(*REQUEST_KEYS).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("rows").alias("logged_rows"))
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
-        replace_keyed(spark, per_url, batch, ["dimension", "url"], "landed_month")
-        state = in_periods(spark.read.parquet(per_url), batch, "landed_month")
-        counts = state.groupBy("dimension", "landed_month").agg(
+    def publish(batch: DataFrame, number: int) -> None:
+        merge_batch(per_url, batch, number)
+        months = batch.select(F.col("landed_month").alias("_month")).distinct()
+        stored = current_rows(batch.sparkSession, per_url, REQUEST_KEYS)
+        touched = stored.join(months, stored["landed_month"].eqNullSafe(months["_month"]), "left_semi")
+        counts = touched.groupBy("dimension", "landed_month").agg(
             F.count("url").alias("requests"), F.sum("lines").alias("lines"),
             F.sum("logged_rows").alias("logged_rows"))
-        replace_keyed(spark, published, counts, ["dimension"], "landed_month")
+        merge_batch(published, counts, number)
 
     run_until_caught_up(per_request.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
 
 
+def load_log_counts(spark: SparkSession, published: str) -> DataFrame:
+    """The counts ``load_log_monitor_stream`` published last per dataset and month."""
+    return current_rows(spark, published, ["dimension", "landed_month"])
+
+
 def stream_load_log_monitor(spark: SparkSession, source: str) -> DataFrame:
     """One streaming pass of the load-log monitor; returns the published counts."""
     run = fresh_run_dir(spark, "load-log-monitor")
     load_log_monitor_stream(landed_stream(spark, source, "load_logs"), f"{run}/per_url",
                             f"{run}/published", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/published").select(
-        "dimension", "landed_month", "requests", "lines", "logged_rows")
+    return load_log_counts(spark, f"{run}/published")
 
 
 # ---------------------------------------------------------------- entities
@@ -147,15 +151,16 @@ def stream_load_log_monitor(spark: SparkSession, source: str) -> DataFrame:
 def creature_latest_stream(pages: DataFrame, target: str, checkpoint: str) -> None:
     """Upsert each batch's newest entry per name into the entity table.
 
-    The table is bucketed by a hash of the name so a batch rewrites only the
-    buckets it touches; a late page older than the stored entry changes
-    nothing.
+    Read it with ``stored_entities``: a late page older than the stored entry changes nothing.
     """
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        latest = latest_entities(batch).withColumn("_bucket", key_bucket(["name"], NAME_BUCKETS))
-        upsert_latest(batch.sparkSession, target, latest, ["name"], ["ingestion_date", "url"], "_bucket")
+    writer = pages.writeStream.foreachBatch(
+        lambda batch, number: merge_batch(target, latest_entities(batch), number))
+    run_until_caught_up(writer, checkpoint)
 
-    run_until_caught_up(pages.writeStream.foreachBatch(merge), checkpoint)
+
+def stored_entities(spark: SparkSession, target: str) -> DataFrame:
+    """The newest entry per name among all merged batches."""
+    return current_rows(spark, target, ["name"], ["ingestion_date", "url"])
 
 
 def stream_creature_latest(spark: SparkSession, source: str) -> DataFrame:
@@ -163,37 +168,36 @@ def stream_creature_latest(spark: SparkSession, source: str) -> DataFrame:
     run = fresh_run_dir(spark, "creature-latest")
     creature_latest_stream(landed_stream(spark, source, "creature_pages"), f"{run}/entities",
                            f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/entities").select("ingestion_date", "name", "url")
+    return stored_entities(spark, f"{run}/entities")
 
 
 # ---------------------------------------------------------------- feeds
 
 def feed_items_stream(pages: DataFrame, target: str, checkpoint: str) -> None:
-    """Keep one row per (feed, item id) from the newest fetch; late pages never win.
-
-    The table is partitioned by a hash bucket of (feed, item id), not by
-    feed, so a batch with a few items of a large feed rewrites only the
-    buckets those items fall in.
-    """
-    def merge(batch: DataFrame, _batch_id: int) -> None:
+    """Merge every batch's feed items into ``target``; read it with ``stored_feed_items``."""
+    def merge(batch: DataFrame, number: int) -> None:
         items = feeds.successful(batch).select(
             "feed", "fetched_at", "fetch_id",
             F.explode(json_items(F.col("body"), feeds.ITEM_FIELDS)).alias("it"))
         rows = items.select("feed", F.col("it.id").alias("item_id"), F.col("it.title").alias("title"),
                             F.col("it.published_at").alias("published_at"),
                             F.col("it.updated_at").alias("updated_at"), "fetch_id", "fetched_at")
-        rows = rows.withColumn("_bucket", key_bucket(["feed", "item_id"], ITEM_BUCKETS))
-        upsert_latest(batch.sparkSession, target, rows, ["feed", "item_id"], ["fetched_at", "fetch_id"], "_bucket")
+        merge_batch(target, latest_per_key(rows, ["feed", "item_id"], ["fetched_at", "fetch_id"]), number)
 
     run_until_caught_up(pages.writeStream.foreachBatch(merge), checkpoint)
 
 
+def stored_feed_items(spark: SparkSession, target: str) -> DataFrame:
+    """One row per (feed, item id) from the newest fetch; late pages never win."""
+    newest = current_rows(spark, target, ["feed", "item_id"], ["fetched_at", "fetch_id"])
+    return newest.select("feed", "item_id", "title", "published_at", "updated_at", "fetch_id")
+
+
 def stream_feed_items(spark: SparkSession, source: str) -> DataFrame:
     """One streaming pass of the current feed-item table."""
     run = fresh_run_dir(spark, "feed-items")
     feed_items_stream(landed_stream(spark, source, "feed_pages"), f"{run}/items", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/items").select(
-        "feed", "item_id", "title", "published_at", "updated_at", "fetch_id")
+    return stored_feed_items(spark, f"{run}/items")
 
 
 # ---------------------------------------------------------------- expected-result SQL

@@ -8,13 +8,13 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.sinks import replace_period_rows
+from quarry.operators.merge import current_rows, merge_batch
 from quarry.plans import feeds
 from quarry.plans.creatures import latest_entities
 from quarry.session import fresh_run_dir
 from quarry.sources.fetch import fetch_with_retry, final_attempts
 from quarry.sources.paging import PagingError, paginate_numbered, paginate_offset
-from quarry.streaming.pipelines import creature_latest_stream, telemetry_dedup_stream
+from quarry.streaming.pipelines import creature_latest_stream, stored_entities, telemetry_dedup_stream
 from quarry.streaming.upsert import landed_stream
 
 
@@ -114,7 +114,7 @@ def test_entity_upsert_is_idempotent_and_order_free(spark, sf01):
     stream = landed_stream(spark, src, "creature_pages", max_files_per_trigger=1)
     creature_latest_stream(stream, f"{run}/t", f"{run}/ck")
     creature_latest_stream(stream, f"{run}/t", f"{run}/ck2")  # replaying every batch changes nothing
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{run}/t").select("ingestion_date", "name", "url").collect())
+    got = sorted(tuple(r) for r in stored_entities(spark, f"{run}/t").collect())
     want = sorted(tuple(r) for r in latest_entities(spark.read.parquet(f"{sf01}/creature_pages.parquet")).collect())
     assert got == want
 
@@ -122,7 +122,7 @@ def test_entity_upsert_is_idempotent_and_order_free(spark, sf01):
 def test_period_rows_null_keys_match(spark):
     path = fresh_run_dir(spark, "nullkeys") + "/t"
     df = spark.createDataFrame([(None, "m", 1)], "k STRING, p STRING, v INT")
-    replace_period_rows(spark, path, df, ["k"], "p", exists=False)
-    replace_period_rows(spark, path, df.withColumn("v", F.lit(2)), ["k"], "p")
-    out = spark.read.parquet(path)
+    merge_batch(path, df, 0)
+    merge_batch(path, df.withColumn("v", F.lit(2)), 1)
+    out = current_rows(spark, path, ["k", "p"])
     assert [r.v for r in out.collect()] == [2]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from quarry.operators.merge import key_bucket, upsert_latest
+from pyspark.sql import functions as F
+
+from quarry.operators.merge import compact, current_rows, merge_batch
 from quarry.plans import creatures, race
 from quarry.session import fresh_run_dir
 
@@ -17,12 +19,38 @@ def docs(spark, rows):
 def test_upsert_twice_changes_nothing_and_older_never_wins(spark):
     path = fresh_run_dir(spark, "upsert")
     new = spark.createDataFrame([(1, "b", "2024-02-01 00:00:00"), (2, "x", "2024-01-01 00:00:00")],
-                                "id BIGINT, v STRING, t STRING").withColumn("_bucket", key_bucket(["id"], 4))
-    old = spark.createDataFrame([(1, "a", "2024-01-01 00:00:00")], "id BIGINT, v STRING, t STRING") \
-        .withColumn("_bucket", key_bucket(["id"], 4))
-    for batch in (new, new, old):
-        upsert_latest(spark, path, batch, ["id"], ["t"], "_bucket")
-    assert sorted((r.id, r.v) for r in spark.read.parquet(path).collect()) == [(1, "b"), (2, "x")]
+                                "id BIGINT, v STRING, t STRING")
+    old = spark.createDataFrame([(1, "a", "2024-01-01 00:00:00")], "id BIGINT, v STRING, t STRING")
+    for number, batch in enumerate((new, new, old)):
+        merge_batch(path, batch, number)
+    assert sorted((r.id, r.v) for r in current_rows(spark, path, ["id"], ["t"]).collect()) == [(1, "b"), (2, "x")]
+
+
+def test_a_stop_inside_a_merge_loses_no_rows(spark):
+    path = fresh_run_dir(spark, "stopped")
+    first = spark.range(100).withColumn("v", F.lit("first"))
+    second = spark.range(50, 120).withColumn("v", F.lit("second"))
+    merge_batch(path, first, 0)
+    # Made-up fault: only some files of the second batch arrived before the stop.
+    merge_batch(path, second.where("id % 3 = 0"), 1)
+    stopped = {r.id: r.v for r in current_rows(spark, path, ["id"]).collect()}
+    assert set(range(100)) <= set(stopped)
+    merge_batch(path, second, 1)
+    want = {i: "second" if i >= 50 else "first" for i in range(120)}
+    assert {r.id: r.v for r in current_rows(spark, path, ["id"]).collect()} == want
+
+
+def test_a_merge_leaves_earlier_files_alone_and_compaction_keeps_the_rows(spark):
+    run = fresh_run_dir(spark, "compacted")
+    merge_batch(f"{run}/t", spark.range(100).withColumn("v", F.lit(0)), 0)
+    before = set(spark.read.parquet(f"{run}/t").inputFiles())
+    merge_batch(f"{run}/t", spark.range(3).withColumn("v", F.lit(1)), 1)
+    assert before < set(spark.read.parquet(f"{run}/t").inputFiles())
+    compact(spark, f"{run}/t", f"{run}/small", ["id"])
+    merge_batch(f"{run}/small", spark.range(2).withColumn("v", F.lit(2)), 2)
+    assert spark.read.parquet(f"{run}/small").count() == 102
+    got = {r.id: r.v for r in current_rows(spark, f"{run}/small", ["id"]).collect()}
+    assert got == {i: 2 if i < 2 else 1 if i < 3 else 0 for i in range(100)}
 
 
 def test_merge_details_keeps_the_newest_per_id_in_any_order(spark):
@@ -37,14 +65,14 @@ def test_merge_details_keeps_the_newest_per_id_in_any_order(spark):
 def test_changed_document_closes_the_open_version(spark):
     run = fresh_run_dir(spark, "versions")
     first = docs(spark, [(7, "a", 1, {"name": "s", "url": "u"}, "2024-01-01 10:00:00")])
-    creatures.merge_versions(spark, f"{run}/h", f"{run}/v", first)
-    opened = spark.read.parquet(f"{run}/v").collect()
+    merge_batch(run, first, 0)
+    opened = creatures.current_versions(spark, run).collect()
     assert [(r.valid_from, r.valid_to, r.is_current) for r in opened] == [("2024-01-01 10:00:00", None, True)]
     changed = docs(spark, [(7, "b", 1, {"name": "s", "url": "u"}, "2024-02-01 10:00:00")])
-    creatures.merge_versions(spark, f"{run}/h", f"{run}/v", changed)
-    creatures.merge_versions(spark, f"{run}/h", f"{run}/v", changed)
+    merge_batch(run, changed, 1)
+    merge_batch(run, changed, 1)
     rows = sorted((r.valid_from, r.valid_to, r.is_current, r.name)
-                  for r in spark.read.parquet(f"{run}/v").collect())
+                  for r in creatures.current_versions(spark, run).collect())
     assert rows == [("2024-01-01 10:00:00", "2024-02-01 10:00:00", False, "a"),
                     ("2024-02-01 10:00:00", None, True, "b")]
 
@@ -72,18 +100,15 @@ def test_upserts_in_any_batch_order_equal_the_per_key_newest(spark):
         order = batches[:] + [batches[0]]
         rnd.shuffle(order)
         path = fresh_run_dir(spark, f"upsert-order-{trial}")
-        for batch in order:
-            df = spark.createDataFrame(batch, "k BIGINT, t BIGINT, v STRING").withColumn("_bucket", key_bucket(["k"], 4))
-            upsert_latest(spark, path, df, ["k"], ["t", "v"], "_bucket")
-        got = {r.k: (r.t, r.v) for r in spark.read.parquet(path).collect()}
+        for number, batch in enumerate(order):
+            merge_batch(path, spark.createDataFrame(batch, "k BIGINT, t BIGINT, v STRING"), number)
+        got = {r.k: (r.t, r.v) for r in current_rows(spark, path, ["k"], ["t", "v"]).collect()}
         assert got == want
 
 
 def test_period_replacement_matches_a_plain_model(spark):
     import random
 
-    from quarry.operators.sinks import replace_period_rows
-
     rnd = random.Random(9)
     path = fresh_run_dir(spark, "period-model")
     model = {}
@@ -93,7 +118,7 @@ def test_period_replacement_matches_a_plain_model(spark):
                  f"s{step}-{i}" for i in range(12)}
         rows = [(d, u, m, v) for (d, u, m), v in batch.items()]
         df = spark.createDataFrame(rows, "dimension STRING, url STRING, month STRING, v STRING")
-        replace_period_rows(spark, path, df, ["dimension", "url"], "month", exists=step > 0)
+        merge_batch(path, df, step)
         model.update(batch)
-        got = {(r.dimension, r.url, r.month): r.v for r in spark.read.parquet(path).collect()}
+        got = {(r.dimension, r.url, r.month): r.v for r in current_rows(spark, path, ["dimension", "url", "month"]).collect()}
         assert got == model

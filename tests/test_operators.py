@@ -13,8 +13,9 @@ from quarry.functions.text import slug_to_title, split_key_value, url_last_segme
 from quarry.operators.dedupe import latest_per_key
 from quarry.operators.keys import surrogate_keys
 from quarry.operators.lookup import lookup_key
+from quarry.operators.merge import current_rows, merge_batch
 from quarry.operators.nested import dedupe_column_names, explode_outer_chain, explode_records
-from quarry.operators.sinks import land_as_format, replace_period_rows
+from quarry.operators.sinks import land_as_format
 from quarry.session import fresh_run_dir
 
 
@@ -111,9 +112,9 @@ def test_period_rerun_replaces_only_its_requests(spark):
     path = fresh_run_dir(spark, "period") + "/log"
     first = spark.createDataFrame([("d", "u1", "2024-01", 1), ("d", "u2", "2024-01", 2), ("d", "u1", "2023-12", 0)],
                                   "dimension STRING, url STRING, m STRING, v INT")
-    replace_period_rows(spark, path, first, ["dimension", "url"], "m", exists=False)
+    merge_batch(path, first, 0)
     rerun = spark.createDataFrame([("d", "u1", "2024-01", 10)], "dimension STRING, url STRING, m STRING, v INT")
-    replace_period_rows(spark, path, rerun, ["dimension", "url"], "m")
-    out = spark.read.parquet(path)
+    merge_batch(path, rerun, 1)
+    out = current_rows(spark, path, ["dimension", "url", "m"])
     assert sorted((r.url, r.m, r.v) for r in out.collect()) == \
         [("u1", "2023-12", 0), ("u1", "2024-01", 10), ("u2", "2024-01", 2)]

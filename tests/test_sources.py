@@ -7,10 +7,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from quarry.operators.sinks import (compact_write, describe_columns, land_as_format, overwrite_table,
+from quarry.operators.sinks import (describe_columns, land_as_format, overwrite_table,
                                     read_landed_format, rebuild_layer)
+from quarry.plans import weather
 from quarry.session import fresh_run_dir
-from quarry.sources.tables import (scan_json_arrays, scan_json_multiline, scan_json_objects, scan_table,
+from quarry.sources.tables import (read_landed, scan_json_arrays, scan_json_multiline, scan_json_objects, scan_table,
                                    sql_over_view)
 
 
@@ -71,11 +72,17 @@ def test_rebuild_drops_and_namespaces_survive_two_builds(spark):
     assert scan_table(spark, "test_gold.t").count() == 3
 
 
-def test_compact_write_gives_one_file(spark):
-    path = fresh_run_dir(spark, "compact")
-    compact_write(spark.range(0, 1000, 1, 8), path)
-    files = spark.read.parquet(path).select(F.input_file_name()).distinct().count()
-    assert files == 1
+def test_a_small_table_can_be_written_as_one_file(spark):
+    table = overwrite_table(spark.range(0, 1000, 1, 8), fresh_run_dir(spark, "one-file"), files=1)
+    assert len(table.inputFiles()) == 1 and table.count() == 1000
+
+
+def test_an_earlier_result_stays_readable_after_a_rebuild(spark, sf001):
+    place = weather.weather_dim_place(spark, sf001)
+    expected = weather.place_dimension(read_landed(spark, sf001, "forecast_docs", weather.DOC_SCHEMA)).collect()
+    weather.weather_fact_history(spark, sf001)
+    weather.weather_dim_place(spark, sf001)
+    assert sorted(place.collect()) == sorted(expected)
 
 
 def test_format_round_trip_both_formats(spark):

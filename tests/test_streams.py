@@ -30,7 +30,7 @@ def test_feed_items_newest_fetch_wins_when_old_pages_arrive_late(spark, sf01):
     run = fresh_run_dir(spark, "feed-items")
     streams.feed_items_stream(landed_stream(spark, src, "feed_pages", max_files_per_trigger=1),
                               f"{run}/t", f"{run}/ck")
-    got = spark.read.parquet(f"{run}/t").select("feed", "item_id", "title", "published_at", "updated_at", "fetch_id")
+    got = streams.stored_feed_items(spark, f"{run}/t")
     assert_same(got, duck(sf01), streams.CURRENT_FEED_ITEMS_SQL)
 
 
@@ -43,7 +43,7 @@ def test_load_log_monitor_resumes_after_a_stop(spark, sf01):
     streams.load_log_monitor_stream(stream, f"{run}/per_url", f"{run}/pub", f"{run}/ck")
     parts[2].coalesce(1).write.mode("append").parquet(f"{src}/load_logs.parquet")
     streams.load_log_monitor_stream(stream, f"{run}/per_url", f"{run}/pub", f"{run}/ck")
-    got = spark.read.parquet(f"{run}/pub").select("dimension", "landed_month", "requests", "lines", "logged_rows")
+    got = streams.load_log_counts(spark, f"{run}/pub")
     assert_same(got, duck(sf01), streams.LOAD_LOG_MONITOR_SQL)
 
 
@@ -70,8 +70,7 @@ def test_minute_stats_take_late_copies_and_rows(spark, sf01):
     run = fresh_run_dir(spark, "minutes")
     streams.minute_stats_stream(landed_stream(spark, src, "car_telemetry", max_files_per_trigger=1),
                                 f"{run}/t", f"{run}/ck")
-    got = spark.read.parquet(f"{run}/t").select("session_key", "driver_number", "minute", "samples",
-                                                "max_speed", "brake_share")
+    got = streams.minute_stats(spark, f"{run}/t")
     assert_same(got, duck(sf01), streams.MINUTE_STATS_SQL)
 
 

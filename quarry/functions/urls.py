@@ -14,12 +14,3 @@ def query_param(url: Column, name: str) -> Column:
 def form_encode(text: Column) -> Column:
     """application/x-www-form-urlencoded text: UTF-8 percent escapes, space as '+'."""
     return F.url_encode(text)
-
-
-def request_url(base: str, path: str, params: list[tuple[str, Column]]) -> Column:
-    """``base + path + '?' + k1=v1&k2=v2`` with values written as text."""
-    pieces: list[Column] = [F.lit(base + path)]
-    for i, (k, v) in enumerate(params):
-        pieces.append(F.lit(("?" if i == 0 else "&") + k + "="))
-        pieces.append(v.cast("string"))
-    return F.concat(*pieces)

@@ -24,9 +24,18 @@ from quarry.operators.merge import BATCH, compact, merge_batch
 from quarry.session import fresh_run_dir, table_path
 from quarry.sources.fetch import accepted, fetch_with_retry, final_attempts
 from quarry.sources.paging import paginate_offset
-from quarry.sources.tables import read_landed, scan_json_objects
+from quarry.sources.tables import read_landed, scan_json_objects, scan_table, sql_over_view
 
 BRONZE_TABLE = "bronze_creatures.entities"
+CATALOG_TABLE = "gold_creatures.catalog"
+
+# Newest list entry per name; entries of the same time are told apart by their url.
+NEWEST_ENTRIES_QUERY = """
+SELECT newest.ingestion_date, name, newest.url
+FROM (SELECT entry.name, max(struct(ingestion_date, entry.url)) AS newest
+      FROM landed_creature_pages LATERAL VIEW explode(results) AS entry
+      GROUP BY entry.name)
+"""
 LIST_PAGE_SIZE = 100
 
 
@@ -79,16 +88,6 @@ def detail_summary(details: DataFrame) -> DataFrame:
         "date_ingestion")
 
 
-def merge_details(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of detail summaries into the current table by id.
-
-    The newest ``date_ingestion`` wins, so an older fetch never replaces a
-    newer one; merging is order-independent and idempotent.
-    """
-    rows = batch if current is None else current.unionByName(batch)
-    return latest_per_key(rows, ["id"], ["date_ingestion"])
-
-
 def entity_types(details: DataFrame) -> DataFrame:
     """One row per type slot of each current detail document."""
     cur = current_details(details.select("id", "date_ingestion", "types"))
@@ -287,6 +286,34 @@ def creature_details_upsert(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(f"{run}/current").select(*details.columns)
 
 
+def build_catalog(spark: SparkSession, pages: DataFrame, details: DataFrame,
+                  bronze_path: str, catalog_path: str) -> DataFrame:
+    """Entity catalogue: the newest entry per name with its newest detail document.
+
+    The page scan is named and reduced in SQL, the result becomes the bronze
+    table, and the catalogue is built from that table by its name. An entry
+    meets the document whose id is the last segment of its url; entries
+    without a document keep nulls and are the requests still to be made.
+    """
+    latest = sql_over_view(pages, "landed_creature_pages", NEWEST_ENTRIES_QUERY)
+    overwrite_table(latest, bronze_path, BRONZE_TABLE, files=1)
+    entries = scan_table(spark, BRONZE_TABLE).withColumn("_id", url_last_segment(F.col("url")))
+    documents = current_details(detail_summary(details)).select(
+        F.col("id").cast("string").alias("_id"), "id", "species_name", "type_names", "base_experience",
+        "height", "weight", F.col("date_ingestion").alias("detail_at"))
+    catalog = entries.join(documents, "_id", "left").withColumnRenamed("ingestion_date", "listed_at")
+    return overwrite_table(catalog.select(
+        "name", "url", "listed_at", "id", "species_name", "type_names", "base_experience", "height",
+        "weight", "detail_at"), catalog_path, CATALOG_TABLE)
+
+
+def creature_catalog(spark: SparkSession, source: str) -> DataFrame:
+    """Catalogue of all listed entities with the details landed so far."""
+    return build_catalog(spark, _pages(spark, source), _details(spark, source),
+                         table_path(spark, source, "bronze", "creature_entities"),
+                         table_path(spark, source, "gold", "creature_catalog"))
+
+
 def creature_types(spark: SparkSession, source: str) -> DataFrame:
     """Type slots of the current detail documents."""
     return entity_types(_details(spark, source))
@@ -368,6 +395,13 @@ SELECT id, name, base_experience, height, weight, is_default, "order", species.n
 FROM {_CURRENT_DETAILS_SQL}
 """
 
+CATALOG_SQL = f"""
+SELECT e.name, e.url, e.ingestion_date AS listed_at, d.id, d.species_name, d.type_names, d.base_experience,
+  d.height, d.weight, d.date_ingestion AS detail_at
+FROM ({LATEST_ENTITIES_SQL}) e LEFT JOIN ({CURRENT_DETAILS_SQL}) d
+  ON CAST(d.id AS VARCHAR) = string_split(trim(e.url, '/'), '/')[-1]
+"""
+
 ENTITY_TYPES_SQL = f"""
 SELECT id, t.slot AS slot, t.type.name AS type_name, t.type.url AS type_url
 FROM (SELECT id, unnest(types) AS t FROM {_CURRENT_DETAILS_SQL})

@@ -368,6 +368,32 @@ def race_telemetry_out_of_session(spark: SparkSession, source: str) -> DataFrame
     return out_of_session(_read(spark, source, "car_telemetry"), _read(spark, source, "race_sessions"))
 
 
+RECORD_KEYS = {"race_meetings": ("meeting_key",), "race_sessions": ("session_key",),
+               "race_drivers": ("session_key", "driver_number")}
+
+
+def record_conflicts(rows: DataFrame, table: str, keys: tuple[str, ...]) -> DataFrame:
+    """Columns in which landed copies of one record disagree, null counting as a value.
+
+    All columns are compared in one aggregation per record. Rows without a
+    complete key name no record and are left out.
+    """
+    others = [c for c in rows.columns if c not in keys]
+    found = rows.dropna(subset=list(keys)).groupBy(*keys).agg(*[
+        F.struct(F.lit(c).alias("column_name"), F.array_sort(F.collect_set(F.col(c).cast("string"))).alias("variants"),
+                 F.bool_or(F.col(c).isNull()).alias("has_null")).alias(f"_{i}") for i, c in enumerate(others)])
+    compared = found.select(F.concat_ws("/", *keys).alias("record_key"),
+                            F.explode(F.array(*[f"_{i}" for i in range(len(others))])).alias("c"))
+    return compared.where(F.size("c.variants") + F.col("c.has_null").cast("int") > 1) \
+        .select(F.lit(table).alias("table_name"), "record_key", "c.*")
+
+
+def race_record_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """Meetings, sessions and driver entries whose landed copies disagree, column by column."""
+    parts = [record_conflicts(_read(spark, source, t), t, keys) for t, keys in RECORD_KEYS.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def race_speed_quantiles_approx(spark: SparkSession, source: str) -> DataFrame:
     """Approximate speed quantiles per session and driver."""
     return speed_quantiles(_read(spark, source, "car_telemetry"))

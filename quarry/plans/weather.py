@@ -12,13 +12,14 @@ run's requests from the known cities.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import lookback_date
 from quarry.functions.urls import form_encode
-from quarry.operators.dedupe import distinct_tuples
+from quarry.operators.dedupe import distinct_tuples, latest_per_key
 from quarry.operators.keys import surrogate_keys
 from quarry.operators.lookup import lookup_key
 from quarry.operators.partitioning import spread
@@ -27,7 +28,7 @@ from quarry.operators.nested import (dedupe_column_names, drop_columns, explode_
 from quarry.operators.sinks import describe_columns, land_json_snapshots, overwrite_table
 from quarry.session import table_path
 from quarry.sources.fetch import fetch_with_retry, final_attempts
-from quarry.sources.tables import read_landed, scan_json_objects
+from quarry.sources.tables import read_landed, scan_json_multiline, scan_json_objects
 
 _CONDITION = "STRUCT<text: STRING, icon: STRING, code: BIGINT>"
 
@@ -79,8 +80,8 @@ def error_documents(docs: DataFrame) -> DataFrame:
         F.col("error.code").alias("error_code"), F.col("error.message").alias("error_message"))
 
 
-def flatten_history(docs: DataFrame) -> DataFrame:
-    """One row per document, forecast day and hour.
+def flatten_history(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per document, forecast day and hour, after the document columns in ``keep``.
 
     Documents without days, and days without hours, keep one row with nulls
     in the missing levels. Both ``condition`` structs are dropped; the hourly
@@ -90,7 +91,7 @@ def flatten_history(docs: DataFrame) -> DataFrame:
     """
     rows = explode_outer_chain(spread(forecast_documents(docs)),
                                [("forecast.forecastday", "_day"), ("_day.hour", "_hour")])
-    flat = flatten_structs(rows, ["_day.astro.*", "_day.date", "_day.date_epoch", "_day.day.*",
+    flat = flatten_structs(rows, [*keep, "_day.astro.*", "_day.date", "_day.date_epoch", "_day.day.*",
                                   "_hour.*", "location.*"])
     return dedupe_column_names(drop_columns(flat, "condition"))
 
@@ -151,6 +152,25 @@ def repeat_fetches(docs: DataFrame) -> DataFrame:
     return agg.where(F.col("documents") > 1)
 
 
+def monthly_climate(docs: DataFrame) -> DataFrame:
+    """Climate figures per place and month, every landed date of a place counted once.
+
+    A date landed several times counts in its newest document (then the
+    greatest ``doc_id``, then its first place in the day list).
+    """
+    days = forecast_documents(docs).select(
+        *[F.col(f"location.{s}").alias(d) for s, d in PLACE_ATTRS.items()], "fetched_at", "doc_id",
+        F.posexplode("forecast.forecastday").alias("_pos", "_d"))
+    figures = ("avgtemp_c", "mintemp_c", "maxtemp_c", "totalprecip_mm")
+    days = days.select(*PLACE_ATTRS.values(), "fetched_at", "doc_id", "_pos", F.col("_d.date").alias("date"),
+                       *[F.col(f"_d.day.{c}").alias(c) for c in figures]).where("date IS NOT NULL")
+    once = latest_per_key(days, [*PLACE_ATTRS.values(), "date"], ["fetched_at", "doc_id", -F.col("_pos")])
+    return once.groupBy(*PLACE_ATTRS.values(), F.substring("date", 1, 7).alias("month")).agg(
+        F.count(F.lit(1)).alias("days"), F.avg("avgtemp_c").alias("avg_temp_c"),
+        F.min("mintemp_c").alias("min_temp_c"), F.max("maxtemp_c").alias("max_temp_c"),
+        F.sum("totalprecip_mm").alias("precip_mm"), F.count_if(F.col("totalprecip_mm") > 0).alias("wet_days"))
+
+
 def request_plan(docs: DataFrame, run_date: dt.date = DEFAULT_RUN_DATE,
                  base: str = DEFAULT_BASE, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """One history request per known city for ``run_date - lookback_days``.
@@ -188,6 +208,17 @@ def silver_from_json(spark: SparkSession, landing: str, path: str, name: str | N
     return overwrite_table(flatten_history(docs), path, name)
 
 
+def silver_from_files(spark: SparkSession, landing: str, path: str, name: str | None = SILVER_TABLE) -> DataFrame:
+    """Replace the silver table from raw files that each hold one JSON value, indented or not.
+
+    The value is a history document or an array of them. Rows also carry the
+    ``doc_id`` and ``source_file`` of their document. A file is read whole by
+    one task, so landings should keep files well below an executor's memory.
+    """
+    docs = scan_json_multiline(spark, landing, DOC_SCHEMA)
+    return overwrite_table(flatten_history(docs, keep=("doc_id", "source_file")), path, name)
+
+
 def weather_silver_columns(spark: SparkSession, source: str) -> DataFrame:
     """Schema check of the silver table: position, name and type per column.
 
@@ -251,6 +282,11 @@ def weather_repeat_fetches(spark: SparkSession, source: str) -> DataFrame:
     return repeat_fetches(_docs(spark, source))
 
 
+def weather_monthly_climate(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly climate per place over all landed days."""
+    return monthly_climate(_docs(spark, source))
+
+
 def weather_request_plan(spark: SparkSession, source: str) -> DataFrame:
     """Next run's history requests, one per known city."""
     return request_plan(_docs(spark, source))
@@ -331,6 +367,23 @@ FROM (SELECT doc_id, fetched_at, location, unnest(forecast.forecastday) AS fd
 GROUP BY 1, 2 HAVING count(DISTINCT doc_id) > 1
 """
 
+MONTHLY_CLIMATE_SQL = """
+WITH days AS (
+  SELECT location, fetched_at, doc_id, unnest(forecast.forecastday) AS fd,
+         generate_subscripts(forecast.forecastday, 1) AS pos
+  FROM forecast_docs WHERE error IS NULL),
+once AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY location.country, location.name, location.region, location.tz_id, fd.date
+    ORDER BY fetched_at DESC NULLS LAST, doc_id DESC NULLS LAST, pos) AS rn
+  FROM days WHERE fd.date IS NOT NULL)
+SELECT location.country AS country, location.name AS city_name, location.region AS region,
+  location.tz_id AS macro_region, substr(fd.date, 1, 7) AS month, count(*) AS days,
+  avg(fd.day.avgtemp_c) AS avg_temp_c, min(fd.day.mintemp_c) AS min_temp_c, max(fd.day.maxtemp_c) AS max_temp_c,
+  sum(fd.day.totalprecip_mm) AS precip_mm, count(*) FILTER (fd.day.totalprecip_mm > 0) AS wet_days
+FROM once WHERE rn = 1 GROUP BY 1, 2, 3, 4, 5
+"""
+
 
 # ---------------------------------------------------------------- collection
 

@@ -76,6 +76,27 @@ def test_numbered_paging_stops_at_cutoff_page(spark):
         assert sorted(r.page for r in kept.collect()) == [1, 2, 3, 4]
 
 
+def test_a_stopped_feed_collection_resumes_to_the_same_pages(spark):
+    # Made-up news feed of six pages; page 3 failed in the first run, later pages were fetched but not kept.
+    bodies = {p: json.dumps([{"updated_at": f"2024-05-{30 - 2 * p:02d}T10:00:00Z"}] * (2 if p < 6 else 1)) for p in range(1, 7)}
+    shape = ("fetch_id BIGINT, feed STRING, page BIGINT, per_page BIGINT, fetched_at TIMESTAMP_NTZ, "
+             "status BIGINT, body STRING")
+    day = dt.datetime(2024, 6, 1)
+    landed = [(p, "news-x", p, 2, day, 500 if p == 3 else 200, bodies[p]) for p in range(1, 5)]
+    done = (9, "news-done", 1, 2, day, 200, "[]")
+    fetcher = table_fetcher(spark, {(f"x/?page={p}&per_page=2", 1): (200, b) for p, b in bodies.items()})
+    services = spark.createDataFrame([("news-x", "x/?page=", 2), ("news-done", "gone/?page=", 2)],
+                                     "feed STRING, base_url STRING, per_page BIGINT")
+    columns = ["feed", "page", "items", "last_date", "is_stop", "complete"]
+    for wave in (1, 4):
+        got = feeds.resume_collection(spark.createDataFrame([*landed, done], shape), services, fetcher,
+                                      fresh_run_dir(spark, "resume"), dt.date(2024, 1, 1), wave=wave)
+        whole = feeds.resume_collection(spark.createDataFrame([done], shape), services, fetcher,
+                                        fresh_run_dir(spark, "whole"), dt.date(2024, 1, 1), wave=wave)
+        assert sorted(got.select(columns).collect()) == sorted(whole.select(columns).collect())
+        assert sorted(r.page for r in got.where("fetch_id IS NOT NULL").collect()) == [3, 4, 5, 6]
+
+
 def test_walk_continues_past_a_full_page_dated_on_the_cutoff(spark):
     # Made-up news feed: page 1 ends exactly on the cutoff day, page 2 ends before it.
     rows = [(1, "news-x", 1, 2, dt.datetime(2024, 5, 1), 200,

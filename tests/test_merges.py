@@ -53,15 +53,6 @@ def test_a_merge_leaves_earlier_files_alone_and_compaction_keeps_the_rows(spark)
     assert got == {i: 2 if i < 2 else 1 if i < 3 else 0 for i in range(100)}
 
 
-def test_merge_details_keeps_the_newest_per_id_in_any_order(spark):
-    a = spark.createDataFrame([(1, "old", "2024-01-01"), (2, "x", "2024-01-01")], "id BIGINT, v STRING, date_ingestion STRING")
-    b = spark.createDataFrame([(1, "new", "2024-02-01")], "id BIGINT, v STRING, date_ingestion STRING")
-    one = creatures.merge_details(creatures.merge_details(None, a), b)
-    two = creatures.merge_details(creatures.merge_details(None, b), a)
-    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, two.collect())) == \
-        [(1, "new", "2024-02-01"), (2, "x", "2024-01-01")]
-
-
 def test_changed_document_closes_the_open_version(spark):
     run = fresh_run_dir(spark, "versions")
     first = docs(spark, [(7, "a", 1, {"name": "s", "url": "u"}, "2024-01-01 10:00:00")])

@@ -48,3 +48,31 @@ def test_gear_classifier_beats_majority(spark, sf01):
     top = train.groupBy("n_gear").count().orderBy(F.desc("count")).first()[0]
     base = pred.select(F.avg((F.col("n_gear") == top).cast("double"))).first()[0]
     assert acc >= 0.6 and acc > base
+
+
+def test_record_conflicts_name_each_disagreeing_column(spark):
+    rows = spark.createDataFrame(
+        [(1, 7, "a", 5), (1, 7, "a ", 5), (1, 7, "a", 5), (1, 8, None, 5), (1, 8, "b", 6), (None, 9, "x", 1), (None, 9, "y", 1),
+         (2, 7, "c", 1), (2, 7, "c", 1)], "session_key BIGINT, driver_number BIGINT, team STRING, n BIGINT")
+    got = race.record_conflicts(rows, "t", ("session_key", "driver_number")).collect()
+    assert sorted(map(tuple, got)) == [("t", "1/7", "team", ["a", "a "], False), ("t", "1/8", "n", ["5", "6"], False),
+                                       ("t", "1/8", "team", ["b"], True)]
+
+
+def test_a_finished_month_reports_nothing_pending(spark, sf001):
+    import datetime as dt
+
+    from quarry.session import fresh_run_dir
+
+    read = lambda name: spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
+    drivers, sessions = read("race_drivers").limit(1), read("race_sessions").limit(1)
+    # Made-up log in which every request of the month has landed.
+    logs = race.request_grid(drivers, sessions).select(
+        F.lit("car_data").alias("dimension"), "url", F.lit("2024-05-01 00:00:00").alias("created"))
+    run = fresh_run_dir(spark, "finished-month")
+    answers = lambda requests: requests.select("*", F.lit(200).alias("status"), F.lit("[]").alias("body"),
+                                               F.lit(None).cast("string").alias("error"))
+    report = race.daily_ingest(spark, drivers, sessions, logs, answers, dt.datetime(2024, 5, 2),
+                               f"{run}/raw", f"{run}/log", f"{run}/silver", f"{run}/attempts")
+    assert {r.step: r.value for r in report.collect()} == \
+        {"pending": 0, "accepted": 0, "failed": 0, "silver_rows": 0, "retry_next_round": 0}

@@ -171,12 +171,12 @@ def compare_sets(docs: DataFrame, pairs: DataFrame, id_col: str, text_col: str)
         place, pivots = None, []
         for batch in batches:
             similar = []
-            for data, a, b, part, member in zip(*(column.to_pylist() for column in batch.columns)):
-                shingles = np.frombuffer(data, _U)
+            for data, a, b, part, member in zip(batch.column(0), *(column.to_pylist() for column in batch.columns[1:])):
+                shingles = np.frombuffer(data.as_buffer(), _U)
                 if (b, part) != place:
                     place, pivots = (b, part), []
                 if not member:
-                    pivots.append(shingles)
+                    pivots.append(shingles.copy())
                     continue
                 for pivot in pivots:
                     common = len(np.intersect1d(shingles, pivot, assume_unique=True))

@@ -35,6 +35,7 @@ from quarry.session import materialize
 WINDOW, GRAM = 100, 24
 SHARD_BYTES = 1 << 20
 SHARD_SEGMENTS = 20_000
+MARKED_SEGMENTS = 100_000
 _U = np.uint64
 _PLACE = _U((1 << 28) - 1)
 
@@ -73,28 +74,36 @@ def segments(block: Block) -> tuple[np.ndarray, ...]:
 def anchored(texts: DataFrame) -> DataFrame:
     """(anchor, segment, id, span, repeat) of all segments in ``texts`` (id, text).
 
-    ``span`` is start * 128 + windows. Repeats within a batch are marked at once and
-    sent on under scattered anchors, so a common passage does not gather in one place.
+    ``span`` is start * 128 + windows. Repeats among neighbouring blocks are marked at once
+    and sent on under scattered anchors, so a common passage does not gather in one place.
     """
+    def marked(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        ids, start, windows, anchor, segment = map(np.concatenate, zip(*parts))
+        span = start * 128 + windows
+        order = np.lexsort((start, ids, segment))
+        ids, span, anchor, segment = ids[order], span[order], anchor[order], segment[order]
+        repeat = np.zeros(len(ids), bool)
+        repeat[1:] = segment[1:] == segment[:-1]
+        head = np.maximum.accumulate(np.where(repeat, 0, np.arange(len(ids))))
+        repeat &= (ids != ids[head]) | (span != span[head])
+        anchor = np.where(repeat, mix(ids.astype(_U) * _U(0x9E3779B97F4A7C15) + span.astype(_U)), anchor)
+        return pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(segment.view(np.int64)),
+                                           pa.array(ids), pa.array(span), pa.array(repeat)],
+                                          ["anchor", "segment", "id", "span", "repeat"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
         for batch in batches:
-            parts = [(b.first, segments(b)) for b in text_blocks(batch.column(1))]
-            if not parts:
-                continue
             ids = batch.column(0).to_numpy()
-            document, start, windows, anchor, segment = (np.concatenate([p[k] + p_first if k == 0 else p[k]
-                                                                         for p_first, p in parts]) for k in range(5))
-            ids, span = ids[document], start * 128 + windows
-            order = np.lexsort((start, ids, segment))
-            ids, span, anchor, segment = ids[order], span[order], anchor[order], segment[order]
-            repeat = np.zeros(len(ids), bool)
-            repeat[1:] = segment[1:] == segment[:-1]
-            head = np.maximum.accumulate(np.where(repeat, 0, np.arange(len(ids))))
-            repeat &= (ids != ids[head]) | (span != span[head])
-            anchor = np.where(repeat, mix(ids.astype(_U) * _U(0x9E3779B97F4A7C15) + span.astype(_U)), anchor)
-            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(segment.view(np.int64)),
-                                              pa.array(ids), pa.array(span), pa.array(repeat)],
-                                             ["anchor", "segment", "id", "span", "repeat"])
+            for block in text_blocks(batch.column(1)):
+                document, *rest = segments(block)
+                parts.append((ids[document + block.first], *rest))
+                held += len(document)
+                if held >= MARKED_SEGMENTS:
+                    yield marked(parts)
+                    parts, held = [], 0
+        if parts:
+            yield marked(parts)
 
     return texts.mapInArrow(run, "anchor bigint, segment bigint, id bigint, span bigint, repeat boolean")
 

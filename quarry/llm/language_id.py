@@ -14,6 +14,7 @@ Texts that are null or hold no letter are ``und`` with score 0 and are rejected.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -70,20 +71,28 @@ def document_means(block: Block, table: np.ndarray) -> np.ndarray:
 
 
 def sample_features(docs: DataFrame, text_col: str, label_col: str, limit: int) -> tuple[np.ndarray, list[str]]:
-    """Gram shares of up to ``limit`` labelled texts, picked by the hash of the text, and their labels."""
+    """Gram shares of up to ``limit`` labelled texts, those with the least hashes, and their labels.
+
+    The hashes alone are ordered first, so only texts that are picked leave their partition.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shares = []
             for block in text_blocks(batch.column(0), 1):
                 rows = np.concatenate(gram_rows(block.data))
-                shares.append((np.bincount(rows, minlength=1 << BITS) / max(len(rows), 1)).astype(np.float16).tobytes())
+                part = np.bincount(rows, minlength=1 << BITS) / max(len(rows), 1)
+                shares.append(zlib.compress(part.astype(np.float16).tobytes(), 1))
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(shares, pa.binary())], ["label", "shares"])
 
-    picked = (docs.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull()).select(text_col, label_col)
-              .orderBy(F.xxhash64(text_col), label_col).limit(limit))
-    rows = picked.mapInArrow(run, "label string, shares binary").collect()
-    return (np.array([np.frombuffer(r["shares"], np.float16) for r in rows], np.float32).reshape(-1, 1 << BITS),
-            [r["label"] for r in rows])
+    labelled = (docs.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
+                .select(F.col(text_col).alias("text"), F.col(label_col).alias("label"), F.xxhash64(text_col).alias("hash")))
+    last = labelled.select("hash").orderBy("hash").limit(limit).agg(F.max("hash")).first()[0]
+    picked = labelled.where(F.col("hash") <= F.lit(last)).orderBy("hash", "label").limit(limit)
+    rows = picked.select("text", "label").mapInArrow(run, "label string, shares binary").collect()
+    features = np.zeros((len(rows), 1 << BITS), np.float16)
+    for i, row in enumerate(rows):
+        features[i] = np.frombuffer(zlib.decompress(row["shares"]), np.float16)
+    return features, [row["label"] for row in rows]
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -110,7 +119,7 @@ def fit(features: np.ndarray, labels: list[str], width: int = 16, epochs: int =
         step = rate * (1 - epoch / epochs)
         for at in range(0, len(train), 32):
             rows = random.permutation(train)[:32] if at == 0 else train[at:at + 32]
-            x = features[rows]
+            x = features[rows].astype(np.float32)
             mean = x @ embedding
             wrong = softmax(mean @ layer + bias)
             wrong[np.arange(len(rows)), target[rows]] -= 1
@@ -120,7 +129,7 @@ def fit(features: np.ndarray, labels: list[str], width: int = 16, epochs: int =
             bias -= 0.002 * step * wrong.sum(0)
             embedding -= step * grown
     weights = (embedding @ layer).T
-    logits = features[held] @ weights.T + bias
+    logits = features[held].astype(np.float32) @ weights.T + bias
     if not len(held):
         return LanguageModel(languages, weights, bias, 1.0, 0.0)
     loss = lambda t: -np.log(softmax(logits / t)[np.arange(len(held)), target[held]] + 1e-12).mean()

@@ -403,10 +403,11 @@ def race_speed_quantiles_approx(spark: SparkSession, source: str) -> DataFrame:
 
 GEAR_FEATURES = ("speed", "rpm", "throttle", "brake", "drs")
 HOLDOUT_EVERY = 5
+FIT_ROWS = 5_000_000
 
 
 def gear_classifier(telemetry: DataFrame, holdout_every: int = HOLDOUT_EVERY,
-                    seed: int = 7) -> DataFrame:
+                    seed: int = 7, fit_rows: int = FIT_ROWS) -> DataFrame:
     """Predict the gear of held-out sessions' samples from speed, rpm and throttle.
 
     Distinct complete samples of sessions whose key is not divisible by
@@ -416,6 +417,10 @@ def gear_classifier(telemetry: DataFrame, holdout_every: int = HOLDOUT_EVERY,
     constant within a gear. Ten trees of depth ten reach the accuracy of
     larger forests here while each level's split statistics stay within
     MLlib's per-iteration memory budget, even on a small driver.
+
+    The distinct samples are staged once, as the fit passes over them many
+    times. It learns from about ``fit_rows`` of them, picked by hash where
+    there are more; every held-out sample is scored.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import RandomForestClassifier
@@ -424,8 +429,12 @@ def gear_classifier(telemetry: DataFrame, holdout_every: int = HOLDOUT_EVERY,
     rows = telemetry_silver(telemetry).dropna(subset=list(TELEMETRY_COLUMNS))
     ratio = F.when(F.col("rpm") > 0, F.col("speed") * 1000.0 / F.col("rpm")).otherwise(F.lit(-1.0))
     rows = rows.withColumn("_ratio", ratio).withColumn("_label", F.col("n_gear").cast("double"))
+    rows = materialize(rows)
     held = (F.col("session_key") % holdout_every) == 0
     train, test = rows.where(~held), rows.where(held)
+    share = fit_rows / max(train.count(), 1)
+    if share < 1:
+        train = train.where(F.pmod(F.xxhash64(*TELEMETRY_COLUMNS), F.lit(1_000_000)) < int(share * 1_000_000))
     assembler = VectorAssembler(inputCols=[*GEAR_FEATURES, "_ratio"], outputCol="_features")
     forest = RandomForestClassifier(featuresCol="_features", labelCol="_label", predictionCol="_pred",
                                     numTrees=10, maxDepth=10, seed=seed)

@@ -58,8 +58,8 @@ def training_sequences(spark: SparkSession, source: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
-    """The ten highest inner products of every twentieth vector with all others."""
-    return topk_search.top_inner_products(table(spark, source, "embeddings"), F.col("id") % 20 == 0)
+    """The twenty highest inner products of every twentieth vector with all others."""
+    return topk_search.top_inner_products(table(spark, source, "embeddings"), F.col("id") % 20 == 0, k=20)
 
 
 def near_copies(spark: SparkSession, source: str) -> DataFrame:

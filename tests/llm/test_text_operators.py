@@ -251,6 +251,20 @@ def test_top_inner_products_match_brute_force(spark):
         assert found[query] == [(i, int(-s)) for s, i in best]
 
 
+def test_nearest_vectors_job_returns_twenty_ranks(spark, sf001):
+    table = jobs.table(spark, sf001, "embeddings").where("embedding is not null").collect()
+    ids = np.array([r.vec_id for r in table])
+    whole = np.floor(64 * np.array([r.embedding for r in table], float))
+    found = {}
+    for r in jobs.nearest_vectors(spark, sf001).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r["rank"], r.vec_id, r.score))
+    assert sorted(found) == sorted(i for i in ids.tolist() if i % 20 == 0)
+    for query, rows in found.items():
+        scores = whole @ whole[ids == query][0]
+        best = sorted((-s, i) for s, i in zip(scores.tolist(), ids.tolist()) if i != query)[:20]
+        assert rows == [(rank, i, int(-s)) for rank, (s, i) in enumerate(best, 1)]
+
+
 def test_empty_tables(spark):
     docs = frame(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")

@@ -5,7 +5,8 @@ shingles with o in common are similar when 10 * o >= 9 * (n + m - o), so they di
 in at most o / 9 shingles. Small and large sets are joined in different ways:
 
 * Small sets list all their subsets that lack at most a tenth of the shingles. Sets
-  that share a subset and lack few enough shingles between them are similar.
+  that share a subset and lack few enough shingles between them are similar. A set of
+  nine lists only itself, as it can be what a set of ten lacks one shingle to.
 * Large sets go through inverted lists. A set enters the lists of its rarest tenth of
   shingles; similar sets meet in at least one. The sets that meet are compared in full.
 
@@ -98,7 +99,9 @@ def subset_hashes(shingles: np.ndarray) -> np.ndarray:
     """Hashes of the subsets that lack none, then one, then two shingles, as far as a tenth goes."""
     values = mix(shingles + _U(BASE))
     total = values.sum(dtype=_U)
-    kept = [np.array([total]), total - values]
+    kept = [np.array([total])]
+    if len(shingles) >= 10:
+        kept.append(total - values)
     if len(shingles) >= 20:
         left, right = np.triu_indices(len(shingles), 1)
         kept.append(total - values[left] - values[right])
@@ -118,7 +121,7 @@ def describe_sets(docs: DataFrame, counts: np.ndarray, boundary: int, id_col: st
                 size.append(n)
                 first.append(mix(shingles).sum(dtype=_U))
                 second.append(mix(shingles ^ _U(BASE)).sum(dtype=_U))
-                subsets.append(subset_hashes(shingles) if 10 <= n <= boundary else nothing)
+                subsets.append(subset_hashes(shingles) if 9 <= n <= boundary else nothing)
                 if 10 * n >= 9 * (boundary + 1):
                     frequency = held.value[shingles >> _U(64 - CELL_BITS)]
                     rarest.append(shingles[np.argsort(frequency, kind="stable")[:n // 10 + 1]])

@@ -64,6 +64,14 @@ def test_similar_components_match_all_pairs(spark):
     assert found == {i: (len(s), find(i)) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("boundary", [9, 19, 29])
+def test_nine_shingles_link_with_ten_at_every_boundary(spark, monkeypatch, boundary):
+    monkeypatch.setattr(shingle_join, "cheapest_boundary", lambda *_: boundary)
+    text = "a b c d e f g h i j k"
+    rows = shingle_join.similar_components(frame(spark, [text, f"{text} l", "m n o p"])).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {0: (9, 0), 1: (10, 0), 2: (2, 2)}
+
+
 def test_one_of_each_group_stays(spark):
     docs = frame(spark, ["a b c d", "A b c d", None, "", "other text here"])
     kept = shingle_join.keep_one_of_each(docs)

@@ -29,8 +29,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, source: str) -> DataFr
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest id."""
-    return shingle_join.keep_one_of_each(docs)
+    """Of each group of near copies, which share four fifths of their five-word shingles, the document with the smallest id."""
+    return shingle_join.keep_one_of_each(docs, words=5, similarity=0.8)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

@@ -1,14 +1,16 @@
-"""Similarity join of documents on word shingles, exact for a Jaccard similarity of at least 0.9.
+"""Similarity join of documents on word shingles, exact for a Jaccard similarity of at least a given share.
 
-A document's set holds its distinct three-word shingles. Two sets of n and m
-shingles with o in common are similar when 10 * o >= 9 * (n + m - o), so they differ
-in at most o / 9 shingles. Small and large sets are joined in different ways:
+A document's set holds its distinct shingles of a given number of words. ``Likeness``
+says which sets are similar and derives all bounds from that. With a share of nine
+tenths, a set can lack at most a tenth of its shingles in a similar one. Small and large
+sets are joined in different ways:
 
-* Small sets list all their subsets that lack at most a tenth of the shingles. Sets
-  that share a subset and lack few enough shingles between them are similar. A set of
-  nine lists only itself, as it can be what a set of ten lacks one shingle to.
-* Large sets go through inverted lists. A set enters the lists of its rarest tenth of
-  shingles; similar sets meet in at least one. The sets that meet are compared in full.
+* Small sets list all their subsets that lack no more shingles than that. Sets that
+  share a subset and lack few enough shingles between them are similar. The smallest
+  that list any lack none: they can be what a set with one shingle more holds.
+* Large sets go through inverted lists. A set enters the lists of its rarest shingles,
+  one more than it can lack; similar sets meet in at least one. The sets that meet are
+  compared in full.
 
 The boundary between the two is the one with the least expected cost, from the sizes
 and shingle frequencies of the whole corpus.
@@ -18,15 +20,17 @@ Equal sets are one node. In every subset and list, members are first compared wi
 member that has the fewest rarer shingles. Only members that remain apart from it are
 then paired with others, and only where list positions leave similarity possible.
 
-Texts without words have an empty set and no links. Texts of one or two words have one
-shingle, the whole sequence. Rows with a null id are returned without a component and
+Texts without words have an empty set and no links. Texts with fewer words than a shingle
+have one, the whole sequence. Rows with a null id are returned without a component and
 take no part. Rows that repeat an id are judged by their own text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from fractions import Fraction
+from math import comb
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,92 +43,127 @@ from quarry.llm.tables import packed, summed
 from quarry.llm.textblocks import BASE, find_words, mix, sequence_hashes, text_blocks, word_hashes
 from quarry.session import materialize
 
-SHINGLE = 3
 CELL_BITS = 20
-SMALL_SIZES = 30
 GROUP_ROWS = 5_000
 _U = np.uint64
 
 
-def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
+class Likeness(NamedTuple):
+    """Sets of shingles of ``words`` words are similar if they share ``part / whole`` of their union."""
+
+    words: int
+    part: int
+    whole: int
+
+    @classmethod
+    def of(cls, words: int, similarity: float) -> Likeness:
+        share = Fraction(str(similarity))
+        if words < 1 or not 0 < share < 1:
+            raise ValueError("words must be at least 1 and similarity between 0 and 1")
+        return cls(words, share.numerator, share.denominator)
+
+    def lacking(self, size: int) -> int:
+        """How many of ``size`` shingles a similar set can lack."""
+        return size * (self.whole - self.part) // self.whole
+
+    def boundaries(self) -> list[int]:
+        """The largest sizes of sets that can lack none, one and two shingles."""
+        return [-(-k * self.whole // (self.whole - self.part)) - 1 for k in (1, 2, 3)]
+
+    def alike(self, common: int, size: int, other: int) -> bool:
+        return self.whole * common >= self.part * (size + other - common)
+
+    def compatible(self, n: str, lead: str, other_n: str, other_lead: str) -> str:
+        """Whether sets whose first common shingle stands at these list positions can be similar."""
+        both = self.whole + self.part
+        return (f"{both} * least({n} - {lead}, {other_n} - {other_lead}) >= {self.part} * ({n} + {other_n}) "
+                f"and {both} * ({lead} + {other_lead}) <= {self.whole - self.part} * ({n} + {other_n})")
+
+
+def shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
+    """The sorted distinct hashes of each text's shingles of ``length`` words."""
     for block in text_blocks(column):
         words = find_words(block)
         hashes = word_hashes(block, words)
-        shingles = sequence_hashes(hashes, SHINGLE)
+        shingles = sequence_hashes(hashes, length)
         for first, last in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
-            if last - first >= SHINGLE:
-                yield np.unique(shingles[first:last - SHINGLE + 1])
+            if last - first >= length:
+                yield np.unique(shingles[first:last - length + 1])
             elif last > first:
                 yield mix(sequence_hashes(hashes[first:last], last - first) + _U(last - first))
             else:
                 yield hashes[:0]
 
 
-def count_shingles(docs: DataFrame, text_col: str) -> tuple[np.ndarray, np.ndarray]:
-    """Shingle counts in hashed cells, and the number of sets of each size under ``SMALL_SIZES``."""
-    cells = 1 << CELL_BITS
+def count_shingles(docs: DataFrame, like: Likeness, text_col: str) -> tuple[np.ndarray, np.ndarray]:
+    """Shingle counts in hashed cells, and the number of sets of each size up to the last boundary."""
+    cells, larger = 1 << CELL_BITS, like.boundaries()[-1] + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, sizes = np.zeros(cells, np.int64), np.zeros(SMALL_SIZES + 1, np.int64)
+        counts, sizes = np.zeros(cells, np.int64), np.zeros(larger + 1, np.int64)
         for batch in batches:
-            sets = list(shingle_sets(batch.column(0)))
+            sets = list(shingle_sets(batch.column(0), like.words))
             if sets:
                 counts += np.bincount((np.concatenate(sets) >> _U(64 - CELL_BITS)).astype(np.int64), minlength=cells)
-                sizes += np.bincount([min(len(s), SMALL_SIZES) for s in sets], minlength=len(sizes))
+                sizes += np.bincount([min(len(s), larger) for s in sets], minlength=len(sizes))
         yield packed(np.concatenate([counts, sizes]))
 
-    total = summed(docs.select(text_col).mapInArrow(run, "counts binary"), cells + SMALL_SIZES + 1)
+    total = summed(docs.select(text_col).mapInArrow(run, "counts binary"), cells + larger + 1)
     return total[:cells], total[cells:]
 
 
-def subset_count(size: int) -> int:
-    """Number of subsets that lack at most a tenth of ``size`` shingles."""
-    return sum(len(list(combinations(range(size), lacking))) for lacking in range(size // 10 + 1))
+def subset_count(size: int, lacking: int) -> int:
+    """Number of subsets that lack at most ``lacking`` of ``size`` shingles."""
+    return sum(comb(size, k) for k in range(lacking + 1))
 
 
-def cheapest_boundary(counts: np.ndarray, sizes: np.ndarray) -> int:
+def cheapest_boundary(counts: np.ndarray, sizes: np.ndarray, like: Likeness) -> int:
     """Largest size of a small set: subsets to write against members of the lists to scan.
 
     A member that is met may have to be compared in full, which costs about as much as
     writing one subset for every eight shingles.
     """
     scanned = float((counts.astype(np.float64) ** 2).sum() / max(counts.sum(), 1) - counts.mean())
-    cost = lambda boundary: sum(int(sizes[n]) * (subset_count(n) if n <= boundary else (n // 10 + 1) * max(scanned, 1.0) * (1 + n / 8))
-                                for n in range(10, SMALL_SIZES))
-    return min((9, 19, 29), key=cost)
+    boundaries = like.boundaries()
+
+    def cost(boundary: int) -> float:
+        return sum(int(sizes[n]) * (subset_count(n, like.lacking(n)) if n <= boundary
+                                    else (like.lacking(n) + 1) * max(scanned, 1.0) * (1 + n / 8))
+                   for n in range(boundaries[0] + 1, boundaries[-1] + 1))
 
+    return min(boundaries, key=cost)
 
-def subset_hashes(shingles: np.ndarray) -> np.ndarray:
-    """Hashes of the subsets that lack none, then one, then two shingles, as far as a tenth goes."""
+
+def subset_hashes(shingles: np.ndarray, lacking: int) -> np.ndarray:
+    """Hashes of the subsets that lack none, then one, then two shingles, up to ``lacking``."""
     values = mix(shingles + _U(BASE))
     total = values.sum(dtype=_U)
     kept = [np.array([total])]
-    if len(shingles) >= 10:
+    if lacking >= 1:
         kept.append(total - values)
-    if len(shingles) >= 20:
+    if lacking >= 2:
         left, right = np.triu_indices(len(shingles), 1)
         kept.append(total - values[left] - values[right])
     return mix(np.concatenate(kept))
 
 
-def describe_sets(docs: DataFrame, counts: np.ndarray, boundary: int, id_col: str, text_col: str) -> DataFrame:
+def describe_sets(docs: DataFrame, counts: np.ndarray, boundary: int, like: Likeness, id_col: str, text_col: str) -> DataFrame:
     """(id, n, print_a, print_b, subsets, rarest): size, fingerprint and keys of each document's set."""
     held = docs.sparkSession.sparkContext.broadcast(counts.astype(np.float32))  # fixed by CELL_BITS
-    nothing = np.zeros(0, _U)
+    nothing, smallest = np.zeros(0, _U), like.boundaries()[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size, first, second, subsets, rarest = [], [], [], [], []
-            for shingles in shingle_sets(batch.column(1)):
+            for shingles in shingle_sets(batch.column(1), like.words):
                 n = len(shingles)
                 size.append(n)
                 first.append(mix(shingles).sum(dtype=_U))
                 second.append(mix(shingles ^ _U(BASE)).sum(dtype=_U))
-                subsets.append(subset_hashes(shingles) if 9 <= n <= boundary else nothing)
-                if 10 * n >= 9 * (boundary + 1):
+                subsets.append(subset_hashes(shingles, like.lacking(n)) if smallest <= n <= boundary else nothing)
+                if like.whole * n >= like.part * (boundary + 1):
                     frequency = held.value[shingles >> _U(64 - CELL_BITS)]
-                    rarest.append(shingles[np.argsort(frequency, kind="stable")[:n // 10 + 1]])
+                    rarest.append(shingles[np.argsort(frequency, kind="stable")[:like.lacking(n) + 1]])
                 else:
                     rarest.append(nothing)
             if size:
@@ -146,13 +185,7 @@ def shared_keys(members: DataFrame) -> DataFrame:
     return members.join(pivots, "key")
 
 
-def compatible(n: str, lead: str, other_n: str, other_lead: str) -> str:
-    """Whether sets whose first common shingle stands at these list positions can be similar."""
-    return (f"19 * least({n} - {lead}, {other_n} - {other_lead}) >= 9 * ({n} + {other_n}) "
-            f"and 19 * ({lead} + {other_lead}) <= {n} + {other_n}")
-
-
-def compare_sets(docs: DataFrame, pairs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def compare_sets(docs: DataFrame, pairs: DataFrame, like: Likeness, id_col: str, text_col: str) -> DataFrame:
     """Those of the ``pairs`` (a, b) whose sets are similar.
 
     Each set travels once for each pair to the place of b. A b with many partners is
@@ -167,7 +200,7 @@ def compare_sets(docs: DataFrame, pairs: DataFrame, id_col: str, text_col: str)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(0))], pa.binary())
+            sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(0), like.words)], pa.binary())
             yield pa.RecordBatch.from_arrays([sets, *batch.columns[1:]], ["shingles", "id", "b", "part", "member"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +216,7 @@ def compare_sets(docs: DataFrame, pairs: DataFrame, id_col: str, text_col: str)
                     continue
                 for pivot in pivots:
                     common = len(np.intersect1d(shingles, pivot, assume_unique=True))
-                    if 100 * common >= 90 * (len(shingles) + len(pivot) - common):
+                    if like.alike(common, len(shingles), len(pivot)):
                         similar.append((a, b))
                         break
             if similar:
@@ -194,10 +227,15 @@ def compare_sets(docs: DataFrame, pairs: DataFrame, id_col: str, text_col: str)
             .mapInArrow(compare, "a bigint, b bigint"))
 
 
-def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each document: its id, ``n_shingles`` and ``component_id``, the smallest id linked to it."""
-    counts, sizes = count_shingles(docs, text_col)
-    sets = written(describe_sets(docs, counts, cheapest_boundary(counts, sizes), id_col, text_col))
+def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3,
+                       similarity: float = 0.9) -> DataFrame:
+    """One row for each document: its id, ``n_shingles`` and ``component_id``, the smallest id linked to it.
+
+    Documents are linked if their shingles of ``words`` words have a Jaccard similarity of at least ``similarity``.
+    """
+    like = Likeness.of(words, similarity)
+    counts, sizes = count_shingles(docs, like, text_col)
+    sets = written(describe_sets(docs, counts, cheapest_boundary(counts, sizes, like), like, id_col, text_col))
     prints = ["n", "print_a", "print_b"]
     nodes = materialize(sets.where("n > 0 and id is not null").groupBy(*prints).agg(F.min("id").alias("node")))
     single = sets.join(nodes.select("node", *prints), [F.col("id") == F.col("node"), *(sets[p] == nodes[p] for p in prints)],
@@ -206,13 +244,13 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lacking = F.when(F.col("pos") == 0, 0).when(F.col("pos") <= F.col("n"), 1).otherwise(2)
     subsets = shared_keys(single.select("id", "n", F.posexplode("subsets").alias("pos", "key"))
                           .select("key", "id", "n", lacking.alias("lead")))
-    small_links = subsets.where("id != pivot.id and 9 * (lead + pivot.lead) <= n - lead").select(
+    small_links = subsets.where(f"id != pivot.id and {like.part} * (lead + pivot.lead) <= {like.whole - like.part} * (n - lead)").select(
         F.col("id").alias("a"), F.col("pivot.id").alias("b"))
 
     lists = materialize(shared_keys(single.select("id", "n", F.posexplode("rarest").alias("lead", "key"))))
-    to_pivot = lists.where("id != pivot.id and " + compatible("n", "lead", "pivot.n", "pivot.lead")).select(
+    to_pivot = lists.where("id != pivot.id and " + like.compatible("n", "lead", "pivot.n", "pivot.lead")).select(
         F.col("id").alias("a"), F.col("pivot.id").alias("b")).distinct()
-    links = materialize(small_links.union(compare_sets(docs, to_pivot, id_col, text_col)).distinct())
+    links = materialize(small_links.union(compare_sets(docs, to_pivot, like, id_col, text_col)).distinct())
 
     # What is still apart from its pivot may be similar to another member of the list.
     found = components(links)
@@ -224,9 +262,9 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     other = placed.select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "lead", "component", "apart")))
     rest = (placed.where("apart").join(other, "key")
             .where("component != other_component and (not other_apart or id < other_id) and "
-                   + compatible("n", "lead", "other_n", "other_lead"))
+                   + like.compatible("n", "lead", "other_n", "other_lead"))
             .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
-    more = materialize(compare_sets(docs, materialize(rest), id_col, text_col))
+    more = materialize(compare_sets(docs, materialize(rest), like, id_col, text_col))
     if not more.isEmpty():
         found = components(links.union(more))
 
@@ -237,8 +275,9 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                     F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id")))
 
 
-def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3,
+                     similarity: float = 0.9) -> DataFrame:
     """The rows of ``docs`` without those linked to a document with a smaller id. Rows with a null id stay."""
-    copies = materialize(similar_components(docs, id_col, text_col).where(f"{id_col} != component_id")
+    copies = materialize(similar_components(docs, id_col, text_col, words, similarity).where(f"{id_col} != component_id")
                          .select(F.col(id_col).alias("_copy")).distinct())
     return join_counted(docs, copies, F.col(id_col).cast("long") == F.col("_copy"), "left_anti")

@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import (byte_bpe, corpus_lm, jobs, language_id, quality_rules, secret_scan, sequence_packing, shingle_join,
                         suffix_dedup, topk_search, url_filter)
 
@@ -41,14 +42,18 @@ def near_copies(rng):
     return texts + [" ".join(words(rng, 20)) + " the same closing words stand under many texts here" for _ in range(30)]
 
 
-def shingles(text):
+def shingles(text, size=3):
     found = (text or "").lower().split()
-    return {tuple(found[i:i + 3]) for i in range(len(found) - 2)} if len(found) > 2 else ({tuple(found)} if found else set())
+    return ({tuple(found[i:i + size]) for i in range(len(found) - size + 1)} if len(found) >= size
+            else ({tuple(found)} if found else set()))
 
 
-def test_similar_components_match_all_pairs(spark):
+@pytest.mark.parametrize("size, percent, boundary", [(3, 90, None), (5, 80, None), (5, 80, 4), (5, 80, 9), (5, 80, 14)])
+def test_similar_components_match_all_pairs(spark, monkeypatch, size, percent, boundary):
+    if boundary:
+        monkeypatch.setattr(shingle_join, "cheapest_boundary", lambda *_: boundary)
     texts = near_copies(random.Random(3))
-    sets, root = [shingles(t) for t in texts], list(range(len(texts)))
+    sets, root = [shingles(t, size) for t in texts], list(range(len(texts)))
 
     def find(i):
         while root[i] != i:
@@ -57,10 +62,10 @@ def test_similar_components_match_all_pairs(spark):
 
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and sets[j] and 100 * len(a & sets[j]) >= 90 * len(a | sets[j]):
+            if a and sets[j] and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
                 low, high = sorted((find(i), find(j)))
                 root[high] = low
-    found = {r[0]: (r[1], r[2]) for r in shingle_join.similar_components(frame(spark, texts)).collect()}
+    found = {r[0]: (r[1], r[2]) for r in shingle_join.similar_components(frame(spark, texts), words=size, similarity=percent / 100).collect()}
     assert found == {i: (len(s), find(i)) for i, s in enumerate(sets)}
 
 
@@ -79,6 +84,14 @@ def test_one_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 4]
 
 
+def test_pipeline_drops_copies_from_four_fifths_of_five_words(spark):
+    text = " ".join(f"w{i}" for i in range(24))
+    docs = frame(spark, [text, text.replace("w21", "new"), text.replace("w12", "new")])  # 17 / 23 and 15 / 25 shared
+    near = frame(spark, [text, text.replace("w22", "new")])  # 18 / 22
+    assert corpus_pipeline.distinct_documents(spark, docs, "").count() == 3
+    assert [r.doc_id for r in corpus_pipeline.distinct_documents(spark, near, "").collect()] == [0]
+
+
 def cut_by_hand(texts):
     """What stays of each text when every 100-byte string that started before is removed."""
     seen, kept = set(), []

@@ -4,7 +4,8 @@ Three formats are matched by pattern: assignments such as ``token = "..."``,
 access keys starting with ``AKIA``, and long lower-case hex runs. Other strings
 are judged by a window that slides over them and keeps a count of each
 character, so each step updates two counts and the Shannon entropy with them.
-Every character class has its own window and threshold. Strings that an
+Every character class has its own window and threshold. A string with dots, such as a
+signed token or a key at the end of a sentence, is judged part by part. Strings that an
 allow-list pattern fits (UUIDs, words, documentation placeholders) are left out
 of the entropy findings; they never suppress a format match.
 
@@ -54,6 +55,9 @@ ALLOWED = (
     re.compile(r".*(EXAMPLE|example|xxxx|XXXX).*"),
 )
 
+#: Parts of addresses and paths: whole words and numbers with signs between them.
+NAME = re.compile(r"([A-Za-z]+|[0-9]+)([-_=+]+([A-Za-z]+|[0-9]+))*")
+
 
 def entropy_runs(text: str, window: int, bits: float) -> list[tuple[int, int]]:
     """Merged spans of all windows whose entropy reaches ``bits``.
@@ -98,16 +102,33 @@ def format_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def judged_parts(text: str) -> Iterator[tuple[int, str]]:
+    """Start and characters of each string whose entropy counts.
+
+    Dots at the ends belong to the sentence. Dots inside part a token, an address or a path; in the
+    latter two slashes part as well, and parts that are plain names are left out.
+    """
+    for run in CANDIDATE.finditer(text):
+        string = run[0].strip(".")
+        start = run.start() + len(run[0]) - len(run[0].lstrip("."))
+        if "." not in string:
+            yield start, string
+            continue
+        address = string.startswith("/") or string.count("/") > len(string) / 20
+        for part in re.finditer(r"[^./]+" if address else r"[^.]+", string):
+            if not NAME.fullmatch(part[0]):
+                yield start + part.start(), part[0]
+
+
 def entropy_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """High-entropy findings outside the spans already known."""
     found = []
-    for run in CANDIDATE.finditer(text):
-        string = run[0]
+    for at, string in judged_parts(text):
         kind = next((c for c in CLASSES if c.pattern.fullmatch(string)), None)
         if kind is None or any(p.fullmatch(string) for p in ALLOWED):
             continue
         for start, end in entropy_runs(string, kind.window, kind.bits):
-            start, end = start + run.start(), end + run.start()
+            start, end = start + at, end + at
             if not any(a < end and start < b for a, _, b in known):
                 found.append((start, 3, end))
     return found

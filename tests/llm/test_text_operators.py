@@ -158,6 +158,19 @@ def test_secret_formats_and_entropy(spark):
     assert [r.text for r in masked] == ["a <secret> b", None]
 
 
+def test_secrets_with_dots():
+    """The key and the signed token below are made up for this test."""
+    key = "fR7kQ2mZ9xWb4LpT8vNc3HsD"
+    assert secret_scan.redact(f"Use {key}. Then ...{key}... or {key}.") == "Use <secret>. Then ...<secret>... or <secret>."
+    parts = ["eyJhbGciOiJIUzI1NiIsInR5cCI6IkpXVCJ9", "eyJzdWIiOiI4MTQ3MjkwMzU2IiwibmFtZSI6Ik1hZGUgVXAifQ",
+             "q7Zt3Vx9LmB2nKc8RfW5yHd1JpS6gTa4QeUoXiYwN0k"]
+    masked = secret_scan.redact(f"sent {'.'.join(parts)} with it")
+    assert masked == "sent <secret>.<secret>.<secret> with it"
+    assert secret_scan.redact(f"https://host.example.org/reset/{key}") == "https://host.example.org/reset/<secret>"
+    for plain in ("https://www.site.org/articles/2024/05/some-long-title-of-2024.html", "quarterly.report.version.2024.final.text"):
+        assert secret_scan.redact(plain) == plain
+
+
 def test_entropy_window_matches_recount():
     from collections import Counter
     from math import log2

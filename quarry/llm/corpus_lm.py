@@ -1,15 +1,16 @@
 """Score documents by the cross-entropy difference of two n-gram models.
 
-One model learns from documents labelled as good (the target), the other from the
-whole corpus (the background). Both use the same hashed vocabulary of lower-cased
-words, the same smoothing, and counts scaled to the same total, so their losses
-can be compared word by word. A document's score is its mean loss under the
-target model minus that under the background model: the lower, the more it reads
-like the target.
-
-Words and word pairs are counted over all documents into tables of fixed size. A
-pair is never counted more often than either of its words, which limits what
-hash collisions can add. Documents without words have null losses and score.
+One model learns from all documents labelled as good (the target), the other from the
+whole corpus (the background). Both use the same vocabulary of lower-cased words, the
+same smoothing, and counts scaled to the same total, so their losses can be compared
+word by word. A document's score is its mean loss under the target model minus that
+under the background model: the lower, the more it reads like the target.
+
+Words and word pairs are counted in tables keyed by their full 64-bit hashes, which
+grow with the corpus. Each distinct pair gets its two losses once. The losses of common
+pairs, whose number is bounded, go to every task and are added up where the text is read.
+All other pairs of a document are joined with the table. Documents without words have
+null losses and score.
 """
 
 from __future__ import annotations
@@ -18,97 +19,138 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import packed, summed
-from quarry.llm.textblocks import Block, find_words, sequence_hashes, text_blocks, word_hashes
+from quarry.llm.joins import join_counted, written
+from quarry.llm.textblocks import BASE, Block, find_words, mix, text_blocks, word_hashes
 
-WORD_BITS, PAIR_BITS = 18, 20
-TARGET_DOCUMENTS = 200_000
 BACKOFF = 5.0
+#: A pair is common if it makes up at least one part in so many of all words, so there are at most so many.
+COMMON = 1 << 20
+COUNTED_WORDS = 1 << 21
+_U = np.uint64
 
 
-def vocabulary_cells(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word: its cell, the cell of the pair with the word before it, and its document.
+def word_pairs(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word: the hash of its pair with the word before it, that word, the word itself, and its document.
 
-    The first word of a document has pair cell -1.
+    The first word of a document has 0 before it.
     """
     words = find_words(block)
     hashes = word_hashes(block, words)
+    previous = np.roll(hashes, 1)
+    previous[words.first[:-1][np.diff(words.first) > 0]] = 0
     document = np.repeat(np.arange(len(block.offsets) - 1), np.diff(words.first))
-    pairs = np.full(len(hashes), -1, np.int64)
-    pairs[1:] = (sequence_hashes(hashes, 2) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-    pairs[words.first[:-1][np.diff(words.first) > 0]] = -1
-    return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64), pairs, document
+    return mix(previous * _U(BASE) + hashes), previous, hashes, document
 
 
-def count_words(docs: DataFrame, target_ids: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
-    """Counts of words and pairs: row 0 over the target documents, row 1 over all."""
-    held = docs.sparkSession.sparkContext.broadcast(np.sort(target_ids))
-    size = (1 << WORD_BITS) + (1 << PAIR_BITS)
+def count_pairs(docs: DataFrame, text_col: str, good_col: str) -> DataFrame:
+    """(pair, previous, word, target, background): how often each pair occurs in good documents and in all."""
+    names = ["pair", "previous", "word", "target", "background"]
+
+    def grouped(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        pairs, previous, words, good = map(np.concatenate, zip(*parts))
+        order = np.argsort(pairs)
+        first = np.flatnonzero(np.concatenate([[True], np.diff(pairs[order]) != 0]))
+        one = order[first]
+        return pa.RecordBatch.from_arrays(
+            [*(pa.array(x[one].view(np.int64)) for x in (pairs, previous, words)),
+             pa.array(np.add.reduceat(good[order].astype(np.int64), first)),
+             pa.array(np.diff(np.append(first, len(order))))], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, size), np.int64)
+        parts, held = [], 0
         for batch in batches:
-            ids = batch.column(0).cast(pa.int64()).fill_null(-1).to_numpy()
-            chosen = np.isin(ids, held.value)
-            for block in text_blocks(batch.column(1)):
-                words, pairs, document = vocabulary_cells(block)
-                cells = np.concatenate([words, pairs[pairs >= 0] + (1 << WORD_BITS)])
-                owner = np.concatenate([document, document[pairs >= 0]]) + block.first
-                counts[1] += np.bincount(cells, minlength=size)
-                counts[0] += np.bincount(cells[chosen[owner]], minlength=size)
-        yield packed(counts.reshape(-1))
-
-    return summed(docs.select(id_col, text_col).mapInArrow(run, "counts binary"), 2 * size).reshape(2, size)
-
-
-def word_losses(counts: np.ndarray, words: np.ndarray, pairs: np.ndarray, total: float) -> np.ndarray:
-    """Loss in nats of each word given the word before it, with counts scaled to ``total`` words."""
-    single, double = counts[:1 << WORD_BITS], counts[1 << WORD_BITS:]
-    scale = total / max(single.sum(), 1)
-    alone = (single[words] * scale + 0.5) / (total + 0.5 * len(single))
-    previous = np.concatenate([[0], single[words[:-1]]]) * (pairs >= 0)
-    together = np.minimum(np.minimum(double[pairs], single[words]), previous) * (pairs >= 0)
-    return -np.log((together * scale + BACKOFF * alone) / (previous * scale + BACKOFF))
-
-
-def score_documents(docs: DataFrame, counts: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+            chosen = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+            for block in text_blocks(batch.column(0)):
+                pairs, previous, words, document = word_pairs(block)
+                if len(pairs):
+                    parts.append((pairs, previous, words, chosen[document + block.first]))
+                    held += len(pairs)
+                if held >= COUNTED_WORDS:
+                    yield grouped(parts)
+                    parts, held = [], 0
+        if parts:
+            yield grouped(parts)
+
+    rows = docs.select(text_col, good_col).mapInArrow(run, ", ".join(f"{name} bigint" for name in names))
+    return rows.groupBy(*names[:3]).agg(*(F.sum(name).alias(name) for name in names[3:]))
+
+
+def pair_losses(pairs: DataFrame) -> tuple[DataFrame, int]:
+    """(pair, n, target_loss, background_loss) in nats for each distinct pair, and the number of all words."""
+    models = ("target", "background")
+    words = written(pairs.groupBy("word").agg(*(F.sum(m).alias(f"{m}_word") for m in models)))
+    size, *sums = words.agg(F.count("*"), *(F.coalesce(F.sum(f"{m}_word"), F.lit(0)) for m in models)).first()
+    total = float(max(sums[0], 1))
+    before = words.select(F.col("word").alias("previous"), *(F.col(f"{m}_word").alias(f"{m}_previous") for m in models))
+    known = join_counted(join_counted(pairs, words, "word", "inner"), before, "previous", "left")
+
+    def loss(model: str, count: int) -> Column:
+        scale = total / max(count, 1)
+        alone = (F.col(f"{model}_word") * scale + 0.5) / (total + 0.5 * size)
+        previous = F.coalesce(F.col(f"{model}_previous") * scale, F.lit(0.0))
+        return -F.log((F.col(model) * scale + BACKOFF * alone) / (previous + BACKOFF))
+
+    return written(known.select("pair", F.col("background").alias("n"), *(
+        loss(m, count).alias(f"{m}_loss") for m, count in zip(models, sums)))), sums[1]
+
+
+def score_documents(docs: DataFrame, losses: DataFrame, total: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: id, n_tokens, target_loss, background_loss and score."""
-    held = docs.sparkSession.sparkContext.broadcast(counts.astype(np.float32))  # fixed by WORD_BITS and PAIR_BITS
-    total = float(max(counts[0, :1 << WORD_BITS].sum(), 1))
-    kind = docs.schema[id_col].dataType.simpleString()
+    is_common = F.col("n") * COMMON >= total
+    common = losses.where(is_common).select("pair", "target_loss", "background_loss").toArrow()
+    keys = common.column(0).to_numpy().view(_U)
+    order = np.argsort(keys)
+    held = docs.sparkSession.sparkContext.broadcast(  # at most COMMON rows
+        (keys[order], *(common.column(c).to_numpy()[order] for c in (1, 2))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, *tables = held.value
+        row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            parts = []
             for block in text_blocks(batch.column(1)):
-                words, pairs, document = vocabulary_cells(block)
+                pairs, _, _, document = word_pairs(block)
                 documents = len(block.offsets) - 1
-                parts.append([np.bincount(document, minlength=documents)] + [
-                    np.bincount(document, word_losses(model, words, pairs, total), documents) for model in held.value])
-            if parts:
-                tokens, target, background = map(np.concatenate, zip(*parts))
-                with np.errstate(invalid="ignore"):
-                    target, background = target / tokens, background / tokens
-                column = lambda x: pa.array(x, pa.float64(), mask=tokens == 0)
+                at = np.searchsorted(known, pairs)
+                found = np.zeros(len(pairs), bool)
+                if len(known):
+                    at = np.minimum(at, len(known) - 1)
+                    found = known[at] == pairs
+                sums = [np.bincount(document[found], table[at[found]], documents).astype(float) for table in tables]
+                rest = pa.nulls(documents, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(tokens.astype(np.int64)), column(target), column(background),
-                     column(target - background)], ["id", "n_tokens", "target_loss", "background_loss", "score"])
-
-    schema = f"id {kind}, n_tokens bigint, target_loss double, background_loss double, score double"
-    return docs.select(id_col, text_col).mapInArrow(run, schema).withColumnRenamed("id", id_col)
+                    [pa.array(row + np.arange(documents)), rest, batch.column(0).slice(block.first, documents),
+                     pa.array(np.bincount(document, minlength=documents)), *map(pa.array, sums)], names)
+                if not found.all():
+                    others = int((~found).sum())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(row + document[~found]), pa.array(pairs[~found].view(np.int64)),
+                         pa.nulls(others, batch.column(0).type), pa.nulls(others, pa.int64()),
+                         pa.nulls(others, pa.float64()), pa.nulls(others, pa.float64())], names)
+                row += documents
+
+    names = ["row", "pair", "id", "n_tokens", "target", "background"]
+    kind = docs.schema[id_col].dataType.simpleString()
+    rows = written(docs.select(id_col, text_col).mapInArrow(
+        run, f"row bigint, pair bigint, id {kind}, n_tokens bigint, target double, background double"))
+    rare = (join_counted(rows.where("pair is not null").select("row", "pair"), losses.where(~is_common), "pair", "inner")
+            .groupBy("row").agg(F.sum("target_loss").alias("more_target"), F.sum("background_loss").alias("more_background")))
+    mean = lambda m: F.when(F.col("n_tokens") > 0, (F.col(m) + F.coalesce(f"more_{m}", F.lit(0.0))) / F.col("n_tokens"))
+    return (rows.where("pair is null").join(rare, "row", "left")
+            .select(F.col("id").alias(id_col), "n_tokens", mean("target").alias("target_loss"),
+                    mean("background").alias("background_loss"))
+            .withColumn("score", F.col("target_loss") - F.col("background_loss")))
 
 
 def cross_entropy_difference(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             label_col: str = "quality", limit: int = TARGET_DOCUMENTS) -> DataFrame:
-    """Train both models and score every document.
-
-    The target is every document labelled 1, or ``limit`` of them picked by the
-    hash of the id where there are more.
-    """
-    good = (labels.where(F.col(label_col) == 1).select(F.col(id_col).cast("long").alias("id")).where("id is not null")
-            .distinct().orderBy(F.xxhash64("id")).limit(limit))
-    ids = good.toPandas()["id"].to_numpy(np.int64)
-    return score_documents(docs, count_words(docs, ids, id_col, text_col), id_col, text_col)
+                             label_col: str = "quality") -> DataFrame:
+    """Train both models and score every document. The target is every document labelled 1."""
+    good = (labels.where(F.col(label_col) == 1).select(F.col(id_col).cast("long").alias("_good")).where("_good is not null")
+            .distinct())
+    marked = join_counted(docs.select(id_col, text_col), good, F.col(id_col).cast("long") == F.col("_good"), "left")
+    pairs = written(count_pairs(marked.withColumn("_good", F.col("_good").isNotNull()), text_col, "_good"))
+    losses, total = pair_losses(pairs)
+    return score_documents(docs, losses, total, id_col, text_col)

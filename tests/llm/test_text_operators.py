@@ -234,6 +234,34 @@ def test_language_models_prefer_the_target(spark):
     assert score[60] is None
 
 
+def losses_by_hand(texts, learned):
+    """Mean loss of each text under a model of the ``learned`` texts, for each of two models."""
+    from collections import Counter
+    pairs_of = lambda text: list(zip([None, *text.split()], text.split()))
+    vocabulary = {w for t in texts for w in t.split()}
+    total = sum(len(t.split()) for t in learned[0])
+    for model in learned:
+        pairs = Counter(p for t in model for p in pairs_of(t))
+        words = Counter(w for t in model for w in t.split())
+        scale = total / sum(words.values())
+        alone = lambda w: (words[w] * scale + 0.5) / (total + 0.5 * len(vocabulary))
+        yield [np.mean([-np.log((pairs[p] * scale + 5 * alone(p[1])) / (words[p[0]] * scale + 5)) for p in pairs_of(t)]) for t in texts]
+
+
+@pytest.mark.parametrize("common", [1 << 20, 200, 1])
+def test_language_models_count_every_word_and_pair(spark, monkeypatch, common):
+    """Smaller limits leave some or all pairs to the join."""
+    monkeypatch.setattr(corpus_lm, "COMMON", common)
+    rng = random.Random(12)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(rng.randrange(1, 80))) for _ in range(60)]
+    labels = spark.createDataFrame([(i, int(i < 25)) for i in range(50)], "doc_id long, quality int")
+    rows = corpus_lm.cross_entropy_difference(frame(spark, texts), labels).orderBy("doc_id").collect()
+    target, background = losses_by_hand(texts, [texts[:25], texts])
+    # A first word has no word before it: its pair counts like any other, over a previous count of 0.
+    assert np.allclose([r.target_loss for r in rows], target) and np.allclose([r.background_loss for r in rows], background)
+    assert [r.n_tokens for r in rows] == [len(t.split()) for t in texts]
+
+
 def test_url_rules_and_trust(spark):
     rows = [("http://A.example.com/en/x?y", "com/", "allow"), ("https://example.com/en/", "example.com/en/", "block"),
             ("x://www.example.com/en/#a", "www.example.com/en/", "allow"), ("http://b.net/es/1", "net/es/", "block"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import language_id, secret_scan, sequence_packing, shingle_join, suffix_dedup
+from quarry.llm.jobs import vocabulary_path
 from quarry.session import fresh_run_dir
 
 
@@ -45,7 +46,7 @@ def masked_secrets(spark: SparkSession, docs: DataFrame, source: str) -> DataFra
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """The place of every document in the training sequences."""
-    return sequence_packing.pack_documents(docs)
+    return sequence_packing.pack_documents(docs, vocabulary_path())
 
 
 STAGES = [

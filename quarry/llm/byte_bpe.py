@@ -18,12 +18,12 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 #: Contractions, then words, numbers, other signs (each with at most one space before), then white space.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
@@ -219,6 +219,17 @@ def _encoder(docs: DataFrame, ranks_path: str):
     return lambda: PieceCache(Vocabulary(held.value))
 
 
+def count_tokens(spark: SparkSession, ranks_path: str) -> Callable[[], Callable[[list[str | None]], np.ndarray]]:
+    """For tasks: makes a function that returns the number of tokens of each text."""
+    held = spark.sparkContext.broadcast(read_ranks(ranks_path))
+
+    def make() -> Callable[[list[str | None]], np.ndarray]:
+        cache = PieceCache(Vocabulary(held.value))
+        return lambda texts: np.fromiter((len(ids) // 4 for ids in encode_texts(texts, cache)), np.int64, len(texts))
+
+    return make
+
+
 def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each document: its id and ``token_ids``, an array of int."""
     make, kind = _encoder(docs, ranks_path), docs.schema[id_col].dataType.simpleString()

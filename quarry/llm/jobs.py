@@ -25,13 +25,17 @@ def secrets(spark: SparkSession, source: str) -> DataFrame:
     return secret_scan.secret_report(table(spark, source, "documents"))
 
 
+def vocabulary_path() -> str:
+    """The 50k byte-level vocabulary in the folder TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def token_round_trip(spark: SparkSession, source: str, ranks_path: str | None = None) -> DataFrame:
     """Token ids of every document and the bytes they decode to, as checksums.
 
-    ``ranks_path`` defaults to the 50k byte-level vocabulary in the folder TOKENIZER_DIR.
+    ``ranks_path`` defaults to ``vocabulary_path()``.
     """
-    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return byte_bpe.round_trip(table(spark, source, "documents"), path)
+    return byte_bpe.round_trip(table(spark, source, "documents"), ranks_path or vocabulary_path())
 
 
 def languages(spark: SparkSession, source: str) -> DataFrame:
@@ -54,7 +58,7 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 def training_sequences(spark: SparkSession, source: str) -> DataFrame:
     """Every document's place in the training sequences."""
-    return sequence_packing.pack_documents(table(spark, source, "documents"))
+    return sequence_packing.pack_documents(table(spark, source, "documents"), vocabulary_path())
 
 
 def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:

@@ -1,11 +1,10 @@
 """Pack documents into training sequences of several permitted lengths.
 
-A document's length is its number of words plus one end mark, so even an empty or
-null text takes a place. Documents longer than the longest sequence are cut into
-parts. Parts are placed from the longest on: each goes where it leaves the least
-room. If it fits nowhere, a sequence is opened whose size costs least for each token
-it can expect to hold. In the end every sequence shrinks to the shortest permitted
-length that holds its contents.
+A document's length is its number of byte-level BPE tokens plus one end mark, so even
+an empty or null text takes a place. Documents longer than the longest sequence are cut
+into parts. The longest part still to be placed opens a sequence. For each permitted
+length that holds it, the rest is filled with the longest remaining parts that fit; the
+length that costs least for each token it holds this way is taken, with these parts.
 
 Every task packs the rows it reads, so nothing is shuffled, and only lengths are
 held in memory, for at most ``GROUP`` parts at a time. Equal input splits give equal
@@ -14,7 +13,7 @@ sequences. No document is dropped.
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -22,7 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from quarry.llm.textblocks import find_words, text_blocks
+from quarry.llm.byte_bpe import count_tokens
 
 LENGTHS = (512, 1024, 2048, 4096)
 GROUP = 500_000
@@ -30,35 +29,50 @@ GROUP = 500_000
 OPENING_COST = 16
 
 
+def fill(size: int, lengths: list[int], counts: dict[int, int]) -> tuple[int, list[tuple[int, int]]]:
+    """Fill one sequence with the longest parts that fit. Returns the tokens used and (length, number) of the parts.
+
+    ``lengths`` holds the lengths that ``counts`` has parts of, in ascending order.
+    """
+    free, taken, at = size, [], len(lengths)
+    while at and free:
+        at = bisect_right(lengths, free, 0, at) - 1
+        if at < 0:
+            break
+        number = min(counts[lengths[at]], free // lengths[at])
+        taken.append((lengths[at], number))
+        free -= number * lengths[at]
+    return size - free, taken
+
+
 def pack(lengths: np.ndarray, sizes: Sequence[int] = LENGTHS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Best fit, longest first. Returns each part's sequence and offset in it, and each sequence's size."""
+    """Longest first. Returns each part's sequence and offset in it, and each sequence's size."""
     sizes = sorted(sizes)
-    order = np.argsort(-lengths, kind="stable")
-    left = int(lengths.sum())
+    order = np.argsort(lengths, kind="stable")
+    kinds, first, number = np.unique(lengths[order], return_index=True, return_counts=True)
+    left, counts = kinds.tolist(), dict(zip(kinds.tolist(), number.tolist()))
+    start = dict(zip(kinds.tolist(), first.tolist()))
     place, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    room: list[tuple[int, int]] = []  # (free tokens, sequence), ordered
-    opened: list[int] = []
-    used: list[int] = []
-    for part, length in zip(order.tolist(), lengths[order].tolist()):
-        at = bisect_left(room, (length, -1))
-        if at < len(room):
-            free, sequence = room.pop(at)
-        else:
-            fitting = [s for s in sizes if s >= length]
-            free = min(fitting, key=lambda s: ((s + OPENING_COST) / min(s, left), s))
-            sequence = len(opened)
-            opened.append(free)
-            used.append(0)
-        place[part], offset[part] = sequence, used[sequence]
-        used[sequence] += length
-        left -= length
-        if free > length:
-            insort(room, (free - length, sequence))
-    return place, offset, np.array(sizes)[np.searchsorted(sizes, used)]
-
-
-def pack_documents(docs: DataFrame, sizes: Sequence[int] = LENGTHS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each part of a document.
+    held: list[int] = []
+    while left:
+        filled = [(size, *fill(size, left, counts)) for size in sizes if size >= left[-1]]
+        size, _, taken = min(filled, key=lambda f: ((f[0] + OPENING_COST) / f[1], f[0]))
+        used = 0
+        for length, number in taken:
+            parts = order[start[length]:start[length] + number]
+            place[parts], offset[parts] = len(held), used + length * np.arange(number)
+            used += number * length
+            start[length] += number
+            counts[length] -= number
+            if not counts[length]:
+                left.pop(bisect_right(left, length) - 1)
+        held.append(size)
+    return place, offset, np.array(held, np.int64)
+
+
+def pack_documents(docs: DataFrame, ranks_path: str, sizes: Sequence[int] = LENGTHS, id_col: str = "doc_id",
+                   text_col: str = "text") -> DataFrame:
+    """One row for each part of a document, in tokens of the vocabulary in the file ``ranks_path``.
 
     Columns: id; ``part`` from 0 and ``first_token`` in the document; ``n_tokens``;
     ``sequence_id``, ``sequence_length`` and ``position``, its offset in the sequence.
@@ -66,6 +80,7 @@ def pack_documents(docs: DataFrame, sizes: Sequence[int] = LENGTHS, id_col: str
     schema = (f"id {docs.schema[id_col].dataType.simpleString()}, part int, first_token bigint, n_tokens bigint, "
               "sequence_id bigint, sequence_length int, position bigint")
     longest = max(sizes)
+    counter = count_tokens(docs.sparkSession, ranks_path)
 
     def flush(ids: list[pa.Array], tokens: list[np.ndarray], first: int) -> tuple[pa.RecordBatch, int]:
         total = np.concatenate(tokens)
@@ -83,10 +98,11 @@ def pack_documents(docs: DataFrame, sizes: Sequence[int] = LENGTHS, id_col: str
         first = TaskContext.get().partitionId() << 32
         ids: list[pa.Array] = []
         tokens: list[np.ndarray] = []
+        count = counter()
         for batch in batches:
             if len(batch):
                 ids.append(batch.column(0))
-                tokens.append(np.concatenate([np.diff(find_words(b).first) + 1 for b in text_blocks(batch.column(1))]))
+                tokens.append(count(batch.column(1).to_pylist()) + 1)
             if sum(map(len, ids)) >= GROUP:
                 packed, first = flush(ids, tokens, first)
                 yield packed

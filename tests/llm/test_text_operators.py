@@ -283,12 +283,15 @@ def test_hosts_that_link_to_blocked_hosts_are_distrusted(spark):
 def test_packing_keeps_every_token(spark):
     rng = random.Random(8)
     texts = [None, ""] + ["a " * rng.randrange(1500) for _ in range(200)] + ["b " * 9000]
-    rows = sequence_packing.pack_documents(frame(spark, texts)).collect()
+    texts += ["".join(rng.choice("abcdefghXYZ0123456789") for _ in range(20_000)), "東京都の天気は晴れです。" * 900]
+    path = jobs.vocabulary_path()
+    ids = {r.doc_id: r.token_ids for r in byte_bpe.encode(frame(spark, texts), path).collect()}
+    rows = sequence_packing.pack_documents(frame(spark, texts), path).collect()
     total, taken = {}, {}
     for r in rows:
         total[r.doc_id] = total.get(r.doc_id, 0) + r.n_tokens
         taken.setdefault((r.sequence_id, r.sequence_length), []).append((r.position, r.n_tokens))
-    assert total == {i: len((t or "").split()) + 1 for i, t in enumerate(texts)}
+    assert total == {i: len(ids[i]) + 1 for i in range(len(texts))} and total[len(texts) - 1] > 4096 < total[len(texts) - 2]
     for (_, length), parts in taken.items():
         end = 0
         for position, tokens in sorted(parts):
@@ -297,6 +300,12 @@ def test_packing_keeps_every_token(spark):
         assert end <= length and not any(end <= s < length for s in sequence_packing.LENGTHS)
 
 
+def test_size_follows_from_the_parts_that_are_left():
+    """The shortest size that holds the longest part would leave the others to sequences of their own."""
+    assert sequence_packing.pack(np.array([251, 301, 401]))[2].tolist() == [1024]
+    assert sequence_packing.pack(np.array([401, 651, 851]))[2].tolist() == [2048]
+
+
 def test_top_inner_products_match_brute_force(spark):
     rng = np.random.default_rng(9)
     vectors = np.round(rng.normal(size=(400, 8)), 1).astype(np.float32)
@@ -333,6 +342,6 @@ def test_empty_tables(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     for result in (shingle_join.similar_components(docs), suffix_dedup.repeat_report(docs), secret_scan.secret_report(docs),
                    byte_bpe.round_trip(docs, path), corpus_lm.cross_entropy_difference(docs, labels),
-                   quality_rules.quality_verdicts(docs, labels), sequence_packing.pack_documents(docs),
+                   quality_rules.quality_verdicts(docs, labels), sequence_packing.pack_documents(docs, path),
                    language_id.identify_languages(docs, language_id.train_language_model(docs))):
         assert result.count() == 0

@@ -1,10 +1,10 @@
 """Judge URLs by host rules and, where none fits, by trust that flows over links between hosts.
 
 Rules name a host and the start of a path, such as ``example.com/en/``. A rule fits
-its host and all subdomains; the longest fitting rule decides. Hosts most of whose pages
-the rules allow seed a personalised PageRank along host links (trust). Hosts most of whose
-pages they block seed another against the links (distrust): who links to a blocked
-host is suspect. A page without a rule is blocked if its host's distrust exceeds its trust
+its host and all subdomains; the longest fitting rule decides. Hosts seed by their pages
+that a rule fits; the others say nothing about them. Where the rules allow most of these,
+the host seeds a personalised PageRank along host links (trust). Where they block most,
+it seeds another against the links (distrust): who links to a blocked host is suspect. A page without a rule is blocked if its host's distrust exceeds its trust
 by a threshold.
 
 Host links come from absolute links in the pages, and from each host to its parent
@@ -96,9 +96,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "p
     url = F.col(url_col)
     parts = pages.select(id_col, lower_ascii(url_part(url, 1)).alias("host"), url_part(url, 2).alias("path"))
     judged = parts.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
-    # A host seeds by as much as the pages with this verdict outnumber all its others.
+    # A host seeds by as much as the pages with this verdict outnumber those with the other.
     share = lambda verdict: F.greatest(F.lit(0.0), 2 * F.avg(F.when(F.col("fit.verdict") == verdict, 1.0).otherwise(0.0)) - 1)
-    seeds = judged.where("host != ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
+    seeds = judged.where("host != '' and fit is not null").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
     scores = propagate(host_links(pages, url_col, html_col), seeds)
     known = judged.join(scores, "host", "left").fillna(0.0, ["trust", "distrust"])
     suspect = F.when(F.col("distrust") - F.col("trust") > threshold, "block").otherwise("allow")

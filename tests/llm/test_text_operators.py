@@ -280,6 +280,17 @@ def test_hosts_that_link_to_blocked_hosts_are_distrusted(spark):
     assert got == {1: "block", 2: "block", 3: "allow"}
 
 
+def test_pages_without_a_rule_do_not_clear_a_blocked_host(spark):
+    urls = ["http://bad.net/es/1", "http://bad.net/a", "http://bad.net/b", "http://bad.net/c", "http://calm.net/a",
+            "http://fine.org/ok/1", "http://fine.org/a", "http://fine.org/b"]
+    link = '<a href="http://bad.net/">x</a>'
+    pages = spark.createDataFrame([(i, u, "") for i, u in enumerate(urls)] + [(8, "http://fan.org/", link)],
+                                  "page_id long, url string, html string")
+    rules = [*url_filter.RULES, ("fine.org/ok/", "allow")]
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, rules).collect()}
+    assert got == {i: "block" if i in (0, 1, 2, 3, 8) else "allow" for i in range(9)}
+
+
 def test_packing_keeps_every_token(spark):
     rng = random.Random(8)
     texts = [None, ""] + ["a " * rng.randrange(1500) for _ in range(200)] + ["b " * 9000]

@@ -3,7 +3,7 @@
 A text is the average of the embeddings of its overlapping byte trigrams and
 4-grams, hashed into a fixed number of rows; a linear layer and a softmax turn it
 into language probabilities. The model is trained in numpy by stochastic gradient
-descent on a bounded sample of labelled documents. A part of the sample is held
+descent on a sample of distinct texts, up to ``SAMPLE`` of each language. A part of the sample is held
 back to set the softmax temperature and the score under which a prediction is
 rejected. For prediction both layers fold into one table of a weight for each
 gram and language.
@@ -20,14 +20,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.textblocks import LOWER, Block, text_blocks
+from quarry.session import materialize
 
 UNKNOWN = "und"
 BITS = 13
-SAMPLE = 2000
+#: Distinct texts of each language that the model learns from.
+SAMPLE = 500
 LETTER = re.compile(r"[^\W\d_]")
 IS_LETTER = np.zeros(256, bool)
 IS_LETTER[65:91] = IS_LETTER[97:123] = True
@@ -71,9 +73,11 @@ def document_means(block: Block, table: np.ndarray) -> np.ndarray:
 
 
 def sample_features(docs: DataFrame, text_col: str, label_col: str, limit: int) -> tuple[np.ndarray, list[str]]:
-    """Gram shares of up to ``limit`` labelled texts, those with the least hashes, and their labels.
+    """Gram shares and labels of up to ``limit`` distinct texts of each label, those with the least hashes.
 
-    The hashes alone are ordered first, so only texts that are picked leave their partition.
+    The hashes alone are reduced and ordered first, so only texts that are picked leave their
+    partition. Hashes are spread evenly: where a label has many texts, those below a bound that
+    leaves about twice ``limit`` are ordered.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,8 +90,14 @@ def sample_features(docs: DataFrame, text_col: str, label_col: str, limit: int)
 
     labelled = (docs.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
                 .select(F.col(text_col).alias("text"), F.col(label_col).alias("label"), F.xxhash64(text_col).alias("hash")))
-    last = labelled.select("hash").orderBy("hash").limit(limit).agg(F.max("hash")).first()[0]
-    picked = labelled.where(F.col("hash") <= F.lit(last)).orderBy("hash", "label").limit(limit)
+    distinct = materialize(labelled.select("label", "hash").distinct())
+    sizes = distinct.groupBy("label").agg(F.count("*").alias("size"))
+    position = F.col("hash") / 2.0 ** 64 + 0.5
+    near = distinct.join(F.broadcast(sizes), "label").where(position * F.col("size") <= 2 * limit + 100)
+    least = Window.partitionBy("label").orderBy("hash")
+    chosen = near.withColumn("rank", F.row_number().over(least)).where(F.col("rank") <= limit).select("label", "hash")
+    picked = (labelled.join(F.broadcast(chosen), ["label", "hash"]).groupBy("label", "hash").agg(F.first("text").alias("text"))
+              .orderBy("hash", "label"))
     rows = picked.select("text", "label").mapInArrow(run, "label string, shares binary").collect()
     features = np.zeros((len(rows), 1 << BITS), np.float16)
     for i, row in enumerate(rows):
@@ -141,7 +151,7 @@ def fit(features: np.ndarray, labels: list[str], width: int = 16, epochs: int =
 
 
 def train_language_model(docs: DataFrame, text_col: str = "text", label_col: str = "lang", limit: int = SAMPLE) -> LanguageModel:
-    """Fit on at most ``limit`` labelled documents; rows without text or label are passed over."""
+    """Fit on at most ``limit`` distinct texts of each language; rows without text or label are passed over."""
     return fit(*sample_features(docs, text_col, label_col, limit))
 
 

@@ -191,6 +191,15 @@ def test_language_of_held_out_documents(spark, sf01):
     assert held.where("lang = lang_pred").count() >= 0.97 * held.count() > 0
 
 
+def test_sample_holds_distinct_texts_of_every_language(spark):
+    """Thousands of copies and a common language leave room for a rare one."""
+    texts = ["the same text"] * 3000 + [f"text number {i}" for i in range(3000)] + ["seltener Satz", "noch ein Satz"]
+    docs = frame(spark, texts, ["en"] * 6000 + ["de"] * 2)
+    features, labels = language_id.sample_features(docs, "text", "lang", 50)
+    assert (labels.count("en"), labels.count("de")) == (50, 2)
+    assert len(np.unique(features, axis=0)) == 52
+
+
 def test_texts_without_letters_are_undetermined(spark):
     docs = frame(spark, ["the cat", "le chat", "the dog", "le chien"] * 10, ["en", "fr"] * 20)
     model = language_id.train_language_model(docs)

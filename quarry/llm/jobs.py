@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (byte_bpe, corpus_lm, language_id, quality_rules, secret_scan, sequence_packing,
-                        shingle_join, suffix_dedup, topk_search, url_filter)
+                        shingle_join, suffix_dedup, topk_search, url_filter, warc)
+from quarry.session import fresh_run_dir
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -74,3 +75,10 @@ def near_copies(spark: SparkSession, source: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """What each document keeps once passages that occurred before are removed."""
     return suffix_dedup.repeat_report(table(spark, source, "documents"))
+
+
+def page_archives(spark: SparkSession, source: str) -> DataFrame:
+    """Write all pages to WARC archives and list what the archives hold, read back record by record."""
+    folder = fresh_run_dir(spark, "archives")
+    warc.write_archives(table(spark, source, "pages"), folder)
+    return warc.page_records(warc.read_archives(spark, folder))

@@ -39,3 +39,15 @@ def surrogate_keys(df: DataFrame, order: Sequence[str], key: str = "id",
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
     keyed = tagged.join(F.broadcast(offsets), "_part")
     return keyed.select((F.col("_offset") + F.col("_pos") + F.lit(start)).alias(key), *columns)
+
+
+def extend_keys(dimension: DataFrame, tuples: DataFrame, order: Sequence[str], key: str = "id") -> DataFrame:
+    """Rows for the ``tuples`` that ``dimension`` lacks, numbered after its greatest key.
+
+    ``order`` names the attributes, which both sides have; nulls equal nulls. Keys already given
+    out stay as they are, and tuples that are all known give no rows.
+    """
+    known = dimension.select(*[F.col(c).alias(f"_{c}") for c in order])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in order]
+    last = dimension.agg(F.max(key)).first()[0] or 0
+    return surrogate_keys(tuples.join(known, same, "left_anti"), order, key, start=last + 1)

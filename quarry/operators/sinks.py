@@ -33,7 +33,8 @@ def overwrite_table(df: DataFrame, path: str, name: str | None = None,
     Every build gets its own folder under ``path``. Results that were read
     from an earlier build stay readable, and a stop inside the write leaves
     the earlier build in place, because the name moves only once all files
-    are written.
+    are written. It moves in one step unless the columns have changed. To
+    change several tables together, see ``quarry.operators.publish``.
 
     ``files`` fixes the number of output files. The rows are shuffled into
     that many partitions right before the write, so the upstream plan keeps
@@ -45,11 +46,26 @@ def overwrite_table(df: DataFrame, path: str, name: str | None = None,
     out = df.repartition(files) if files else df
     out.write.format(fmt).save(build)
     if name is not None:
-        rebuild_layer(spark, [name])
-        spark.catalog.createTable(name, path=build, source=fmt)
+        name_build(spark, name, build, fmt)
     return spark.read.format(fmt).load(build)
 
 
+def name_build(spark: SparkSession, name: str, build: str, fmt: str) -> None:
+    """Let catalog table ``name`` stand for the files of ``build``.
+
+    A table with the same columns and format gets the new location, so its
+    name is never missing. Otherwise it is dropped and created.
+    """
+    if spark.catalog.tableExists(name):
+        columns = spark.read.format(fmt).load(build).dtypes
+        provider = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Provider'").first()
+        if spark.table(name).dtypes == columns and provider and provider["data_type"].lower() == fmt:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{build}'")
+            return
+    rebuild_layer(spark, [name])
+    spark.catalog.createTable(name, path=build, source=fmt)
+
+
 def land_as_format(df: DataFrame, path: str, fmt: str) -> None:
     """Write a batch to the new folder ``path`` as Parquet or JSON; an unknown format writes nothing."""
     check_format(fmt)

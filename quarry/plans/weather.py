@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import lookback_date
@@ -96,18 +96,23 @@ def flatten_history(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return dedupe_column_names(drop_columns(flat, "condition"))
 
 
-def place_dimension(docs: DataFrame) -> DataFrame:
-    """Distinct location tuples with ids 1..n in attribute order, nulls first.
+def place_tuples(docs: DataFrame) -> DataFrame:
+    """Distinct location tuples.
 
     Every document with a forecast has at least one silver row, so the places
     come from the documents and their days and hours are not read.
     """
     places = forecast_documents(docs).select(*[F.col(f"location.{s}").alias(d) for s, d in PLACE_ATTRS.items()])
-    return surrogate_keys(distinct_tuples(places, *PLACE_ATTRS.values()), list(PLACE_ATTRS.values()), key="id")
+    return distinct_tuples(places, *PLACE_ATTRS.values())
 
 
-def moon_dimension(docs: DataFrame) -> DataFrame:
-    """Distinct astro tuples with ids 1..n in attribute order, nulls first.
+def place_dimension(docs: DataFrame) -> DataFrame:
+    """Distinct location tuples with ids 1..n in attribute order, nulls first."""
+    return surrogate_keys(place_tuples(docs), list(PLACE_ATTRS.values()), key="id")
+
+
+def moon_tuples(docs: DataFrame) -> DataFrame:
+    """Distinct astro tuples.
 
     They are read from the forecast days; a document without days gives the
     tuple of nulls that its silver row holds.
@@ -115,7 +120,12 @@ def moon_dimension(docs: DataFrame) -> DataFrame:
     days = forecast_documents(docs).select(F.explode_outer("forecast.forecastday.astro").alias("a"))
     moons = days.select(*[F.col(f"a.{c}").alias(c) for c in MOON_ATTRS]) \
         .withColumn("moon_illumination", F.col("moon_illumination").cast("int"))
-    return surrogate_keys(distinct_tuples(moons, *MOON_ATTRS), list(MOON_ATTRS), key="id_moon")
+    return distinct_tuples(moons, *MOON_ATTRS)
+
+
+def moon_dimension(docs: DataFrame) -> DataFrame:
+    """Distinct astro tuples with ids 1..n in attribute order, nulls first."""
+    return surrogate_keys(moon_tuples(docs), list(MOON_ATTRS), key="id_moon")
 
 
 def weather_fact(silver: DataFrame, place: DataFrame, moon: DataFrame,
@@ -180,9 +190,33 @@ def request_plan(docs: DataFrame, run_date: dt.date = DEFAULT_RUN_DATE,
     """
     cities = docs.select(F.col("location.name").alias("city")).where("city IS NOT NULL").distinct()
     day = lookback_date(F.lit(run_date), lookback_days)
-    return cities.select("city", day.alias("request_date"),
-                         F.concat(F.lit(base + "q="), form_encode(F.col("city")),
-                                  F.lit("&dt="), day).alias("url"))
+    return cities.select("city", day.alias("request_date"), request_url(F.col("city"), day, base).alias("url"))
+
+
+def request_url(city: Column, day: Column, base: str) -> Column:
+    """History request for a city and a day (yyyy-MM-dd)."""
+    return F.concat(F.lit(base + "q="), form_encode(city), F.lit("&dt="), day)
+
+
+def backfill_plan(docs: DataFrame, base: str = DEFAULT_BASE) -> DataFrame:
+    """Requests for the days between a city's first and last landed day that are missing or incomplete.
+
+    A day is complete if one of the city's documents has it with 24 hours, so repeated fetches
+    never add a request. Days whose date is no calendar date are ignored.
+    """
+    days = forecast_documents(docs).where("location.name IS NOT NULL").select(
+        F.col("location.name").alias("city"), F.explode("forecast.forecastday").alias("d"))
+    text = F.col("d.date")
+    day = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), text.try_cast("date"))
+    landed = days.select("city", day.alias("day"), F.coalesce(F.size("d.hour") == 24, F.lit(False)).alias("whole")) \
+        .where("day IS NOT NULL").groupBy("city", "day").agg(F.bool_or("whole").alias("whole"))
+    spans = landed.groupBy("city").agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
+    due = spans.select("city", F.explode("days").alias("day")).join(landed, ["city", "day"], "left") \
+        .where("whole IS NULL OR NOT whole")
+    date = F.date_format("day", "yyyy-MM-dd")
+    return due.select("city", date.alias("request_date"),
+                      F.when(F.col("whole").isNull(), "missing").otherwise("incomplete").alias("reason"),
+                      request_url(F.col("city"), date, base).alias("url"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -292,6 +326,11 @@ def weather_request_plan(spark: SparkSession, source: str) -> DataFrame:
     return request_plan(_docs(spark, source))
 
 
+def weather_backfill_plan(spark: SparkSession, source: str) -> DataFrame:
+    """Requests for the days that the daily collection missed or got incomplete."""
+    return backfill_plan(_docs(spark, source))
+
+
 # ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over ``forecast_docs`` that state what the jobs return.
 
@@ -367,6 +406,23 @@ FROM (SELECT doc_id, fetched_at, location, unnest(forecast.forecastday) AS fd
 GROUP BY 1, 2 HAVING count(DISTINCT doc_id) > 1
 """
 
+BACKFILL_PLAN_SQL = f"""
+WITH days AS (
+  SELECT city, CAST(fd.date AS DATE) AS day, bool_or(coalesce(len(fd.hour) = 24, false)) AS whole
+  FROM (SELECT location.name AS city, unnest(forecast.forecastday) AS fd FROM forecast_docs
+        WHERE error IS NULL AND location.name IS NOT NULL)
+  WHERE regexp_matches(fd.date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') AND TRY_CAST(fd.date AS DATE) IS NOT NULL
+  GROUP BY 1, 2),
+due AS (
+  SELECT city, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM days GROUP BY city)
+SELECT due.city, strftime(due.day, '%Y-%m-%d') AS request_date,
+  CASE WHEN days.city IS NULL THEN 'missing' ELSE 'incomplete' END AS reason,
+  '{DEFAULT_BASE}q=' || replace(replace(url_encode(due.city), '%20', '+'), '%2A', '*')
+    || '&dt=' || strftime(due.day, '%Y-%m-%d') AS url
+FROM due LEFT JOIN days ON days.city = due.city AND days.day = due.day
+WHERE days.whole IS NULL OR NOT days.whole
+"""
+
 MONTHLY_CLIMATE_SQL = """
 WITH days AS (
   SELECT location, fetched_at, doc_id, unnest(forecast.forecastday) AS fd,

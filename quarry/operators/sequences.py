@@ -13,15 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def chunk_changes(samples: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str], value: str,
+def chunk_changes(rows: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str], value: str,
                   **figures: Column) -> DataFrame:
     """One row per key and chunk: first, last and changes of ``value`` in ``order``, and the aggregates ``figures``.
 
-    ``chunk`` must rise with the first column of ``order``. Samples without a chunk have no place in
+    ``chunk`` must rise with the first column of ``order``. Rows without a chunk have no place in
     the order; they count in the figures only, and their first, last and changes are null.
     """
     inside = Window.partitionBy(*keys, chunk).orderBy(*order)
-    stepped = samples.withColumn("_changed", F.col(value) != F.lag(value).over(inside))
+    stepped = rows.withColumn("_changed", F.col(value) != F.lag(value).over(inside))
     place, placed = F.struct(*order), F.col(chunk).isNotNull()
     return stepped.groupBy(*keys, chunk).agg(
         F.when(placed, F.min_by(value, place)).alias("first"), F.when(placed, F.max_by(value, place)).alias("last"),

@@ -23,7 +23,8 @@ from quarry.functions.payloads import payload_length, whole_number
 from quarry.functions.urls import query_param
 from quarry.operators.dedupe import dedupe_rows, distinct_keys, latest_per_key
 from quarry.operators.grid import key_product, with_shards
-from quarry.operators.merge import current_rows, merge_batch, table_exists
+from quarry.operators.landing import land_payloads, newest_payloads
+from quarry.operators.merge import current_rows, merge_batch
 from quarry.operators.sinks import overwrite_table
 from quarry.session import fresh_run_dir, materialize, table_path
 from quarry.sources.fetch import accepted, attempt_log, fetch_with_retry, final_attempts
@@ -72,18 +73,23 @@ def request_grid(drivers: DataFrame, sessions: DataFrame, base: str = DEFAULT_BA
                        url.alias("url"), label.alias("file_label"))
 
 
-def pending_requests(grid: DataFrame, logs: DataFrame, month: str) -> DataFrame:
-    """Grid requests with no car_data landing logged in ``month`` (exact text match)."""
+def pending_requests(grid: DataFrame, logs: DataFrame, month: str | None) -> DataFrame:
+    """Grid requests with no car_data landing logged in ``month`` (exact text match); all of them without a month."""
+    if month is None:
+        return grid
     landed = logs.where((F.col("dimension") == "car_data") & F.col("created").startswith(month)) \
         .select("url").distinct()
     return grid.join(landed, "url", "left_anti").select(*grid.columns)
 
 
+def created_month(created: Column) -> Column:
+    """Month (yyyy-MM) of a log line's time; null where that does not parse."""
+    return F.date_format(parse_created(created), dates.MONTH)
+
+
 def latest_log_month(logs: DataFrame) -> str | None:
-    """Month of the newest car_data landing line (the collector's current month)."""
-    row = logs.where(F.col("dimension") == "car_data") \
-        .agg(F.max(F.substring("created", 1, 7))).first()
-    return row[0] if row else None
+    """Month of the newest car_data landing line (the collector's current month), null without a readable time."""
+    return logs.where(F.col("dimension") == "car_data").agg(F.max(created_month(F.col("created")))).first()[0]
 
 
 # ---------------------------------------------------------------- rosters
@@ -261,7 +267,7 @@ def race_request_grid(spark: SparkSession, source: str) -> DataFrame:
 def race_pending_requests(spark: SparkSession, source: str, month: str | None = None) -> DataFrame:
     """Grid requests not landed in ``month`` (default: the newest month in the log)."""
     logs = _read(spark, source, "load_logs")
-    month = month or latest_log_month(logs) or ""
+    month = month or latest_log_month(logs)
     grid = request_grid(_read(spark, source, "race_drivers"), _read(spark, source, "race_sessions"))
     return pending_requests(grid, logs, month)
 
@@ -324,11 +330,12 @@ def race_load_log_typed(spark: SparkSession, source: str) -> DataFrame:
 
     The whole log is merged first, then the newest month once more, as a
     rerun of its collection does: only that month's requests are replaced.
+    Lines without a readable time belong to no month that could be rerun.
     """
     logs = _read(spark, source, "load_logs")
     path = fresh_run_dir(spark, "load-log")
     merge_load_log(path, logs, 0)
-    merge_load_log(path, logs.where(F.col("created").startswith(latest_log_month(logs) or "")), 1)
+    merge_load_log(path, logs.where(created_month(F.col("created")) == F.lit(latest_log_month(logs))), 1)
     return current_rows(spark, path, LOG_KEYS)
 
 
@@ -473,7 +480,8 @@ FROM (SELECT DISTINCT driver_number FROM race_drivers WHERE driver_number IS NOT
 PENDING_REQUESTS_SQL = f"""
 SELECT * FROM ({REQUEST_GRID_SQL}) WHERE url NOT IN (
   SELECT url FROM load_logs WHERE dimension = 'car_data' AND url IS NOT NULL
-    AND starts_with(created, (SELECT max(substr(created, 1, 7)) FROM load_logs WHERE dimension = 'car_data')))
+    AND starts_with(created, (SELECT strftime(max(TRY_CAST(created AS TIMESTAMP)), '%Y-%m') FROM load_logs
+      WHERE dimension = 'car_data' AND regexp_matches(created, '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}$'))))
 """
 
 SESSION_ROSTER_SQL = """
@@ -584,7 +592,7 @@ def export_raw_arrays(spark: SparkSession, raw_path: str, json_root: str) -> Non
     This is the raw layout the silver promotion scans (``promote_json``):
     one line per request and month, partitioned by month.
     """
-    raw = current_rows(spark, raw_path, LOG_KEYS)
+    raw = newest_payloads(spark, raw_path, LOG_KEYS)
     lines = raw.select(F.regexp_replace("body", r"[\r\n]+", " ").alias("value"), "dimension", "landed_month")
     lines.write.partitionBy("dimension", "landed_month").text(json_root)
 
@@ -625,7 +633,7 @@ def land_responses(responses: DataFrame, dimension: str, run_ts,
     ok = responses.where(accepted(F.col("status"))).select(
         F.lit(dimension).alias("dimension"), "url", "file_label", "body", F.lit(month).alias("landed_month"))
     ok = materialize(ok)
-    merge_batch(raw_path, ok, run_number(run_ts))
+    land_payloads(raw_path, ok, run_number(run_ts))
     log = ok.select(
         F.lit(PROJECT).alias("project"), "dimension", "url",
         F.concat(F.lit(f"/landing/{PROJECT}/{dimension}/{dimension}"), "file_label", F.lit(f"_{month}.json"))
@@ -637,9 +645,7 @@ def land_responses(responses: DataFrame, dimension: str, run_ts,
 
 def landed_records(spark: SparkSession, raw_path: str, dimension: str, fields: str) -> DataFrame:
     """Records of a landed dataset: array payloads exploded under a narrow schema."""
-    if not table_exists(spark, raw_path):
-        return spark.createDataFrame([], fields)
-    raw = current_rows(spark, raw_path, LOG_KEYS).where(F.col("dimension") == dimension)
+    raw = newest_payloads(spark, raw_path, LOG_KEYS, f"dimension = '{dimension}'")
     return raw.select(F.explode(F.from_json("body", f"array<struct<{fields}>>")).alias("r")).select("r.*")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from quarry.operators.landing import landing_table, land_payloads, newest_payloads
 from quarry.operators.merge import compact, current_rows, merge_batch
 from quarry.plans import creatures, race
 from quarry.session import fresh_run_dir
@@ -113,3 +114,39 @@ def test_period_replacement_matches_a_plain_model(spark):
         model.update(batch)
         got = {(r.dimension, r.url, r.month): r.v for r in current_rows(spark, path, ["dimension", "url", "month"]).collect()}
         assert got == model
+
+
+def test_newest_payloads_are_read_in_place(spark):
+    path = fresh_run_dir(spark, "payloads")
+    schema = "dimension STRING, url STRING, body STRING"
+    first = spark.createDataFrame([("a", "u1", "old"), ("a", "u2", "kept"), ("b", "u1", "other"), (None, "u1", "x")], schema)
+    again = spark.createDataFrame([("a", "u1", "new"), (None, "u1", "y")], schema)
+    land_payloads(path, first, 1, buckets=4)
+    for _ in range(2):  # landed twice, as after a stop
+        land_payloads(path, again, 2)
+    keys = ["dimension", "url"]
+    want = [("a", "u1", "new"), ("a", "u2", "kept"), ("b", "u1", "other"), (None, "u1", "y")]
+    assert sorted(map(tuple, newest_payloads(spark, path, keys).collect()), key=str) == sorted(want, key=str)
+    assert [r.body for r in newest_payloads(spark, path, keys, "dimension = 'b'").collect()] == ["other"]
+
+    spark.sql(f"DROP TABLE {landing_table(spark, path)}")  # as in a new session, which finds only the files
+    found = newest_payloads(spark, path, keys)
+    assert found.count() == 4
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "body" in line]
+    assert len(exchanges) == 2 and len(scans) == 1 and "Bucketed: true" in scans[0]
+
+
+def test_log_lines_without_a_readable_time(spark, tmp_path):
+    """Made-up log: such lines keep their best line per request and never become the current month."""
+    lines = [("race", "car_data", "u1", "p", "n/a", "9"), ("race", "car_data", "u1", "p", "soon", "3"),
+             ("race", "car_data", "u2", "p", "2024-05-01 10:00:00", "4"), ("race", "car_data", "u2", "p", "2024-05-02 10:00:00", "2")]
+    logs = spark.createDataFrame(lines, "project STRING, dimension STRING, url STRING, path STRING, created STRING, total_rows STRING")
+    logs.write.parquet(f"{tmp_path}/load_logs.parquet")
+    got = {(r.url, r.landed_month): r.total_rows for r in race.race_load_log_typed(spark, str(tmp_path)).collect()}
+    assert got == {("u1", None): 9, ("u2", "2024-05"): 2}
+    assert race.latest_log_month(logs) == "2024-05"
+    grid = spark.createDataFrame([("u1",), ("u2",)], "url STRING")
+    assert [r.url for r in race.pending_requests(grid, logs, race.latest_log_month(logs)).collect()] == ["u1"]
+    assert race.pending_requests(grid, logs, race.latest_log_month(logs.where("url = 'u1'"))).count() == 2

@@ -83,14 +83,16 @@ class _TreeBuilder(HTMLParser):
         self.stack = [self.root]
         self.order: list[_Node] = []
 
-    def _close(self, tag: str, boundaries: set) -> None:
+    def _close(self, tag: str, boundaries: set) -> bool:
+        """Close the nearest open ``tag`` within ``boundaries``; false if there is none."""
         for i in range(len(self.stack) - 1, 0, -1):
             t = self.stack[i].tag
             if t == tag:
                 del self.stack[i:]
-                return
+                return True
             if t in boundaries:
-                return
+                break
+        return False
 
     def _open(self, tag: str, attrs, push: bool) -> None:
         if tag in _CLOSES_P:
@@ -110,6 +112,11 @@ class _TreeBuilder(HTMLParser):
         self._open(tag, attrs, push=False)
 
     def handle_endtag(self, tag):
+        if tag == "p":
+            # The HTML standard makes an empty paragraph of an end tag that closes none.
+            if not self._close("p", _SCOPE):
+                self._open("p", (), push=False)
+            return
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 del self.stack[i:]

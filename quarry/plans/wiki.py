@@ -11,11 +11,12 @@ and a quarantine report from the parsed parts with Spark expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.html import DEFAULT_CONTAINER, page_parts
 from quarry.functions.text import name_from_url, split_key_value, url_last_segment
+from quarry.functions.urls import resolve_reference
 from quarry.operators.dedupe import latest_per_key
 from quarry.operators.nested import dedupe_column_names
 from quarry.operators.partitioning import spread
@@ -26,6 +27,8 @@ from quarry.sources.tables import read_landed
 CORE_LABELS = {"full_name": "Nome completo", "age": "Idade", "status": "Status",
                "first_appearance": "Primeira aparição"}
 DEFAULT_LABEL = "de nascimento"
+
+
 def parsed_pages(pages: DataFrame, container_class: str = DEFAULT_CONTAINER) -> DataFrame:
     """Successful pages with their parsed parts in column ``doc``.
 
@@ -155,6 +158,44 @@ def character_table(pages: DataFrame, container_class: str = DEFAULT_CONTAINER)
     return dedupe_column_names(wide)
 
 
+def crawl_plan(pages: DataFrame, container_class: str = DEFAULT_CONTAINER) -> DataFrame:
+    """Linked addresses that were never fetched successfully, with the pages that link to them and past fetches.
+
+    Links are resolved against the page that holds them and lose their fragment. Equal links of a
+    page are folded before anything is shuffled.
+    """
+    hrefs = parsed_pages(pages, container_class).select("url", F.explode(F.array_distinct("doc.links")).alias("href"))
+    href = F.regexp_replace("href", r"^\s+|\s+$", "")
+    links = hrefs.select(F.regexp_replace(resolve_reference(F.col("url"), href), "(?s)#.*$", "").alias("link"), "url")
+    wanted = links.where(F.col("link").rlike("(?i)^https?://")).distinct() \
+        .groupBy(F.col("link").alias("url")).agg(F.count(F.lit(1)).alias("linked_from"))
+    fetched = (F.col("status") == 200) & F.col("html").isNotNull()
+    past = pages.groupBy("url").agg(F.count(F.lit(1)).alias("fetches"), F.count_if(fetched).alias("_good"),
+                                    F.max_by("status", F.struct("fetched_at", "page_id")).alias("last_status"))
+    return wanted.join(past, "url", "left").where("_good IS NULL OR _good = 0").select(
+        "url", "linked_from", F.coalesce("fetches", F.lit(0)).cast("bigint").alias("fetches"), "last_status")
+
+
+def title_cast(pages: DataFrame, container_class: str = DEFAULT_CONTAINER) -> DataFrame:
+    """Who appears in each title and who makes a first appearance there, both by name.
+
+    Of a character fetched several times the newest usable page counts.
+    """
+    core = character_core(parsed_pages(pages, container_class)).join(pages.select("page_id", "fetched_at"), "page_id")
+    newest = latest_per_key(core.select("link", "name", "first_appearance", "appearances", "fetched_at", "page_id"),
+                            ["link"], ["fetched_at", "page_id"])
+    first = F.struct(F.col("first_appearance").alias("title"), F.lit(True).alias("debut"))
+    listed = F.transform(F.coalesce("appearances", F.array().cast("array<string>")),
+                         lambda t: F.struct(t.alias("title"), F.lit(False).alias("debut")))
+    named = newest.select("name", F.explode(F.array_append(listed, first)).alias("t")).select(
+        "name", F.regexp_replace("t.title", r"(?U)^\s+|\s+$", "").alias("title"), "t.debut")
+
+    def names(condition: str) -> Column:
+        return F.array_sort(F.collect_set(F.when(F.expr(condition), F.col("name"))))
+
+    return named.where("title != ''").groupBy("title").agg(names("NOT debut").alias("characters"), names("debut").alias("debuts"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def _pages(spark: SparkSession, source: str) -> DataFrame:
@@ -202,6 +243,16 @@ def wiki_label_filled(spark: SparkSession, source: str) -> DataFrame:
     return label_filled(parsed_pages(_pages(spark, source)))
 
 
+def wiki_crawl_plan(spark: SparkSession, source: str) -> DataFrame:
+    """Pages to fetch next: linked from fetched pages and not yet fetched themselves."""
+    return crawl_plan(_pages(spark, source))
+
+
+def wiki_title_cast(spark: SparkSession, source: str) -> DataFrame:
+    """Characters and first appearances of every title."""
+    return title_cast(_pages(spark, source))
+
+
 def wiki_character_table(spark: SparkSession, source: str) -> DataFrame:
     """Wide character table, one row per discovered link, written as Parquet."""
     path = table_path(spark, source, "gold", "wiki_character_table")

@@ -22,7 +22,7 @@ then paired with others, and only where list positions leave similarity possible
 
 Texts without words have an empty set and no links. Texts with fewer words than a shingle
 have one, the whole sequence. Rows with a null id are returned without a component and
-take no part. Rows that repeat an id are judged by their own text.
+take no part. Rows that repeat an id count as linked, each by the links of all.
 """
 
 from __future__ import annotations
@@ -38,12 +38,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.graph import components
-from quarry.llm.joins import join_counted, written
+from quarry.llm.joins import free_name, join_counted, written
 from quarry.llm.tables import packed, summed
 from quarry.llm.textblocks import BASE, find_words, mix, sequence_hashes, text_blocks, word_hashes
 from quarry.session import materialize
 
 CELL_BITS = 20
+SKETCH_BITS = 1024
 GROUP_ROWS = 5_000
 _U = np.uint64
 
@@ -147,14 +148,23 @@ def subset_hashes(shingles: np.ndarray, lacking: int) -> np.ndarray:
     return mix(np.concatenate(kept))
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """A fixed bitmap in which every shingle flips one bit, as whole numbers of 64 bits."""
+    odd = np.bincount((shingles & _U(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(_U)
+
+
 def describe_sets(docs: DataFrame, counts: np.ndarray, boundary: int, like: Likeness, id_col: str, text_col: str) -> DataFrame:
-    """(id, n, print_a, print_b, subsets, rarest): size, fingerprint and keys of each document's set."""
+    """(id, n, print_a, print_b, subsets, rarest, sketch): size, fingerprint and keys of each document's set.
+
+    Only sets that enter lists have a sketch.
+    """
     held = docs.sparkSession.sparkContext.broadcast(counts.astype(np.float32))  # fixed by CELL_BITS
     nothing, smallest = np.zeros(0, _U), like.boundaries()[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, first, second, subsets, rarest = [], [], [], [], []
+            size, first, second, subsets, rarest, sketches = [], [], [], [], [], []
             for shingles in shingle_sets(batch.column(1), like.words):
                 n = len(shingles)
                 size.append(n)
@@ -164,18 +174,20 @@ def describe_sets(docs: DataFrame, counts: np.ndarray, boundary: int, like: Like
                 if like.whole * n >= like.part * (boundary + 1):
                     frequency = held.value[shingles >> _U(64 - CELL_BITS)]
                     rarest.append(shingles[np.argsort(frequency, kind="stable")[:like.lacking(n) + 1]])
+                    sketches.append(sketch(shingles))
                 else:
                     rarest.append(nothing)
+                    sketches.append(nothing)
             if size:
                 lists = [pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum([len(k) for k in keys])]), pa.int32()),
-                                                  pa.array(np.concatenate(keys).view(np.int64))) for keys in (subsets, rarest)]
+                                                  pa.array(np.concatenate(keys).view(np.int64))) for keys in (subsets, rarest, sketches)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(size, pa.int64()), pa.array(np.array(first).view(np.int64)),
                      pa.array(np.array(second).view(np.int64)), *lists],
-                    ["id", "n", "print_a", "print_b", "subsets", "rarest"])
+                    ["id", "n", "print_a", "print_b", "subsets", "rarest", "sketch"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(
-        run, "id bigint, n bigint, print_a bigint, print_b bigint, subsets array<bigint>, rarest array<bigint>")
+        run, "id bigint, n bigint, print_a bigint, print_b bigint, subsets array<bigint>, rarest array<bigint>, sketch array<bigint>")
 
 
 def shared_keys(members: DataFrame) -> DataFrame:
@@ -185,6 +197,18 @@ def shared_keys(members: DataFrame) -> DataFrame:
     return members.join(pivots, "key")
 
 
+def plausible(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
+    """``pairs`` (a, b) without those whose sketches differ in more bits than similar sets can differ in shingles.
+
+    Two sets differ in at least as many shingles as their sketches in bits, so no similar pair is lost.
+    """
+    for side in ("a", "b"):
+        own = sets.where("size(sketch) > 0").select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
+        pairs = pairs.join(own, side)
+    bits = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return pairs.where((like.whole + like.part) * bits <= (like.whole - like.part) * (F.col("n_a") + F.col("n_b"))).select("a", "b").distinct()
+
+
 def compare_sets(docs: DataFrame, pairs: DataFrame, like: Likeness, id_col: str, text_col: str) -> DataFrame:
     """Those of the ``pairs`` (a, b) whose sets are similar.
 
@@ -250,6 +274,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lists = materialize(shared_keys(single.select("id", "n", F.posexplode("rarest").alias("lead", "key"))))
     to_pivot = lists.where("id != pivot.id and " + like.compatible("n", "lead", "pivot.n", "pivot.lead")).select(
         F.col("id").alias("a"), F.col("pivot.id").alias("b")).distinct()
+    to_pivot = materialize(plausible(to_pivot, single, like))
     links = materialize(small_links.union(compare_sets(docs, to_pivot, like, id_col, text_col)).distinct())
 
     # What is still apart from its pivot may be similar to another member of the list.
@@ -264,7 +289,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             .where("component != other_component and (not other_apart or id < other_id) and "
                    + like.compatible("n", "lead", "other_n", "other_lead"))
             .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
-    more = materialize(compare_sets(docs, materialize(rest), like, id_col, text_col))
+    more = materialize(compare_sets(docs, materialize(plausible(rest, single, like)), like, id_col, text_col))
     if not more.isEmpty():
         found = components(links.union(more))
 
@@ -278,6 +303,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3,
                      similarity: float = 0.9) -> DataFrame:
     """The rows of ``docs`` without those linked to a document with a smaller id. Rows with a null id stay."""
+    copy = free_name(docs, "copy_of_another")
     copies = materialize(similar_components(docs, id_col, text_col, words, similarity).where(f"{id_col} != component_id")
-                         .select(F.col(id_col).alias("_copy")).distinct())
-    return join_counted(docs, copies, F.col(id_col).cast("long") == F.col("_copy"), "left_anti")
+                         .select(F.col(id_col).alias(copy)).distinct())
+    return join_counted(docs, copies, F.col(id_col).cast("long") == F.col(copy), "left_anti")

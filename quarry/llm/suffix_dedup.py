@@ -28,13 +28,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.joins import join_counted, written
+from quarry.llm.joins import free_name, join_counted, written
 from quarry.llm.textblocks import Block, mix, prefix_hashes, span_hashes, text_blocks
 from quarry.session import materialize
 
 WINDOW, GRAM = 100, 24
-SHARD_BYTES = 1 << 20
-SHARD_SEGMENTS = 20_000
+#: A shard takes whole anchors up to the first size, and no anchor brings more than so many segments.
+SHARD_BYTES = 1 << 19
+SHARD_SEGMENTS = 4_000
 MARKED_SEGMENTS = 100_000
 _U = np.uint64
 _PLACE = _U((1 << 28) - 1)
@@ -379,8 +380,9 @@ def cut_spans(data: bytes, spans: list[dict] | None) -> bytes:
 
 def _apply(docs: DataFrame, id_col: str, text_col: str, schema: str, make: Callable) -> DataFrame:
     """Give ``make`` each batch of docs with its removed spans as the last column."""
-    spans = repeated_spans(docs, id_col, text_col).withColumnsRenamed({"id": "_id", "spans": "_spans"})
-    joined = join_counted(docs, spans, F.col(id_col).cast("long") == F.col("_id"), "left").drop("_id")
+    key, removed = free_name(docs, "removed_from"), free_name(docs, "removed_spans")
+    spans = repeated_spans(docs, id_col, text_col).withColumnsRenamed({"id": key, "spans": removed})
+    joined = join_counted(docs, spans, F.col(id_col).cast("long") == F.col(key), "left").drop(key)
     return joined.mapInArrow(make, schema)
 
 

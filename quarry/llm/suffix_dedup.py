@@ -34,8 +34,8 @@ from quarry.session import materialize
 
 WINDOW, GRAM = 100, 24
 #: A shard takes whole anchors up to the first size, and no anchor brings more than so many segments.
-SHARD_BYTES = 1 << 19
-SHARD_SEGMENTS = 4_000
+SHARD_BYTES = 1 << 18
+SHARD_SEGMENTS = 2_000
 MARKED_SEGMENTS = 100_000
 _U = np.uint64
 _PLACE = _U((1 << 28) - 1)

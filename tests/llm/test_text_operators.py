@@ -365,3 +365,14 @@ def test_empty_tables(spark):
                    quality_rules.quality_verdicts(docs, labels), sequence_packing.pack_documents(docs, path),
                    language_id.identify_languages(docs, language_id.train_language_model(docs))):
         assert result.count() == 0
+
+
+def test_columns_may_have_any_names(spark):
+    """Two equal texts; the other columns are named like those the operators add."""
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(i, text, 1, 2, 3, 4) for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id int, removed_from int, removed_spans int, copy_of_another int")
+    assert [r.doc_id for r in shingle_join.keep_one_of_each(docs).collect()] == [0]
+    cut = suffix_dedup.remove_repeats(docs)
+    assert cut.columns == docs.columns
+    assert sorted((r.doc_id, r.text == text, r.text == "", r.removed_spans) for r in cut.collect()) == [(0, True, False, 3), (1, False, True, 3)]

@@ -23,6 +23,8 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from quarry.llm.textblocks import in_slices
+
 KINDS = ("assign", "access", "hex", "entropy")
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -146,7 +148,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in scan_text(text)]
                      for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(span))], ["id", "secrets"])
@@ -172,7 +174,7 @@ def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     place = docs.columns.index(text_col)
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = pa.array([redact(t) for t in batch.column(place).to_pylist()], batch.schema.field(place).type)
             yield pa.RecordBatch.from_arrays([texts if i == place else c for i, c in enumerate(batch.columns)],
                                              schema=batch.schema)

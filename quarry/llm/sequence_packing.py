@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from quarry.llm.byte_bpe import count_tokens
+from quarry.llm.textblocks import in_slices
 
 LENGTHS = (512, 1024, 2048, 4096)
 GROUP = 500_000
@@ -99,10 +100,9 @@ def pack_documents(docs: DataFrame, ranks_path: str, sizes: Sequence[int] = LENG
         ids: list[pa.Array] = []
         tokens: list[np.ndarray] = []
         count = counter()
-        for batch in batches:
-            if len(batch):
-                ids.append(batch.column(0))
-                tokens.append(count(batch.column(1).to_pylist()) + 1)
+        for batch in in_slices(batches):
+            ids.append(batch.column(0).take(pa.array(range(len(batch)))))  # a copy, which doesn't hold on to the texts
+            tokens.append(count(batch.column(1).to_pylist()) + 1)
             if sum(map(len, ids)) >= GROUP:
                 packed, first = flush(ids, tokens, first)
                 yield packed

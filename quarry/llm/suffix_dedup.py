@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.joins import free_name, join_counted, written
-from quarry.llm.textblocks import Block, mix, prefix_hashes, span_hashes, text_blocks
+from quarry.llm.textblocks import Block, in_slices, mix, prefix_hashes, span_hashes, text_blocks
 from quarry.session import materialize
 
 WINDOW, GRAM = 100, 24
@@ -253,7 +253,7 @@ def compare_segments(texts: DataFrame, open_: DataFrame) -> DataFrame:
     dealt = open_.join(parts, "anchor", "left").fillna(1, ["parts"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for text, key, wanted in zip(*(column.to_pylist() for column in batch.columns)):
                 data = text.encode()
@@ -391,7 +391,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     place = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = [cut_spans(text.encode(), spans).decode(errors="ignore") if spans else text
                      for text, spans in zip(batch.column(place).to_pylist(), batch.column(len(batch.columns) - 1).to_pylist())]
             columns = batch.columns[:-1]
@@ -406,7 +406,7 @@ def repeat_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     docs = docs.select(id_col, text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 data = (text or "").encode()

@@ -59,6 +59,13 @@ class Block(NamedTuple):
     offsets: np.ndarray
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in short batches, so few texts are unpacked into Python objects at once."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
     """Split a string column into blocks of about ``limit`` bytes of whole texts."""
     if not len(column):

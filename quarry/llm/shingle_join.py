@@ -217,7 +217,7 @@ def compare_sets(docs: DataFrame, pairs: DataFrame, like: Likeness, id_col: str,
     """
     parts = pairs.groupBy("b").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
     dealt = pairs.join(parts, "b").withColumn("part", F.pmod(F.hash("a"), "parts"))
-    wanted = materialize(dealt.select(F.col("a").alias("id"), "b", "part", F.lit(1).alias("member")).union(
+    wanted = written(dealt.select(F.col("a").alias("id"), "b", "part", F.lit(1).alias("member")).union(
         parts.select("b", "b", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), F.lit(0))))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     asked = join_counted(texts, wanted, "id", "inner").select("text", "id", "b", "part", "member")
@@ -271,7 +271,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     small_links = subsets.where(f"id != pivot.id and {like.part} * (lead + pivot.lead) <= {like.whole - like.part} * (n - lead)").select(
         F.col("id").alias("a"), F.col("pivot.id").alias("b"))
 
-    lists = materialize(shared_keys(single.select("id", "n", F.posexplode("rarest").alias("lead", "key"))))
+    lists = written(shared_keys(single.select("id", "n", F.posexplode("rarest").alias("lead", "key"))))
     to_pivot = lists.where("id != pivot.id and " + like.compatible("n", "lead", "pivot.n", "pivot.lead")).select(
         F.col("id").alias("a"), F.col("pivot.id").alias("b")).distinct()
     to_pivot = materialize(plausible(to_pivot, single, like))
@@ -283,7 +283,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         found.select(F.col("id").alias(column), F.col("component").alias(name)), column, "left").withColumn(
         name, F.coalesce(name, column))
     placed = label(label(lists.withColumn("pivot_id", F.col("pivot.id")), "id", "component"), "pivot_id", "pivot_component")
-    placed = materialize(placed.select("key", "id", "n", "lead", "component", (F.col("component") != F.col("pivot_component")).alias("apart")))
+    placed = written(placed.select("key", "id", "n", "lead", "component", (F.col("component") != F.col("pivot_component")).alias("apart")))
     other = placed.select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "lead", "component", "apart")))
     rest = (placed.where("apart").join(other, "key")
             .where("component != other_component and (not other_apart or id < other_id) and "

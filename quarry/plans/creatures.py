@@ -106,17 +106,37 @@ def stats_wide(details: DataFrame) -> DataFrame:
     name (with '-' read as '_') equals it; the lookup runs on the array inside
     each row, with no shuffle or pivot.
     """
-    cur = current_details(details.select("id", "date_ingestion", "stats"))
+    return stats_of(current_details(details.select("id", "date_ingestion", "stats")))
 
+
+def stats_of(newest: DataFrame, *keep: str | Column) -> DataFrame:
+    """The id, the columns in ``keep``, one column per statistic and their total, for each document."""
     def stat(name: str):
         hits = F.filter("stats", lambda s: F.regexp_replace(s["stat"]["name"], "-", "_") == name)
         return F.try_element_at(hits, F.lit(-1))["base_stat"].alias(name)
 
-    wide = cur.select("id", *[stat(n) for n in STAT_NAMES])
+    wide = newest.select("id", *keep, *[stat(n) for n in STAT_NAMES])
     total = sum((F.col(n) for n in STAT_NAMES[1:]), F.col(STAT_NAMES[0]))
     return wide.withColumn("total", total)
 
 
+def type_profile(details: DataFrame) -> DataFrame:
+    """Number, mean statistics and strongest members of each type, from the newest documents.
+
+    Only the strongest are gathered by name: the greatest total of each type is found first.
+    """
+    newest = current_details(details.select("id", "date_ingestion", "name", "types", "stats"))
+    members = stats_of(newest, "name", F.array_distinct(F.transform("types", lambda t: t["type"]["name"])).alias("types"))
+    rows = members.withColumn("type_name", F.explode("types")).where("type_name IS NOT NULL")
+    figures = rows.groupBy("type_name").agg(
+        F.count(F.lit(1)).alias("creatures"), *[F.avg(n).alias(f"avg_{n}") for n in STAT_NAMES], F.max("total").alias("max_total"))
+    best = figures.select(F.col("type_name").alias("_type"), F.col("max_total").alias("_total"))
+    strongest = rows.join(best, (F.col("type_name") == F.col("_type")) & (F.col("total") == F.col("_total"))) \
+        .groupBy("type_name").agg(F.sort_array(F.collect_list("name")).alias("strongest"))
+    return figures.join(strongest, "type_name", "left") \
+        .withColumn("strongest", F.coalesce("strongest", F.array().cast("array<string>")))
+
+
 def name_titles(pages: DataFrame) -> DataFrame:
     """Distinct entity names with display titles."""
     names = list_entries(pages).select("name").where(F.col("name").isNotNull()).distinct()
@@ -324,6 +344,11 @@ def creature_stats_wide(spark: SparkSession, source: str) -> DataFrame:
     return stats_wide(_details(spark, source))
 
 
+def creature_type_profile(spark: SparkSession, source: str) -> DataFrame:
+    """How many creatures each type has, how strong they are, and the strongest of them."""
+    return type_profile(_details(spark, source))
+
+
 def creature_name_titles(spark: SparkSession, source: str) -> DataFrame:
     """Display titles of every listed entity name."""
     return name_titles(_pages(spark, source))
@@ -411,6 +436,15 @@ STATS_WIDE_SQL = "SELECT *, " + " + ".join(STAT_NAMES) + " AS total FROM (SELECT
     f"list_filter(stats, lambda s: replace(s.stat.name, '-', '_') = '{n}')[-1].base_stat AS {n}"
     for n in STAT_NAMES) + f" FROM {_CURRENT_DETAILS_SQL})"
 
+TYPE_PROFILE_SQL = f"""
+WITH m AS (SELECT t.type_name, d.name, s.* FROM (SELECT DISTINCT id, type_name FROM ({ENTITY_TYPES_SQL})) t
+  JOIN ({CURRENT_DETAILS_SQL}) d ON d.id = t.id JOIN ({STATS_WIDE_SQL}) s ON s.id = t.id WHERE t.type_name IS NOT NULL),
+b AS (SELECT type_name, max(total) AS best FROM m GROUP BY type_name)
+SELECT m.type_name, count(*) AS creatures, {", ".join(f"avg({n}) AS avg_{n}" for n in STAT_NAMES)}, max(total) AS max_total,
+  coalesce(list_sort(list(m.name) FILTER (WHERE m.total = b.best)), []) AS strongest
+FROM m JOIN b ON b.type_name = m.type_name GROUP BY m.type_name
+"""
+
 NAME_TITLES_SQL = f"""
 SELECT name, array_to_string(list_transform(
     regexp_extract_all(replace(name, '-', ' '), '(\\p{{L}}+|\\P{{L}}+)'),

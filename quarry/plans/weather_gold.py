@@ -52,14 +52,19 @@ def extend_star(spark: SparkSession, root: str, docs: DataFrame) -> Edition:
     return draft.publish()
 
 
-def publish_star_of_silver(spark: SparkSession, root: str, silver: DataFrame) -> Edition:
-    """Build the three gold tables from the rows of the silver table and publish them together."""
-    draft = Draft(spark, root)
+def draft_star_of_silver(draft: Draft, silver: DataFrame) -> None:
+    """Build the three gold tables of ``draft`` from the rows of the silver table."""
     places = silver.select(*[F.col(s).alias(d) for s, d in weather.PLACE_ATTRS.items()])
     moons = silver.select(*MOON_KEY).withColumn("moon_illumination", F.col("moon_illumination").cast("int"))
     place = draft.replace(PLACE, surrogate_keys(distinct_tuples(places, *PLACE_KEY), PLACE_KEY, "id"))
     moon = draft.replace(MOON, surrogate_keys(distinct_tuples(moons, *MOON_KEY), MOON_KEY, "id_moon"))
     draft.replace(FACT, weather.weather_fact(silver, place, moon))
+
+
+def publish_star_of_silver(spark: SparkSession, root: str, silver: DataFrame) -> Edition:
+    """Build the three gold tables from the rows of the silver table and publish them together."""
+    draft = Draft(spark, root)
+    draft_star_of_silver(draft, silver)
     return draft.publish()
 
 

@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import instant, utc_minute
-from quarry.functions.payloads import json_items, whole_number
+from quarry.functions.payloads import whole_number
 from quarry.plans import feeds, weather
 from quarry.plans.creatures import latest_entities
 from quarry.plans.race import TELEMETRY_COLUMNS
 from quarry.session import fresh_run_dir
-from quarry.operators.dedupe import latest_per_key
 from quarry.operators.merge import current_rows, merge_batch
 from quarry.streaming.upsert import landed_stream, run_until_caught_up
 
@@ -175,16 +174,9 @@ def stream_creature_latest(spark: SparkSession, source: str) -> DataFrame:
 
 def feed_items_stream(pages: DataFrame, target: str, checkpoint: str) -> None:
     """Merge every batch's feed items into ``target``; read it with ``stored_feed_items``."""
-    def merge(batch: DataFrame, number: int) -> None:
-        items = feeds.successful(batch).select(
-            "feed", "fetched_at", "fetch_id",
-            F.explode(json_items(F.col("body"), feeds.ITEM_FIELDS)).alias("it"))
-        rows = items.select("feed", F.col("it.id").alias("item_id"), F.col("it.title").alias("title"),
-                            F.col("it.published_at").alias("published_at"),
-                            F.col("it.updated_at").alias("updated_at"), "fetch_id", "fetched_at")
-        merge_batch(target, latest_per_key(rows, ["feed", "item_id"], ["fetched_at", "fetch_id"]), number)
-
-    run_until_caught_up(pages.writeStream.foreachBatch(merge), checkpoint)
+    writer = pages.writeStream.foreachBatch(
+        lambda batch, number: merge_batch(target, feeds.newest_items(batch), number))
+    run_until_caught_up(writer, checkpoint)
 
 
 def stored_feed_items(spark: SparkSession, target: str) -> DataFrame:
@@ -218,15 +210,3 @@ SELECT dimension, substr(created, 1, 7) AS landed_month, count(DISTINCT url) AS
   sum(CASE WHEN regexp_matches(total_rows, '^[+-]?[0-9]+$') THEN TRY_CAST(total_rows AS BIGINT) END) AS logged_rows
 FROM load_logs GROUP BY 1, 2
 """
-
-CURRENT_FEED_ITEMS_SQL = """
-SELECT feed, item_id, title, published_at, updated_at, fetch_id FROM (
-  SELECT p.feed, json_extract_string(i.value, '$.id') AS item_id, json_extract_string(i.value, '$.title') AS title,
-    json_extract_string(i.value, '$.published_at') AS published_at,
-    json_extract_string(i.value, '$.updated_at') AS updated_at, p.fetch_id,
-    row_number() OVER (PARTITION BY p.feed, json_extract_string(i.value, '$.id')
-                       ORDER BY p.fetched_at DESC, p.fetch_id DESC) AS rn
-  FROM feed_pages p, json_each(p.body) i
-  WHERE p.status = 200 AND json_valid(p.body) AND json_type(p.body) = 'ARRAY')
-WHERE rn = 1
-"""

@@ -1,14 +1,15 @@
 """Rule-based quality filter whose cutoffs carry a statistical guarantee.
 
 Each document gets a handful of counts (words, symbols, repeated lines and
-phrases). Shares built from them are the rules' statistics. A cutoff is taken only
-if labelled good documents show, with an exact binomial (Clopper-Pearson) upper
-bound, that it rejects few of them. The allowed false rejection is divided among
-the rules, and the error probability among all strata and rules (Bonferroni), so the
-whole rule set keeps the promise in every stratum at once. Within a rule, cutoffs are
-tested from the loosest on, each at full level, up to the first that fails (a fixed
-sequence, which needs no further correction); the last that passed is used. A stratum
-with too few labels keeps its documents.
+phrases). Every rule divides a share built from them by the share that is
+suspicious; the greatest of these ratios is the document's suspicion. Each stratum
+has one cutoff for it. A cutoff is taken only if labelled good documents show, with
+an exact binomial (Clopper-Pearson) upper bound, that it rejects few of them. The
+error probability is divided among the strata (Bonferroni), so the promise holds in
+all of them at once. Within a stratum, cutoffs are tested from the loosest on, each at
+full level, up to the first that fails (a fixed sequence, which needs no further
+correction); the last that passed is used. With the defaults and four strata about 220
+good labels suffice. A stratum with too few labels keeps its documents.
 
 Null texts have no words. A document without words, or with a null stratum, is
 treated like any other; a null stratum is a stratum of its own.
@@ -36,26 +37,26 @@ _U = np.uint64
 
 
 class Rule(NamedTuple):
-    """Reject where ``share`` exceeds a cutoff; cutoffs tried are multiples of ``step``."""
+    """``ratio`` is 1 where the rule alone makes a text suspicious."""
 
     name: str
-    share: Column
-    step: float
+    ratio: Column
 
 
 def rules() -> list[Rule]:
     words, chars = F.greatest(F.col("n_words"), F.lit(1)), F.greatest(F.col("word_chars"), F.lit(1))
     return [
-        Rule("long_words", F.col("word_chars") / words, 0.5),
-        Rule("symbols", F.col("n_symbols") / words, 0.02),
-        Rule("repeated_lines", F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)), 0.02),
-        Rule("repeated_words", F.col("n_repeat_words") / words, 0.02),
-        Rule("capitals", F.col("n_upper") / chars, 0.02),
-        Rule("digits", F.col("n_digits") / chars, 0.02),
+        Rule("long_words", F.col("word_chars") / (10 * words)),
+        Rule("symbols", F.col("n_symbols") / (0.1 * words)),
+        Rule("repeated_lines", F.col("n_dup_lines") / (0.5 * F.greatest(F.col("n_lines"), F.lit(1)))),
+        Rule("repeated_words", F.col("n_repeat_words") / (0.5 * words)),
+        Rule("capitals", F.col("n_upper") / (0.4 * chars)),
+        Rule("digits", F.col("n_digits") / (0.4 * chars)),
     ]
 
 
-BINS = 50
+#: Cutoffs tried: multiples of 1 / ``STEPS``, below ``BINS / STEPS``.
+STEPS, BINS = 20, 60
 
 
 def repeated_in_document(hashes: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,38 +140,36 @@ def certified(rejected: int, total: int, limit: float, error: float) -> bool:
 
 def choose_cutoffs(signals: DataFrame, labels: DataFrame, stratum: str, id_col: str = "doc_id",
                    label_col: str = "quality", false_rejection: float = 0.02, error: float = 0.05) -> dict:
-    """Cutoffs by (stratum, rule number), from documents labelled 1 in ``label_col``.
+    """The cutoff of each stratum that has one, from documents labelled 1 in ``label_col``.
 
-    Only counts by stratum, rule and bin leave the executors. ``stratum`` must
+    Only counts by stratum and bin leave the executors. ``stratum`` must
     have few values. Repeated labels of a document count once, at their lowest.
     """
     good = labels.groupBy(F.col(id_col)).agg(F.min(label_col).alias("label")).where("label = 1").select(id_col)
-    bins = F.array(*(F.least(F.ceil(rule.share / rule.step), F.lit(BINS)).cast("int") for rule in rules()))
-    counted = (signals.join(good, id_col, "left_semi").select(F.col(stratum).alias("stratum"), F.posexplode(bins))
-               .groupBy("stratum", "pos", "col").count().collect())
-    histograms: dict[tuple, list[int]] = {}
+    suspicion = F.greatest(*(rule.ratio for rule in rules()))
+    counted = (signals.join(good, id_col, "left_semi")
+               .groupBy(F.col(stratum).alias("stratum"), F.least(F.ceil(suspicion * STEPS), F.lit(BINS)).cast("int").alias("bin"))
+               .count().collect())
+    histograms: dict[object, list[int]] = {}
     for row in counted:
-        histograms.setdefault((row["stratum"], row["pos"]), [0] * (BINS + 1))[row["col"]] += row["count"]
+        histograms.setdefault(row["stratum"], [0] * (BINS + 1))[row["bin"]] += row["count"]
     cutoffs = {}
-    for key, histogram in histograms.items():
+    for value, histogram in histograms.items():
         total, above = sum(histogram), 0
         for cut in range(BINS - 1, -1, -1):  # rejecting everything above the cut, loosest first
             above += histogram[cut + 1]
-            if not certified(above, total, false_rejection / len(rules()), error / len(histograms)):
+            if not certified(above, total, false_rejection, error / len(histograms)):
                 break
-            cutoffs[key] = cut
+            cutoffs[value] = cut / STEPS
     return cutoffs
 
 
 def apply_cutoffs(signals: DataFrame, cutoffs: dict, stratum: str) -> DataFrame:
-    """Add ``failed_rules``, the names of the rules that reject each document."""
-    failed = []
-    for number, rule in enumerate(rules()):
-        cut = F.lit(None).cast("double")
-        for (value, at), limit in cutoffs.items():
-            if at == number:
-                cut = F.when(F.col(stratum).eqNullSafe(F.lit(value)), F.lit(limit * rule.step)).otherwise(cut)
-        failed.append(F.when(rule.share > cut, F.lit(rule.name)))
+    """Add ``failed_rules``, the names of the rules whose ratio exceeds the cutoff of the document's stratum."""
+    cut = F.lit(None).cast("double")
+    for value, limit in cutoffs.items():
+        cut = F.when(F.col(stratum).eqNullSafe(F.lit(value)), F.lit(limit)).otherwise(cut)
+    failed = [F.when(F.ceil(rule.ratio * STEPS) > F.round(cut * STEPS), F.lit(rule.name)) for rule in rules()]
     return signals.withColumn("failed_rules", F.array_compact(F.array(*failed)))
 
 

@@ -2,9 +2,11 @@
 
 A document's length is its number of byte-level BPE tokens plus one end mark, so even
 an empty or null text takes a place. Documents longer than the longest sequence are cut
-into parts. The longest part still to be placed opens a sequence. For each permitted
-length that holds it, the rest is filled with the longest remaining parts that fit; the
-length that costs least for each token it holds this way is taken, with these parts.
+into parts. Parts are placed by best fit, the longest first: each goes into the open sequence
+that it leaves with the least room. If it fits nowhere, a new sequence is opened. Its length is
+the permitted one that would cost least for each token held, if it were filled with the longest
+parts still to be placed. In the end every sequence shrinks to the shortest permitted
+length that holds its parts.
 
 Every task packs the rows it reads, so nothing is shuffled, and only lengths are
 held in memory, for at most ``GROUP`` parts at a time. Equal input splits give equal
@@ -30,45 +32,50 @@ GROUP = 500_000
 OPENING_COST = 16
 
 
-def fill(size: int, lengths: list[int], counts: dict[int, int]) -> tuple[int, list[tuple[int, int]]]:
-    """Fill one sequence with the longest parts that fit. Returns the tokens used and (length, number) of the parts.
+def filled(size: int, lengths: list[int], counts: list[int]) -> int:
+    """Tokens that a sequence of ``size`` holds when filled with the longest parts that fit.
 
-    ``lengths`` holds the lengths that ``counts`` has parts of, in ascending order.
+    ``lengths`` ascend; ``counts`` has the number of parts left of each length.
     """
-    free, taken, at = size, [], len(lengths)
+    free, at = size, len(lengths)
     while at and free:
-        at = bisect_right(lengths, free, 0, at) - 1
-        if at < 0:
-            break
-        number = min(counts[lengths[at]], free // lengths[at])
-        taken.append((lengths[at], number))
-        free -= number * lengths[at]
-    return size - free, taken
+        at = bisect_right(lengths, free, 0, at)
+        if at:
+            at -= 1
+            free -= min(counts[lengths[at]], free // lengths[at]) * lengths[at]
+    return size - free
 
 
 def pack(lengths: np.ndarray, sizes: Sequence[int] = LENGTHS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Longest first. Returns each part's sequence and offset in it, and each sequence's size."""
+    """Returns each part's sequence and offset in it, and each sequence's size."""
     sizes = sorted(sizes)
-    order = np.argsort(lengths, kind="stable")
-    kinds, first, number = np.unique(lengths[order], return_index=True, return_counts=True)
-    left, counts = kinds.tolist(), dict(zip(kinds.tolist(), number.tolist()))
-    start = dict(zip(kinds.tolist(), first.tolist()))
     place, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    held: list[int] = []
-    while left:
-        filled = [(size, *fill(size, left, counts)) for size in sizes if size >= left[-1]]
-        size, _, taken = min(filled, key=lambda f: ((f[0] + OPENING_COST) / f[1], f[0]))
-        used = 0
-        for length, number in taken:
-            parts = order[start[length]:start[length] + number]
-            place[parts], offset[parts] = len(held), used + length * np.arange(number)
-            used += number * length
-            start[length] += number
-            counts[length] -= number
-            if not counts[length]:
-                left.pop(bisect_right(left, length) - 1)
-        held.append(size)
-    return place, offset, np.array(held, np.int64)
+    counts = np.bincount(lengths, minlength=sizes[-1] + 1).tolist()
+    left = np.unique(lengths).tolist()
+    used: list[int] = []
+    with_room: list[list[int]] = [[] for _ in range(sizes[-1] + 1)]
+    rooms = 0  # bit r is set while a sequence with room for r more tokens is open
+    for part in np.argsort(-lengths, kind="stable").tolist():
+        length = int(lengths[part])
+        fitting = rooms >> length
+        if fitting:
+            room = length + (fitting & -fitting).bit_length() - 1
+            sequence = with_room[room].pop()
+            if not with_room[room]:
+                rooms ^= 1 << room
+        else:
+            room = min((s for s in sizes if s >= length), key=lambda s: ((s + OPENING_COST) / filled(s, left, counts), s))
+            sequence = len(used)
+            used.append(0)
+        place[part], offset[part] = sequence, used[sequence]
+        used[sequence] += length
+        if room > length:
+            with_room[room - length].append(sequence)
+            rooms |= 1 << (room - length)
+        counts[length] -= 1
+        if not counts[length]:
+            left.pop()
+    return place, offset, np.array(sizes)[np.searchsorted(sizes, used)]
 
 
 def pack_documents(docs: DataFrame, ranks_path: str, sizes: Sequence[int] = LENGTHS, id_col: str = "doc_id",

@@ -1,11 +1,12 @@
 """Exact top-k inner-product search with a ball tree in every shard.
 
-Vectors are quantised to integers and dealt into shards. Each shard is a ball tree:
-rows are halved along the direction in which they spread most, and every leaf keeps
-its centre and radius. No vector of a leaf scores above ``q . centre + |q| * radius``.
-A task takes blocks of queries through its shards, visits leaves in order of that
-bound, and skips those that can't reach the k-th best score found so far, which it
-carries from shard to shard. The best of all tasks are merged at the end.
+Vectors are quantised to integers and dealt into shards. Each shard gets a ball tree,
+built once and stored with it: its rows are halved again and again along the direction in
+which they spread most, and every node keeps the centre and radius of its rows. None of them
+scores above ``q . centre + |q| * radius``. A task takes blocks of queries through its shards.
+It descends from the root, nodes with the highest bound first, and leaves out whole branches
+that can't reach the k-th best score found so far, which it carries from shard to shard. The
+best of all tasks are merged at the end.
 
 An id stands for one vector: of rows that repeat an id the smallest vector counts. A
 row with a null id, a null vector, or a null or non-finite component takes no part.
@@ -15,6 +16,7 @@ Only vectors of equal length are compared. Scores are exact up to 2**53.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -34,14 +36,46 @@ def quantised(vectors: DataFrame, id_col: str, vector_col: str, scale: float) ->
             .select("id", F.transform("vector", lambda x: F.floor(scale * x.cast("double")).cast("double")).alias("vector")))
 
 
-def leaves(matrix: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
-    """Halve the rows along the axis of widest spread until they fit in leaves."""
-    if len(rows) <= LEAF_ROWS:
-        return [rows]
-    held = matrix[rows]
-    axis = held[np.linalg.norm(held - held[0], axis=1).argmax()] - held[0]
-    order = rows[np.argsort(held @ axis, kind="stable")]
-    return leaves(matrix, order[:len(order) // 2]) + leaves(matrix, order[len(order) // 2:])
+def ball_tree(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order in which the tree holds the rows, and its nodes, the root first.
+
+    ``spans`` has each node's first row, end, and two children (0 in a leaf); ``balls`` its centre, then its radius.
+    """
+    order, spans, balls = np.arange(len(matrix)), [], []
+
+    def grow(first: int, end: int) -> int:
+        node, held = len(spans), matrix[order[first:end]]
+        centre = held.mean(0)
+        away = np.linalg.norm(held - centre, axis=1)
+        spans.append([first, end, 0, 0])
+        balls.append(np.append(centre, away.max()))
+        if end - first > LEAF_ROWS:
+            far = held[away.argmax()]
+            axis = held[np.linalg.norm(held - far, axis=1).argmax()] - far
+            order[first:end] = order[first:end][np.argsort(held @ axis, kind="stable")]
+            middle = (first + end) // 2
+            spans[node][2:] = grow(first, middle), grow(middle, end)
+        return node
+
+    grow(0, len(matrix))
+    return order, np.array(spans, np.int64), np.array(balls)
+
+
+def with_trees(shards: DataFrame) -> DataFrame:
+    """The shards with their rows in the order of their tree, and its nodes in ``spans`` and ``balls``."""
+    names = ["shard", "width", "ids", "data", "spans", "balls"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                width = batch.column(1)[i].as_py()
+                ids, data = (np.frombuffer(batch.column(c)[i].as_py(), kind) for c, kind in ((2, np.int64), (3, np.float64)))
+                matrix = data.reshape(len(ids), width)
+                order, spans, balls = ball_tree(matrix)
+                parts = [pa.array([part.tobytes()], pa.binary()) for part in (ids[order], matrix[order], spans, balls)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, 1), batch.column(1).slice(i, 1), *parts], names)
+
+    return shards.select(*names[:4]).mapInArrow(run, "shard bigint, width int, ids binary, data binary, spans binary, balls binary")
 
 
 def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
@@ -84,15 +118,34 @@ class Best:
         self.scores = np.full((len(self.ids), k), -np.inf)
         self.found = np.full((len(self.ids), k), np.iinfo(np.int64).max)
 
-    def visit(self, ids: np.ndarray, matrix: np.ndarray, parts: list[np.ndarray]) -> None:
-        """Search one shard, its leaves in order of their highest bound."""
-        centres = np.array([matrix[p].mean(0) for p in parts])
-        radii = np.array([np.linalg.norm(matrix[p] - c, axis=1).max() for p, c in zip(parts, centres)])
-        bounds = self.queries @ centres.T + self.length[:, None] * radii + 1e-3
-        for leaf in np.argsort(-bounds.max(0)).tolist():
-            open_ = np.flatnonzero(bounds[:, leaf] >= self.scores[:, -1])
-            if len(open_):
-                self.merge(open_, ids[parts[leaf]], self.queries[open_] @ matrix[parts[leaf]].T)
+    def bounds(self, rows: np.ndarray, ball: np.ndarray) -> np.ndarray:
+        """What no vector in ``ball`` exceeds with each query in ``rows``, with room for rounding."""
+        length = self.length[rows]
+        return self.queries[rows] @ ball[:-1] + length * (ball[-1] + 1e-9 * np.linalg.norm(ball[:-1])) + 1e-3
+
+    def visit(self, ids: np.ndarray, matrix: np.ndarray, spans: np.ndarray, balls: np.ndarray) -> int:
+        """Search one shard. Returns the number of nodes that were opened."""
+        waiting: list[tuple[float, int, np.ndarray, np.ndarray]] = []
+
+        def wait(node: int, rows: np.ndarray) -> None:
+            bounds = self.bounds(rows, balls[node])
+            heappush(waiting, (-bounds.max(), node, rows, bounds))
+
+        wait(0, np.arange(len(self.ids)))
+        opened = 0
+        while waiting:
+            _, node, rows, bounds = heappop(waiting)
+            rows = rows[bounds >= self.scores[rows, -1]]
+            if not len(rows):
+                continue
+            opened += 1
+            first, end, *children = spans[node].tolist()
+            if children[0]:
+                for child in children:
+                    wait(child, rows)
+            else:
+                self.merge(rows, ids[first:end], self.queries[rows] @ matrix[first:end].T)
+        return opened
 
     def merge(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         scores[self.ids[rows][:, None] == ids] = -np.inf
@@ -118,7 +171,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, scale:
     ``is_query`` is a condition on ``id``. Columns: query_id, rank from 1, the id column, score.
     """
     rows = materialize(quantised(vectors, id_col, vector_col, scale))
-    shards = materialize(blocks(rows, SHARD_ROWS, "shard"))
+    shards = materialize(with_trees(blocks(rows, SHARD_ROWS, "shard")))
     queries = blocks(rows.where(is_query), QUERY_ROWS, "block").withColumnsRenamed({"ids": "query_ids", "data": "queries"})
     # Each query block meets each shard of its width once. Rows are blocks, so few of them carry all vectors.
     numbers = shards.groupBy("width").agg(F.collect_list("shard").alias("shards"))
@@ -129,17 +182,18 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, scale:
         now, best = None, None
         for batch in batches:
             for i in range(len(batch)):
-                block, query_ids, data, width, ids, shard = (batch.column(c)[i].as_py() for c in range(6))
+                block, query_ids, data, width, ids, shard, spans, balls = (batch.column(c)[i].as_py() for c in range(8))
                 if block != now:
                     if best:
                         yield best.rows()
                     now, best = block, Best(query_ids, data, width, k)
-                matrix = np.frombuffer(shard, np.float64).reshape(-1, width)
-                best.visit(np.frombuffer(ids, np.int64), matrix, leaves(matrix, np.arange(len(matrix))))
+                ids = np.frombuffer(ids, np.int64)
+                best.visit(ids, np.frombuffer(shard, np.float64).reshape(len(ids), width),
+                           np.frombuffer(spans, np.int64).reshape(-1, 4), np.frombuffer(balls, np.float64).reshape(-1, width + 1))
         if best:
             yield best.rows()
 
-    found = (meetings.select("block", "query_ids", "queries", "width", "ids", "data").sortWithinPartitions("block")
+    found = (meetings.select("block", "query_ids", "queries", "width", "ids", "data", "spans", "balls").sortWithinPartitions("block")
              .mapInArrow(search, "query_id bigint, found bigint, score bigint"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "found")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -225,6 +225,36 @@ def test_quality_counts_match_plain_counts(spark):
     assert {r[0]: tuple(r)[1:6] for r in rows} == {i: count_by_hand(t) for i, t in enumerate(texts)}
 
 
+def test_kept_matches_a_plain_choice_of_cutoffs(spark):
+    """Made-up documents: a share of symbols that differs between good and bad ones, in two languages and one with few labels."""
+    from math import comb
+    rng = random.Random(12)
+    rows = []
+    for i in range(1300):
+        lang, good = ("en", "de", "xx")[0 if i < 600 else 1 if i < 1200 else 2], i % 4 > 0
+        symbols = rng.choice([0, 0, 0, 0, 0, 0, 0, 1, 2]) if good else rng.randrange(4, 30)
+        rows.append((i, "\n".join(["#" * symbols + f"w{i}", *(f"v{rng.randrange(10**6)}" for _ in range(39))]), lang, int(good)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality long")
+    got = {r.doc_id: r.kept for r in quality_rules.quality_verdicts(table.drop("quality"), table.drop("text")).collect()}
+
+    def suspicion(text):
+        chars = len("".join(text.split()))
+        return max(chars / 400, text.count("#") / 4, sum(map(str.isdigit, text)) / chars / 0.4)
+
+    kept = {}
+    for lang in ("en", "de", "xx"):
+        mine = [(i, suspicion(text), good) for i, text, l, good in rows if l == lang]
+        held, cutoff = [s for _, s, good in mine if good], float("inf")
+        for cut in range(59, -1, -1):
+            above = sum(s > cut / 20 for s in held)
+            if sum(comb(len(held), k) * 0.02 ** k * 0.98 ** (len(held) - k) for k in range(above + 1)) > 0.05 / 3:
+                break
+            cutoff = cut / 20
+        kept |= {i: s <= cutoff for i, s, _ in mine}
+    assert got == kept
+    assert all(got[i] for i in range(1200, 1300)) and not all(got[i] for i in range(600)) and not all(got[i] for i in range(600, 1200))
+
+
 def test_certified_rate_is_the_exact_binomial_tail():
     from math import comb
     for rejected, total in [(0, 100), (2, 300), (5, 400), (20, 500)]:
@@ -326,6 +356,44 @@ def test_size_follows_from_the_parts_that_are_left():
     assert sequence_packing.pack(np.array([401, 651, 851]))[2].tolist() == [2048]
 
 
+@pytest.mark.parametrize("sizes", [(4096,), (512, 1024, 2048, 4096)])
+def test_parts_go_where_they_leave_least_room(sizes):
+    rng = np.random.default_rng(3)
+    lengths = np.minimum(rng.geometric(0.002, 3000), 4096)
+    place, offset, held = sequence_packing.pack(lengths, sizes)
+    opened, room = [], []  # room that each sequence had when a part came
+    for part in np.argsort(-lengths, kind="stable"):
+        fits = [r for r in room if r >= lengths[part]]
+        if place[part] == len(room):
+            assert not fits and offset[part] == 0
+            ends = max(offset[place == len(room)] + lengths[place == len(room)])
+            assert held[len(room)] == min(s for s in sizes if s >= ends)
+            # The length it was opened with isn't returned; take the one that the rest of the run agrees with.
+            left = np.bincount(lengths[[p for p in range(len(lengths)) if p not in opened]], minlength=4097).tolist()
+            kinds = [n for n, count in enumerate(left) if count]
+            room.append(min((s for s in sizes if s >= lengths[part]), key=lambda s: (
+                (s + sequence_packing.OPENING_COST) / sequence_packing.filled(s, kinds, left), s)))
+        else:
+            assert room[place[part]] == min(fits)
+        room[place[part]] -= lengths[part]
+        opened.append(part)
+    assert held.sum() < 1.02 * lengths.sum()
+
+
+def test_branches_are_cut_as_a_whole():
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(32, 16)) * 400
+    matrix = np.round(np.repeat(centres, 256, 0) + rng.normal(size=(8192, 16)) * 5)
+    order, spans, balls = topk_search.ball_tree(matrix)
+    assert sorted(order) == list(range(8192)) and len(spans) == 127
+    for first, end, *_ in spans:
+        assert end > first
+    best = topk_search.Best(np.array([-1]).tobytes(), matrix[:1].tobytes(), 16, 10)
+    opened = best.visit(order, matrix[order], spans, balls)
+    assert opened < 40
+    assert best.scores[0].tolist() == sorted(matrix @ matrix[0], reverse=True)[:10]
+
+
 def test_top_inner_products_match_brute_force(spark):
     rng = np.random.default_rng(9)
     vectors = np.round(rng.normal(size=(400, 8)), 1).astype(np.float32)

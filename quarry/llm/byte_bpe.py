@@ -35,7 +35,7 @@ SPLIT_LATIN = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_NUMBERS}
                          f"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
 NO_PAIR = 1 << 30
 SHORT = 32
-KEPT_PIECES = 400_000
+KEPT_PIECES = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -194,11 +194,11 @@ class PieceCache(dict):
 
 
 def encode_texts(texts: list[str | None], cache: PieceCache) -> Iterator[bytes]:
-    """Ids of each text in turn. Texts are taken about two million characters at a time."""
+    """Ids of each text in turn. Texts are taken about half a million characters at a time."""
     at = 0
     while at < len(texts):
         stop, chars = at, 0
-        while stop < len(texts) and (stop == at or chars < 2_000_000):
+        while stop < len(texts) and (stop == at or chars < 500_000):
             chars += len(texts[stop] or "")
             stop += 1
         split = [split_text(text) for text in texts[at:stop]]

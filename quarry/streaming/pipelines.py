@@ -76,16 +76,18 @@ def stream_telemetry_dedup(spark: SparkSession, source: str) -> DataFrame:
 def minute_stats_stream(telemetry: DataFrame, target: str, checkpoint: str) -> None:
     """Per-minute samples, top speed and braking share per session and driver.
 
-    Distinct rows are aggregated per UTC minute in the stream's state; every
-    batch emits the groups it changed (late rows included) and adds their new
-    values to ``target``, where the latest batch of a group counts
+    The stream's state holds the distinct samples of each UTC minute as one entry, so late
+    copies count once and late samples are added. Every batch emits the minutes it changed and
+    adds their new values to ``target``, where the latest batch of a minute counts
     (``minute_stats``).
     """
-    rows = telemetry.select(*TELEMETRY_COLUMNS).dropDuplicates() \
-        .withColumn("minute", utc_minute(instant(F.col("date")))).where(F.col("minute").isNotNull())
-    stats = rows.groupBy(*MINUTE_KEYS).agg(
-        F.count(F.lit(1)).alias("samples"), F.max("speed").alias("max_speed"),
-        F.avg(F.when(F.col("brake") > 0, 1.0).otherwise(0.0)).alias("brake_share"))
+    sample = F.struct(*[c for c in TELEMETRY_COLUMNS if c not in MINUTE_KEYS])
+    rows = telemetry.withColumn("minute", utc_minute(instant(F.col("date")))).where(F.col("minute").isNotNull())
+    minutes = rows.groupBy(*MINUTE_KEYS).agg(F.collect_set(sample).alias("distinct"))
+    samples = F.size("distinct").cast("bigint")
+    braking = F.size(F.filter("distinct", lambda s: s["brake"] > 0))
+    stats = minutes.select(*MINUTE_KEYS, samples.alias("samples"), F.array_max("distinct.speed").alias("max_speed"),
+                           (braking / samples).alias("brake_share"))
 
     writer = stats.writeStream.outputMode("update") \
         .foreachBatch(lambda batch, number: merge_batch(target, batch, number))

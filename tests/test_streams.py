@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from quarry.plans import race, weather
+from quarry.plans import feeds, race, weather
 from quarry.session import fresh_run_dir
 from quarry.streaming import pipelines as streams
 from quarry.streaming.upsert import landed_stream
@@ -31,7 +32,7 @@ def test_feed_items_newest_fetch_wins_when_old_pages_arrive_late(spark, sf01):
     streams.feed_items_stream(landed_stream(spark, src, "feed_pages", max_files_per_trigger=1),
                               f"{run}/t", f"{run}/ck")
     got = streams.stored_feed_items(spark, f"{run}/t")
-    assert_same(got, duck(sf01), streams.CURRENT_FEED_ITEMS_SQL)
+    assert_same(got, duck(sf01), feeds.NEWEST_ITEMS_SQL)
 
 
 def test_load_log_monitor_resumes_after_a_stop(spark, sf01):
@@ -100,3 +101,17 @@ def test_continuous_run_picks_up_new_files(spark, sf001):
     finally:
         query.stop()
     assert spark.read.parquet(f"{run}/s").count() == tel.dropDuplicates().count()
+
+
+def test_minute_stats_keep_one_state_entry_per_minute_on_disk(spark):
+    samples = [(f"2024-05-01T10:00:{i % 30:02d}+00:00", 1, 1, 44, 5, 9000, 200 + i % 30, 100, i % 2, None) for i in range(60)]
+    out = fresh_run_dir(spark, "minute-state")
+    spark.createDataFrame(samples, "date STRING, session_key BIGINT, meeting_key BIGINT, driver_number BIGINT, n_gear BIGINT, "
+                          "rpm BIGINT, speed BIGINT, throttle BIGINT, brake BIGINT, drs BIGINT") \
+        .write.parquet(f"{out}/car_telemetry.parquet")
+    streams.minute_stats_stream(landed_stream(spark, out, "car_telemetry"), f"{out}/stats", f"{out}/ck")
+    row = streams.minute_stats(spark, f"{out}/stats").first()
+    assert (row["samples"], row["max_speed"], row["brake_share"]) == (30, 229, 0.5)
+    state = Path(f"{out}/ck/state".removeprefix("file:"))
+    assert [p.name for p in state.iterdir() if p.name.isdigit()] == ["0"]
+    assert list(state.glob("0/*/*.zip"))

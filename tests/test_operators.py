@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import instant, local_date, utc_minute, utc_wallclock
 from quarry.functions.payloads import payload_length
 from quarry.functions.text import slug_to_title, split_key_value, url_last_segment
-from quarry.operators.dedupe import latest_per_key
+from quarry.operators.dedupe import dedupe_rows, latest_per_key
 from quarry.operators.keys import surrogate_keys
 from quarry.operators.lookup import lookup_key
 from quarry.operators.merge import current_rows, merge_batch
@@ -118,3 +118,12 @@ def test_period_rerun_replaces_only_its_requests(spark):
     out = current_rows(spark, path, ["dimension", "url", "m"])
     assert sorted((r.url, r.m, r.v) for r in out.collect()) == \
         [("u1", "2023-12", 0), ("u1", "2024-01", 10), ("u2", "2024-01", 2)]
+
+
+def test_dedupe_rows_shuffles_before_it_compares(spark):
+    rows = spark.createDataFrame([(1, None, 0.0), (1, None, -0.0), (1, "a", 0.5), (1, "a", 0.5)], "a INT, b STRING, c DOUBLE")
+    once = dedupe_rows(rows)
+    assert once.count() == 2
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan.split("Exchange")[1]

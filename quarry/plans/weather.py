@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import lookback_date
 from quarry.functions.urls import form_encode
-from quarry.operators.dedupe import distinct_tuples, latest_per_key
+from quarry.operators.dedupe import dedupe_rows, distinct_tuples, latest_per_key
 from quarry.operators.keys import surrogate_keys
 from quarry.operators.lookup import lookup_key
 from quarry.operators.partitioning import spread
@@ -140,7 +140,7 @@ def weather_fact(silver: DataFrame, place: DataFrame, moon: DataFrame,
     moon_on = MOON_PARTIAL_JOIN if partial_key else MOON_ATTRS
     fact = lookup_key(silver, place, place_on, "id", alias="id_country_region")
     fact = lookup_key(fact, moon, {c: c for c in moon_on}, "id_moon")
-    return select_except(fact, *MOON_ATTRS, *PLACE_ATTRS).distinct()
+    return dedupe_rows(select_except(fact, *MOON_ATTRS, *PLACE_ATTRS))
 
 
 def hour_gaps(docs: DataFrame) -> DataFrame:

@@ -128,7 +128,7 @@ def weather_star_rebuild_stable(spark: SparkSession, source: str) -> DataFrame:
     weather.flatten_history(_docs(spark, source)).write.parquet(f"{root}/silver-1")
     silver = spark.read.parquet(f"{root}/silver-1")
     order = F.xxhash64(F.lit(7), *silver.columns)
-    silver.repartition(5, order).sortWithinPartitions(order).write.parquet(f"{root}/silver-2")
+    silver.repartition(order).sortWithinPartitions(order).write.parquet(f"{root}/silver-2")
     built = [publish_star_of_silver(spark, f"{root}/gold", spark.read.parquet(f"{root}/silver-{n}")) for n in (1, 2)]
     return compare_editions(spark, *built)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -12,6 +13,7 @@ from quarry.operators.keys import extend_keys
 from quarry.operators.publish import Draft, current_edition, editions
 from quarry.operators.sinks import overwrite_table
 from quarry.plans import weather, weather_gold
+from quarry.session import fresh_run_dir
 from quarry.sources.tables import read_landed
 
 
@@ -105,3 +107,19 @@ def test_a_rebuilt_table_keeps_its_name_throughout(spark, tmp_path, monkeypatch)
     monkeypatch.undo()
     overwrite_table(numbers(spark, 3).withColumn("w", F.lit(1)), str(tmp_path), name)
     assert [tuple(r) for r in spark.table(name).collect()] == [(3, 1)]
+
+
+def test_rebuild_deals_silver_into_as_many_files_as_the_session_has_parts(spark, monkeypatch):
+    run = fresh_run_dir(spark, "rebuild-files")
+    document = {"doc_id": 1, "location": {"name": "Ulm"}, "forecast": {"forecastday": [
+        {"date": "2024-05-01", "hour": [{"time_epoch": i, "temp_c": i / 2} for i in range(200)]}]}}
+    spark.createDataFrame([(json.dumps(document),)], "d STRING").select(F.from_json("d", weather.DOC_SCHEMA).alias("d")) \
+        .select("d.*").write.parquet(f"{run}/forecast_docs.parquet")
+    monkeypatch.setattr(weather_gold, "fresh_run_dir", lambda *_: run)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        report = weather_gold.weather_star_rebuild_stable(spark, run).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert [(r["only_first"], r["only_second"]) for r in report] == [(0, 0)] * 3
+    assert len(spark.read.parquet(f"{run}/silver-2").inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions"))

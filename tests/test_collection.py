@@ -39,6 +39,14 @@ def test_retry_rounds_until_success(spark):
     assert final == {"u1": (200, 2), "u2": (200, 1), "u3": (404, 1)}
 
 
+def test_outcomes_are_read_without_the_bodies(spark):
+    reqs = spark.createDataFrame([("u1",), ("u2",)], "url STRING")
+    log = fetch_with_retry(reqs, table_fetcher(spark, {("u1", 1): (200, "ok"), ("u2", 1): (503, "busy")}), max_attempts=2)
+    outcome = final_attempts(log).select("url", "status")
+    assert "body" not in outcome._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, outcome.collect())) == [("u1", 200), ("u2", 404)]
+
+
 def _list_service(pages: int, limit: int = 10, fail_offset=None):
     answers = {}
     for i in range(pages):

@@ -40,7 +40,7 @@ def refresh(spark: SparkSession, source: str, root: str) -> Edition:
     draft.replace("characters", wiki.character_core(wiki.parsed_pages(landed("wiki_pages"))))
 
     weather_gold.draft_star_of_silver(draft, history)
-    draft.replace("driver_sessions", race_season.driver_sessions(meetings, sessions, drivers, telemetry))
+    draft.replace("driver_sessions", race_season.driver_sessions(meetings, sessions, drivers, telemetry, copies=False))
     return draft.publish()
 
 

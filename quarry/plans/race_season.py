@@ -17,16 +17,20 @@ PAIR = ["session_key", "driver_number"]
 CHUNK_SECONDS = 60
 
 
-def driving_figures(telemetry: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+def driving_figures(telemetry: DataFrame, chunk_seconds: int = CHUNK_SECONDS, copies: bool = True) -> DataFrame:
     """Samples, speeds, time span and gear changes per driver and session, from the distinct samples.
 
     One shuffle deals the samples by driver, session and minute. Copies are dropped, minutes
     ordered and summarised where they then lie, so a driver with a third of all samples is spread
-    over as many tasks as there are minutes.
+    over as many tasks as there are minutes. Without ``copies`` in the telemetry, as in its silver
+    table, only the columns that the figures need are shuffled, and no rows are compared.
     """
     rows = telemetry.select(*TELEMETRY_COLUMNS).withColumn("_t", instant(F.col("date")))
     rows = rows.withColumn("_chunk", F.floor(F.unix_micros("_t") / F.lit(chunk_seconds * 1_000_000)))
-    rows = rows.repartition(*PAIR, "_chunk").distinct()
+    if copies:
+        rows = rows.repartition(*PAIR, "_chunk").distinct()
+    else:
+        rows = rows.select(*PAIR, "_chunk", "_t", "n_gear", "speed")
     chunks = chunk_changes(rows, PAIR, "_chunk", ["_t", "n_gear"], "n_gear", samples=F.count(F.lit(1)),
                            top=F.max("speed"), total=F.sum("speed"), speeds=F.count("speed"), begin=F.min("_t"), end=F.max("_t"))
     return join_chunks(chunks, PAIR, "_chunk").groupBy(*PAIR).agg(
@@ -36,16 +40,18 @@ def driving_figures(telemetry: DataFrame, chunk_seconds: int = CHUNK_SECONDS) ->
         F.coalesce(F.sum("changes"), F.lit(0)).cast("bigint").alias("gear_changes"))
 
 
-def driver_sessions(meetings: DataFrame, sessions: DataFrame, drivers: DataFrame, telemetry: DataFrame) -> DataFrame:
+def driver_sessions(meetings: DataFrame, sessions: DataFrame, drivers: DataFrame, telemetry: DataFrame,
+                    copies: bool = True) -> DataFrame:
     """One row per driver and session of the roster or the telemetry, with names, team and driving figures.
 
-    Where landed copies of a record disagree, each column takes its greatest value.
+    Where landed copies of a record disagree, each column takes its greatest value. ``copies``
+    says whether the telemetry may hold equal rows.
     """
     races = sessions.where("session_key IS NOT NULL").groupBy("session_key").agg(
         F.max("session_name").alias("session_name"), F.max("meeting_key").alias("_meeting"))
     names = meetings.groupBy(F.col("meeting_key").alias("_meeting")).agg(F.max("meeting_name").alias("meeting_name"))
     roster = session_roster(drivers).select(*PAIR, "name_acronym", "team_name")
-    pairs = roster.join(driving_figures(telemetry), PAIR, "full")
+    pairs = roster.join(driving_figures(telemetry, copies=copies), PAIR, "full")
     return pairs.join(races.join(names, "_meeting", "left"), "session_key", "left").select(
         *PAIR, "meeting_name", "session_name", "name_acronym", "team_name",
         F.coalesce("samples", F.lit(0)).cast("bigint").alias("samples"), "max_speed", "mean_speed", "first_sample",

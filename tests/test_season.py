@@ -34,3 +34,10 @@ def test_gear_changes_equal_a_walk(spark, seconds):
         pair: (len(rows), max(r[6] for r in rows),
                sum(a[1] != b[1] for a, b in zip(walk, walk[1:])))
         for pair, rows in by_pair.items() for walk in [sorted((r[0], r[4]) for r in rows if r[0] != "n/a")]}
+
+
+def test_samples_without_copies_give_the_same_figures_from_fewer_columns(spark):
+    telemetry = spark.createDataFrame(samples(), SCHEMA)
+    plain = driving_figures(telemetry.distinct().localCheckpoint(), copies=False)
+    assert sorted(plain.collect()) == sorted(driving_figures(telemetry).collect())
+    assert "throttle" not in plain._jdf.queryExecution().optimizedPlan().toString().split("LogicalRDD")[0]

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.textblocks import LOWER, Block, text_blocks
+from quarry.llm.textblocks import LOWER, Block, in_slices, text_blocks
 from quarry.session import materialize
 
 UNKNOWN = "und"
@@ -80,7 +80,7 @@ def sample_features(docs: DataFrame, text_col: str, label_col: str, limit: int)
     leaves about twice ``limit`` are ordered.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             shares = []
             for block in text_blocks(batch.column(0), 1):
                 rows = np.concatenate(gram_rows(block.data))
@@ -187,7 +187,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     held = docs.sparkSession.sparkContext.broadcast(model)  # languages x 2**BITS weights
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             names, scores, accepted = judge_texts(batch.column(0), held.value)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[1:], pa.array(names, pa.string()), pa.array(scores), pa.array(accepted)],
@@ -204,7 +204,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             yield batch.filter(pa.array(judge_texts(batch.column(place), held.value)[2]))
 
     return docs.mapInArrow(run, docs.schema)

@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from quarry.llm.graph import components
 from quarry.llm.joins import free_name, join_counted, written
 from quarry.llm.tables import packed, summed
-from quarry.llm.textblocks import BASE, find_words, mix, sequence_hashes, text_blocks, word_hashes
+from quarry.llm.textblocks import BASE, find_words, in_slices, mix, sequence_hashes, text_blocks, word_hashes
 from quarry.session import materialize
 
 CELL_BITS = 20
@@ -102,7 +102,7 @@ def count_shingles(docs: DataFrame, like: Likeness, text_col: str) -> tuple[np.n
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, sizes = np.zeros(cells, np.int64), np.zeros(larger + 1, np.int64)
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = list(shingle_sets(batch.column(0), like.words))
             if sets:
                 counts += np.bincount((np.concatenate(sets) >> _U(64 - CELL_BITS)).astype(np.int64), minlength=cells)
@@ -163,7 +163,7 @@ def describe_sets(docs: DataFrame, counts: np.ndarray, boundary: int, like: Like
     nothing, smallest = np.zeros(0, _U), like.boundaries()[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             size, first, second, subsets, rarest, sketches = [], [], [], [], [], []
             for shingles in shingle_sets(batch.column(1), like.words):
                 n = len(shingles)
@@ -223,7 +223,7 @@ def compare_sets(docs: DataFrame, pairs: DataFrame, like: Likeness, id_col: str,
     asked = join_counted(texts, wanted, "id", "inner").select("text", "id", "b", "part", "member")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(0), like.words)], pa.binary())
             yield pa.RecordBatch.from_arrays([sets, *batch.columns[1:]], ["shingles", "id", "b", "part", "member"])
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from types import SimpleNamespace
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -301,6 +304,25 @@ def test_language_models_count_every_word_and_pair(spark, monkeypatch, common):
     assert [r.n_tokens for r in rows] == [len(t.split()) for t in texts]
 
 
+def test_texts_leave_python_in_short_batches():
+    """However long the batches that come in, what is held and passed on at once stays small."""
+    started = []
+    docs = SimpleNamespace(
+        columns=["text"], schema=None, select=lambda *columns: docs, mapInArrow=lambda run, schema: started.append(run),
+        sparkSession=SimpleNamespace(sparkContext=SimpleNamespace(broadcast=lambda value: SimpleNamespace(value=value))))
+    texts = pa.array([f"some words of text number {i}" for i in range(3000)])
+    model = language_id.LanguageModel(["en"], np.zeros((1, 1 << language_id.BITS), np.float32), np.zeros(1, np.float32), 1.0, 0.0)
+    language_id.keep_identified(docs, model)
+    like = shingle_join.Likeness.of(3, 0.9)
+    with patch.object(shingle_join.F, "col"):
+        shingle_join.describe_sets(docs, np.zeros(1 << shingle_join.CELL_BITS), like.boundaries()[0], like, "doc_id", "text")
+    inputs = (pa.RecordBatch.from_arrays([texts], ["text"]),
+              pa.RecordBatch.from_arrays([pa.array(range(3000)), texts], ["id", "text"]))
+    for run, batch in zip(started, inputs, strict=True):
+        sizes = [len(b) for b in run(iter([batch]))]
+        assert sum(sizes) == 3000 and max(sizes) <= 500
+
+
 def test_url_rules_and_trust(spark):
     rows = [("http://A.example.com/en/x?y", "com/", "allow"), ("https://example.com/en/", "example.com/en/", "block"),
             ("x://www.example.com/en/#a", "www.example.com/en/", "allow"), ("http://b.net/es/1", "net/es/", "block"),

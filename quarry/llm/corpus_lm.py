@@ -6,143 +6,128 @@ same smoothing, and counts scaled to the same total, so their losses can be comp
 word by word. A document's score is its mean loss under the target model minus that
 under the background model: the lower, the more it reads like the target.
 
-Words and word pairs are counted in tables keyed by their full 64-bit hashes, which
-grow with the corpus. Each distinct pair gets its two losses once. The losses of common
-pairs, whose number is bounded, go to every task and are added up where the text is read.
-All other pairs of a document are joined with the table. Documents without words have
-null losses and score.
+Words and word pairs are terms, known by 64-bit hashes. Documents are dealt into parts.
+A part counts its own terms and sends each distinct one, in order, to the range of hashes
+that it falls in. A range adds up the counts of all parts and answers each part in the order
+in which it asked, so no hash travels back. With the answers a part scores its texts.
+Documents without words have null losses and score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.joins import join_counted, written
-from quarry.llm.textblocks import BASE, Block, find_words, mix, text_blocks, word_hashes
+from quarry.llm.textblocks import BASE, find_words, mix, text_blocks, word_hashes
 
 BACKOFF = 5.0
-#: A pair is common if it makes up at least one part in so many of all words, so there are at most so many.
+#: About so many words are counted in common, as one part. A range gets about twice as many terms at most.
 COMMON = 1 << 20
-COUNTED_WORDS = 1 << 21
+WORD_BYTES = 6
 _U = np.uint64
 
 
-def word_pairs(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each word: the hash of its pair with the word before it, that word, the word itself, and its document.
+def packed(values: np.ndarray) -> bytes:
+    """64-bit values, compressed byte by byte: first all lowest bytes, last all highest, which are mostly 0."""
+    return zlib.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
-    The first word of a document has 0 before it.
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def joined(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all packed arrays end to end, and where each array ends."""
+    arrays = [unpacked(data.as_py(), kind) for data in column]
+    return np.concatenate(arrays), np.cumsum([len(a) for a in arrays])
+
+
+def text_terms(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's pair with the word before it, then each word, as odd and even hashes; each word's document;
+    and whether it is the first there. A first word has 0 before it."""
+    found, row = [(np.zeros(0, _U), np.zeros(0, _U), np.zeros(0, np.int64), np.zeros(0, bool))], 0
+    for chunk in texts.chunks:
+        for block in text_blocks(chunk):
+            words = find_words(block)
+            hashes = word_hashes(block, words)
+            lengths = np.diff(words.first)
+            first = np.zeros(len(hashes), bool)
+            first[words.first[:-1][lengths > 0]] = True
+            previous = np.where(first, _U(0), np.roll(hashes, 1))
+            found.append((mix(previous * _U(BASE) + hashes) | _U(1), hashes & ~_U(1),
+                          np.repeat(np.arange(len(lengths)) + row + block.first, lengths), first))
+        row += len(chunk)
+    pairs, words, document, first = map(np.concatenate, zip(*found))
+    return np.concatenate([pairs, words]), document, first
+
+
+def term_counts(parts: DataFrame, ranges: int) -> DataFrame:
+    """For each part and range of hashes: how often the part's terms occur in good documents and in all of the corpus.
+
+    ``words``, ``target_words`` and ``background_words`` are the distinct and all words of the range.
     """
-    words = find_words(block)
-    hashes = word_hashes(block, words)
-    previous = np.roll(hashes, 1)
-    previous[words.first[:-1][np.diff(words.first) > 0]] = 0
-    document = np.repeat(np.arange(len(block.offsets) - 1), np.diff(words.first))
-    return mix(previous * _U(BASE) + hashes), previous, hashes, document
-
-
-def count_pairs(docs: DataFrame, text_col: str, good_col: str) -> DataFrame:
-    """(pair, previous, word, target, background): how often each pair occurs in good documents and in all."""
-    names = ["pair", "previous", "word", "target", "background"]
-
-    def grouped(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        pairs, previous, words, good = map(np.concatenate, zip(*parts))
-        order = np.argsort(pairs)
-        first = np.flatnonzero(np.concatenate([[True], np.diff(pairs[order]) != 0]))
-        one = order[first]
-        return pa.RecordBatch.from_arrays(
-            [*(pa.array(x[one].view(np.int64)) for x in (pairs, previous, words)),
-             pa.array(np.add.reduceat(good[order].astype(np.int64), first)),
-             pa.array(np.diff(np.append(first, len(order))))], names)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
-        for batch in batches:
-            chosen = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            for block in text_blocks(batch.column(0)):
-                pairs, previous, words, document = word_pairs(block)
-                if len(pairs):
-                    parts.append((pairs, previous, words, chosen[document + block.first]))
-                    held += len(pairs)
-                if held >= COUNTED_WORDS:
-                    yield grouped(parts)
-                    parts, held = [], 0
-        if parts:
-            yield grouped(parts)
-
-    rows = docs.select(text_col, good_col).mapInArrow(run, ", ".join(f"{name} bigint" for name in names))
-    return rows.groupBy(*names[:3]).agg(*(F.sum(name).alias(name) for name in names[3:]))
-
-
-def pair_losses(pairs: DataFrame) -> tuple[DataFrame, int]:
-    """(pair, n, target_loss, background_loss) in nats for each distinct pair, and the number of all words."""
-    models = ("target", "background")
-    words = written(pairs.groupBy("word").agg(*(F.sum(m).alias(f"{m}_word") for m in models)))
-    size, *sums = words.agg(F.count("*"), *(F.coalesce(F.sum(f"{m}_word"), F.lit(0)) for m in models)).first()
-    total = float(max(sums[0], 1))
-    before = words.select(F.col("word").alias("previous"), *(F.col(f"{m}_word").alias(f"{m}_previous") for m in models))
-    known = join_counted(join_counted(pairs, words, "word", "inner"), before, "previous", "left")
-
-    def loss(model: str, count: int) -> Column:
-        scale = total / max(count, 1)
-        alone = (F.col(f"{model}_word") * scale + 0.5) / (total + 0.5 * size)
-        previous = F.coalesce(F.col(f"{model}_previous") * scale, F.lit(0.0))
-        return -F.log((F.col(model) * scale + BACKOFF * alone) / (previous + BACKOFF))
-
-    return written(known.select("pair", F.col("background").alias("n"), *(
-        loss(m, count).alias(f"{m}_loss") for m, count in zip(models, sums)))), sums[1]
-
-
-def score_documents(docs: DataFrame, losses: DataFrame, total: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: id, n_tokens, target_loss, background_loss and score."""
-    is_common = F.col("n") * COMMON >= total
-    common = losses.where(is_common).select("pair", "target_loss", "background_loss").toArrow()
-    keys = common.column(0).to_numpy().view(_U)
-    order = np.argsort(keys)
-    held = docs.sparkSession.sparkContext.broadcast(  # at most COMMON rows
-        (keys[order], *(common.column(c).to_numpy()[order] for c in (1, 2))))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, *tables = held.value
-        row = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            for block in text_blocks(batch.column(1)):
-                pairs, _, _, document = word_pairs(block)
-                documents = len(block.offsets) - 1
-                at = np.searchsorted(known, pairs)
-                found = np.zeros(len(pairs), bool)
-                if len(known):
-                    at = np.minimum(at, len(known) - 1)
-                    found = known[at] == pairs
-                sums = [np.bincount(document[found], table[at[found]], documents).astype(float) for table in tables]
-                rest = pa.nulls(documents, pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row + np.arange(documents)), rest, batch.column(0).slice(block.first, documents),
-                     pa.array(np.bincount(document, minlength=documents)), *map(pa.array, sums)], names)
-                if not found.all():
-                    others = int((~found).sum())
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(row + document[~found]), pa.array(pairs[~found].view(np.int64)),
-                         pa.nulls(others, batch.column(0).type), pa.nulls(others, pa.int64()),
-                         pa.nulls(others, pa.float64()), pa.nulls(others, pa.float64())], names)
-                row += documents
-
-    names = ["row", "pair", "id", "n_tokens", "target", "background"]
-    kind = docs.schema[id_col].dataType.simpleString()
-    rows = written(docs.select(id_col, text_col).mapInArrow(
-        run, f"row bigint, pair bigint, id {kind}, n_tokens bigint, target double, background double"))
-    rare = (join_counted(rows.where("pair is not null").select("row", "pair"), losses.where(~is_common), "pair", "inner")
-            .groupBy("row").agg(F.sum("target_loss").alias("more_target"), F.sum("background_loss").alias("more_background")))
-    mean = lambda m: F.when(F.col("n_tokens") > 0, (F.col(m) + F.coalesce(f"more_{m}", F.lit(0.0))) / F.col("n_tokens"))
-    return (rows.where("pair is null").join(rare, "row", "left")
-            .select(F.col("id").alias(id_col), "n_tokens", mean("target").alias("target_loss"),
-                    mean("background").alias("background_loss"))
-            .withColumn("score", F.col("target_loss") - F.col("background_loss")))
+    edges = np.array([(k << 64) // ranges for k in range(1, ranges)], _U)
+
+    def ask(part: pa.Table) -> pa.Table:
+        keys, document, _ = text_terms(part["text"])
+        good = part["good"].to_numpy()[document]
+        terms, background = np.unique(keys, return_counts=True)
+        seen, times = np.unique(keys[np.concatenate([good, good])], return_counts=True)
+        target = np.zeros(len(terms), np.int64)
+        target[np.searchsorted(terms, seen)] = times
+        cuts = np.searchsorted(terms, edges)
+        return pa.table({"range": pa.array(np.arange(ranges)), "part": pa.repeat(part["part"][0], ranges)} | {
+            name: pa.array([packed(values) for values in np.split(column, cuts)], pa.binary())
+            for name, column in (("terms", terms), ("target", target), ("background", background))})
+
+    def answer(asked: pa.Table) -> pa.Table:
+        keys, ends = joined(asked["terms"], _U)
+        terms, at = np.unique(keys, return_inverse=True)
+        is_word = terms & _U(1) == 0
+        columns = {"range": asked["range"], "part": asked["part"],
+                   "words": pa.repeat(pa.scalar(int(is_word.sum()), pa.int64()), len(asked))}
+        for name in ("target", "background"):
+            total = np.bincount(at, joined(asked[name], np.int64)[0], len(terms)).astype(np.int64)
+            columns[name] = pa.array([packed(values) for values in np.split(total[at], ends[:-1])], pa.binary())
+            columns[f"{name}_words"] = pa.repeat(pa.scalar(int(total[is_word].sum()), pa.int64()), len(asked))
+        return pa.table(columns)
+
+    asked = parts.groupBy("part").applyInArrow(
+        ask, "range bigint, part bigint, terms binary, target binary, background binary")
+    return asked.groupBy("range").applyInArrow(
+        answer, "range bigint, part bigint, words bigint, target binary, target_words bigint, "
+                "background binary, background_words bigint")
+
+
+def score_parts(parts: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per document: id, n_tokens, target_loss and background_loss, in nats per word."""
+    def score(part: pa.Table, counts: pa.Table) -> pa.Table:
+        keys, document, first = text_terms(part["text"])
+        _, at = np.unique(keys, return_inverse=True)
+        pair, word = np.split(at, 2)
+        counts = counts.sort_by("range")
+        size, target_words = (sum(counts[name].to_pylist()) for name in ("words", "target_words"))
+        total = float(max(target_words, 1))
+        lengths = np.bincount(document, minlength=len(part))
+        columns = {"id": part["id"], "n_tokens": pa.array(lengths)}
+        for model in ("target", "background"):
+            times = joined(counts[model], np.int64)[0] * (total / max(sum(counts[f"{model}_words"].to_pylist()), 1))
+            alone = (times[word] + 0.5) / (total + 0.5 * size)
+            previous = np.where(first, 0.0, np.roll(times[word], 1))
+            losses = -np.log((times[pair] + BACKOFF * alone) / (previous + BACKOFF))
+            columns[f"{model}_loss"] = pa.array(
+                np.bincount(document, losses, len(part)) / np.maximum(lengths, 1), mask=lengths == 0)
+        return pa.table(columns)
+
+    kind = parts.schema["id"].dataType.simpleString()
+    return parts.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(
+        score, f"id {kind}, n_tokens bigint, target_loss double, background_loss double")
 
 
 def cross_entropy_difference(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -151,6 +136,10 @@ def cross_entropy_difference(docs: DataFrame, labels: DataFrame, id_col: str = "
     good = (labels.where(F.col(label_col) == 1).select(F.col(id_col).cast("long").alias("_good")).where("_good is not null")
             .distinct())
     marked = join_counted(docs.select(id_col, text_col), good, F.col(id_col).cast("long") == F.col("_good"), "left")
-    pairs = written(count_pairs(marked.withColumn("_good", F.col("_good").isNotNull()), text_col, "_good"))
-    losses, total = pair_losses(pairs)
-    return score_documents(docs, losses, total, id_col, text_col)
+    words = (docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // WORD_BYTES
+    # Copies of a text are dealt to different parts, as their ids differ.
+    part = F.pmod(F.xxhash64(id_col, text_col), F.lit(words // COMMON + 1))
+    parts = marked.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                          F.col("_good").isNotNull().alias("good"), part.alias("part"))
+    scored = written(score_parts(parts, term_counts(parts, words // (2 * COMMON) + 1)))
+    return scored.withColumnRenamed("id", id_col).withColumn("score", F.col("target_loss") - F.col("background_loss"))

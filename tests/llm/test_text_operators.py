@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from itertools import count
 from types import SimpleNamespace
 from unittest.mock import patch
 
@@ -15,8 +16,8 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from quarry.llm import (byte_bpe, corpus_lm, jobs, language_id, quality_rules, secret_scan, sequence_packing, shingle_join,
-                        suffix_dedup, topk_search, url_filter)
+from quarry.llm import (byte_bpe, corpus_lm, jobs, joins, language_id, quality_rules, secret_scan, sequence_packing,
+                        shingle_join, suffix_dedup, topk_search, url_filter)
 
 SCHEMA = "doc_id long, text string, lang string, component string, score string"
 
@@ -304,6 +305,17 @@ def test_language_models_count_every_word_and_pair(spark, monkeypatch, common):
     assert [r.n_tokens for r in rows] == [len(t.split()) for t in texts]
 
 
+def test_language_models_store_no_pairs(spark, monkeypatch, tmp_path):
+    """Most pairs occur once. What is stored on the way must stay smaller than the texts."""
+    numbers = count()
+    monkeypatch.setattr(joins, "fresh_run_dir", lambda *_: str(tmp_path / str(next(numbers))))
+    rng = random.Random(14)
+    texts = [" ".join(words(rng, 500)) for _ in range(200)]
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    assert corpus_lm.cross_entropy_difference(frame(spark, texts), labels).count() == 200
+    assert 0 < sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < sum(map(len, texts))
+
+
 def test_texts_leave_python_in_short_batches():
     """However long the batches that come in, what is held and passed on at once stays small."""
     started = []
